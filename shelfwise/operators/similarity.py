@@ -35,22 +35,25 @@ def document_norms(index: DataFrame, weight: str = "tfidf") -> DataFrame:
     return index.groupBy("doc").agg(F.sqrt(F.sum(w * w)).alias("norm"))
 
 
-def unit_postings(index: DataFrame, weight: str = "tfidf") -> DataFrame:
+def unit_postings(index: DataFrame, weight: str = "tfidf", recount: bool = False) -> DataFrame:
     """(word, doc, w, n): weights divided by the document norm; documents of
     norm 0 or NULL are dropped. ``n`` is the number of postings of the word,
-    used to size join blocks."""
+    used to size join blocks: the index's ``df``, or a fresh count with
+    ``recount`` (for stored indexes whose ``df`` may not match their rows)."""
     postings = index.where(F.col(weight).isNotNull())
     norms = document_norms(postings, weight).where(F.col("norm") > 0)
-    return postings.join(norms, "doc", "inner").select(
+    unit = postings.join(norms, "doc", "inner").select(
         "word", "doc", (F.col(weight) / F.col("norm")).alias("w"), F.col("df").alias("n")
     )
+    return with_counts(unit) if recount else unit
 
 
-def raw_postings(index: DataFrame, weight: str = "tfidf") -> DataFrame:
+def raw_postings(index: DataFrame, weight: str = "tfidf", recount: bool = False) -> DataFrame:
     """(word, doc, w, n) without normalization (for dot products)."""
-    return index.where(F.col(weight).isNotNull()).select(
+    raw = index.where(F.col(weight).isNotNull()).select(
         "word", "doc", F.col(weight).alias("w"), F.col("df").alias("n")
     )
+    return with_counts(raw) if recount else raw
 
 
 def with_counts(postings: DataFrame) -> DataFrame:

@@ -42,15 +42,24 @@ def _sql_list(words) -> str:
 INDEX_STOP_SQL = _sql_list(INDEX_STOP)
 KEYWORD_STOP_SQL = _sql_list(w for w in KEYWORD_STOP)
 
-READ_TEXT_FOLDER_SQL = f"""
+def _read_files_sql(direct_txt_only: bool) -> str:
+    where = (
+        f"AND strpos(substr(path, {len(FOLDER) + 1}), '/') = 0 AND ends_with(path, '.txt')"
+        if direct_txt_only
+        else ""
+    )
+    return f"""
 SELECT substr(path, {len(FOLDER) + 1}) AS doc,
        replace(replace({LENIENT_DECODE.format(c='content')}, chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS text
 FROM text_files
-WHERE starts_with(path, '{FOLDER}')
-  AND strpos(substr(path, {len(FOLDER) + 1}), '/') = 0
-  AND ends_with(path, '.txt')
+WHERE starts_with(path, '{FOLDER}') {where}
 """
 
+
+READ_TEXT_FOLDER_SQL = _read_files_sql(True)
+# Every file under the folder, named by its path after the folder.
+READ_ANY_FILE_SQL = _read_files_sql(False)
+
 PREPARE_CORPUS_SQL = f"""
 SELECT doc, text FROM (
   SELECT doc, regexp_replace(text, '^{PY_SPACE}+|{PY_SPACE}+$', '', 'g') AS text
@@ -165,34 +174,41 @@ SELECT p.doc, CAST(length(p.text) AS BIGINT) AS n_chars,
 FROM p JOIN t USING (doc) LEFT JOIN k USING (doc)
 """
 
-# Keyword tokens of every folder file (not stripped): doc, pos, word.
-KEYWORD_TOKENS_SQL = f"""
+def keyword_sqls(corpus_sql: str) -> dict[str, str]:
+    """Keyword tokens, frequencies, top words and summaries of a (doc, text)
+    corpus given as SQL (texts are not stripped)."""
+    tokens = f"""
 WITH w AS (
   SELECT doc, regexp_split_to_array(
       translate(lower(text), '.,;:!?"-()[]{{}}', '              '), '{PY_SPACE}+') AS ws
-  FROM ({READ_TEXT_FOLDER_SQL})),
+  FROM ({corpus_sql})),
 k AS (SELECT doc, list_filter(ws, lambda x: length(x) >= 4 AND x NOT IN ({KEYWORD_STOP_SQL})) AS ks FROM w)
 SELECT doc, CAST(i - 1 AS INTEGER) AS pos, ks[i] AS word
 FROM (SELECT doc, ks, generate_subscripts(ks, 1) AS i FROM k)
 """
-
-KEYWORD_FREQUENCY_SQL = f"""
+    freq = f"""
 SELECT doc, word, count(*) AS freq, CAST(min(pos) AS INTEGER) AS first_pos
-FROM ({KEYWORD_TOKENS_SQL}) GROUP BY doc, word
+FROM ({tokens}) GROUP BY doc, word
 """
-
-TOP_KEYWORDS_SQL = f"""
+    top = f"""
 SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY freq DESC, first_pos) AS INTEGER) AS rank, word, freq
-FROM ({KEYWORD_FREQUENCY_SQL})
+FROM ({freq})
 QUALIFY rank <= 20
 """
-
-KEYWORD_SUMMARY_FOR_FOLDER_SQL = f"""
+    summary = f"""
 SELECT f.doc, coalesce(s.summary, '') AS summary
-FROM ({READ_TEXT_FOLDER_SQL}) f
-LEFT JOIN (SELECT doc, string_agg(word, ', ' ORDER BY rank) AS summary FROM ({TOP_KEYWORDS_SQL}) GROUP BY doc) s
+FROM ({corpus_sql}) f
+LEFT JOIN (SELECT doc, string_agg(word, ', ' ORDER BY rank) AS summary FROM ({top}) GROUP BY doc) s
 USING (doc)
 """
+    return {"tokens": tokens, "frequency": freq, "top": top, "summary": summary}
+
+
+_FOLDER_KEYWORDS = keyword_sqls(READ_TEXT_FOLDER_SQL)
+KEYWORD_TOKENS_SQL = _FOLDER_KEYWORDS["tokens"]
+KEYWORD_FREQUENCY_SQL = _FOLDER_KEYWORDS["frequency"]
+TOP_KEYWORDS_SQL = _FOLDER_KEYWORDS["top"]
+KEYWORD_SUMMARY_FOR_FOLDER_SQL = _FOLDER_KEYWORDS["summary"]
 
 SUMMARIZE_BOOK_KEYWORDS_SQL = f"""
 SELECT doc, summary FROM ({KEYWORD_SUMMARY_FOR_FOLDER_SQL}) WHERE doc = '{_BOOK}'
