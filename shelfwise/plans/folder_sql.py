@@ -10,7 +10,7 @@ from shelfwise.functions.stopwords import INDEX_STOP, KEYWORD_STOP
 FOLDER = "/data/library/books/"
 
 # Valid UTF-8 byte sequences, written over upper-case hex digits.
-_UTF8_HEX = (
+UTF8_HEX = (
     "[0-7][0-9A-F]"
     "|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]"
     "|E0[AB][0-9A-F][89AB][0-9A-F]"
@@ -24,7 +24,7 @@ _UTF8_HEX = (
 # Bytes to text keeping valid sequences and dropping every other byte.
 LENIENT_DECODE = (
     "decode(unhex(regexp_replace(hex({c}), "
-    "'(" + _UTF8_HEX + ")|[0-9A-F]{{2}}', '\\1', 'g')))"
+    "'(" + UTF8_HEX + ")|[0-9A-F]{{2}}', '\\1', 'g')))"
 )
 
 # Python's white space: Unicode White_Space plus U+001C..U+001F.
@@ -67,56 +67,58 @@ SELECT doc, text FROM (
 WHERE text IS NOT NULL AND text <> ''
 """
 
-NORMALIZE_TEXT_SQL = f"""
+def index_sqls(prepared_sql: str) -> dict[str, str]:
+    """Normalization, tokens, frequencies, IDF and the TF-IDF index of a
+    prepared (doc, text) corpus given as SQL."""
+    normalized = f"""
 SELECT doc, lower(regexp_replace(text, '[^a-zA-Z0-9 \\t\\n\\x0b\\x0c\\r]', ' ', 'g')) AS clean
-FROM ({PREPARE_CORPUS_SQL})
+FROM ({prepared_sql})
 """
-
-# One row per kept index token: doc, pos (0-based among kept tokens), word.
-_TOKENS_SQL = f"""
+    tokens = f"""
 WITH t AS (
-  SELECT doc, regexp_replace(clean, '{ASCII_SPACE}+$', '') AS c FROM ({NORMALIZE_TEXT_SQL})),
+  SELECT doc, regexp_replace(clean, '{ASCII_SPACE}+$', '') AS c FROM ({normalized})),
 s AS (
   SELECT doc, CASE WHEN c = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(c, '{ASCII_SPACE}') END AS toks
   FROM t)
 SELECT doc, list_filter(toks, lambda x: x NOT IN ({INDEX_STOP_SQL})) AS tokens FROM s
 """
-
-REMOVE_INDEX_STOPWORDS_SQL = _TOKENS_SQL
-
-EXPLODE_TOKENS_SQL = f"""
+    exploded = f"""
 SELECT doc, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS word
-FROM (SELECT doc, tokens, generate_subscripts(tokens, 1) AS i FROM ({_TOKENS_SQL}))
-"""
-
-TERM_FREQUENCY_SQL = f"""
-SELECT doc, word, count(*) AS tf FROM ({EXPLODE_TOKENS_SQL}) GROUP BY doc, word
-"""
-
-DOCUMENT_FREQUENCY_SQL = f"""
-SELECT word, count(*) AS df FROM ({TERM_FREQUENCY_SQL}) GROUP BY word
+FROM (SELECT doc, tokens, generate_subscripts(tokens, 1) AS i FROM ({tokens}))
 """
-
-CORPUS_SIZE_SQL = f"SELECT count(*) AS n_docs FROM ({PREPARE_CORPUS_SQL})"
-
-INVERSE_DOCUMENT_FREQUENCY_SQL = f"""
-SELECT word, df, ln(((SELECT count(*) FROM ({PREPARE_CORPUS_SQL})) + 1.0) / (df + 1.0)) + 1 AS idf
-FROM ({DOCUMENT_FREQUENCY_SQL})
-"""
-
-TFIDF_INDEX_SQL = f"""
+    tf = f"SELECT doc, word, count(*) AS tf FROM ({exploded}) GROUP BY doc, word"
+    df = f"SELECT word, count(*) AS df FROM ({tf}) GROUP BY word"
+    n = f"(SELECT count(*) FROM ({prepared_sql}))"
+    idf = f"SELECT word, df, ln(({n} + 1.0) / (df + 1.0)) + 1 AS idf FROM ({df})"
+    index = f"""
 SELECT v.word, t.doc, t.tf, v.df, v.idf, t.tf * v.idf AS tfidf
-FROM ({TERM_FREQUENCY_SQL}) t JOIN ({INVERSE_DOCUMENT_FREQUENCY_SQL}) v USING (word)
+FROM ({tf}) t JOIN ({idf}) v USING (word)
 """
-
-INDEX_WITHOUT_EMPTY_TOKEN_SQL = f"""
-WITH tf AS (SELECT * FROM ({TERM_FREQUENCY_SQL}) WHERE word <> ''),
+    no_empty = f"""
+WITH tf AS (SELECT * FROM ({tf}) WHERE word <> ''),
 v AS (SELECT word, count(*) AS df FROM tf GROUP BY word)
-SELECT v.word, tf.doc, tf.tf, v.df,
-       ln(((SELECT count(*) FROM ({PREPARE_CORPUS_SQL})) + 1.0) / (v.df + 1.0)) + 1 AS idf,
-       tf.tf * (ln(((SELECT count(*) FROM ({PREPARE_CORPUS_SQL})) + 1.0) / (v.df + 1.0)) + 1) AS tfidf
+SELECT v.word, tf.doc, tf.tf, v.df, ln({n} + 1.0) - ln(v.df + 1.0) + 1 AS idf,
+       tf.tf * (ln({n} + 1.0) - ln(v.df + 1.0) + 1) AS tfidf
 FROM tf JOIN v USING (word)
 """
+    return {
+        "normalized": normalized, "tokens": tokens, "exploded": exploded, "tf": tf, "df": df,
+        "n": f"SELECT count(*) AS n_docs FROM ({prepared_sql})", "idf": idf, "index": index,
+        "index_no_empty": no_empty,
+    }
+
+
+_FOLDER_INDEX = index_sqls(PREPARE_CORPUS_SQL)
+NORMALIZE_TEXT_SQL = _FOLDER_INDEX["normalized"]
+_TOKENS_SQL = _FOLDER_INDEX["tokens"]
+REMOVE_INDEX_STOPWORDS_SQL = _TOKENS_SQL
+EXPLODE_TOKENS_SQL = _FOLDER_INDEX["exploded"]
+TERM_FREQUENCY_SQL = _FOLDER_INDEX["tf"]
+DOCUMENT_FREQUENCY_SQL = _FOLDER_INDEX["df"]
+CORPUS_SIZE_SQL = _FOLDER_INDEX["n"]
+INVERSE_DOCUMENT_FREQUENCY_SQL = _FOLDER_INDEX["idf"]
+TFIDF_INDEX_SQL = _FOLDER_INDEX["index"]
+INDEX_WITHOUT_EMPTY_TOKEN_SQL = _FOLDER_INDEX["index_no_empty"]
 
 VOCABULARY_TOP_TERMS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY df DESC, word) AS INTEGER) AS rank, word, df, idf
@@ -125,7 +127,7 @@ QUALIFY rank <= 100
 """
 
 
-def _cosine_sql(index_sql: str) -> str:
+def cosine_sql(index_sql: str) -> str:
     return f"""
 WITH idx AS ({index_sql}),
 unit AS (SELECT doc, word, tfidf / sqrt(sum(tfidf * tfidf) OVER (PARTITION BY doc)) AS u FROM idx)
@@ -134,7 +136,7 @@ FROM unit a JOIN unit b USING (word) GROUP BY 1, 2
 """
 
 
-SIMILARITY_MATRIX_FROM_FOLDER_SQL = _cosine_sql(TFIDF_INDEX_SQL)
+SIMILARITY_MATRIX_FROM_FOLDER_SQL = cosine_sql(TFIDF_INDEX_SQL)
 
 _BOOK = "The Midnight Cipher of Halholt.txt"
 
@@ -148,7 +150,7 @@ QUALIFY rank <= 10
 
 
 RECOMMEND_FROM_FOLDER_FOR_BOOK_SQL = _top_for_book(SIMILARITY_MATRIX_FROM_FOLDER_SQL)
-RECOMMEND_WITHOUT_EMPTY_TOKEN_SQL = _top_for_book(_cosine_sql(INDEX_WITHOUT_EMPTY_TOKEN_SQL))
+RECOMMEND_WITHOUT_EMPTY_TOKEN_SQL = _top_for_book(cosine_sql(INDEX_WITHOUT_EMPTY_TOKEN_SQL))
 
 RECOMMEND_FROM_FOLDER_ALL_SQL = f"""
 SELECT doc1, CAST(row_number() OVER (PARTITION BY doc1 ORDER BY round(similarity, 9) DESC, doc2) AS INTEGER) AS rank,
