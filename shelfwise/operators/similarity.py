@@ -134,3 +134,54 @@ def cosine_similarity(
     left = unit.join(wanted, "doc", "left_semi")
     n_left = wanted.agg(F.count(F.lit(1))).scalar()
     return pair_sums(term_pairs(left, unit, block_rows, left_docs=n_left), "similarity")
+
+
+def prefix_postings(unit: DataFrame, threshold: float, slack: float = 1e-9) -> DataFrame:
+    """The postings of each document that can start a match above
+    ``threshold``.
+
+    Features are ordered globally, rarest first (by ``n``, then word). In a
+    document, a feature belongs to the prefix while the norm of it and all
+    later features is at least ``threshold - slack``. Two unit vectors with
+    cosine at least the threshold must share their first common feature, and
+    that feature lies in both prefixes (otherwise the rest of one vector is
+    too short to reach the threshold). Frequent words sort last, so they
+    rarely enter the join at all.
+    """
+    from pyspark.sql import Window
+
+    t = max(threshold - slack, 0.0)
+    w = Window.partitionBy("doc").orderBy(F.col("n").desc(), F.col("word").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rest = unit.withColumn("_rest", F.sum(F.col("w") * F.col("w")).over(w))
+    return rest.where(F.col("_rest") >= F.lit(t * t)).drop("_rest")
+
+
+def exact_scores(pairs: DataFrame, unit: DataFrame) -> DataFrame:
+    """(doc1, doc2, similarity) for the given (doc1, doc2) pairs: each pair
+    meets the postings of doc1, then the matching postings of doc2."""
+    left = unit.select(F.col("doc").alias("doc1"), "word", F.col("w").alias("w1"))
+    right = unit.select(F.col("doc").alias("doc2"), "word", F.col("w").alias("w2"))
+    return (
+        pairs.join(left, "doc1", "inner")
+        .join(right, ["doc2", "word"], "inner")
+        .groupBy("doc1", "doc2")
+        .agg(F.sum(F.col("w1") * F.col("w2")).alias("similarity"))
+    )
+
+
+def similar_pairs(unit: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(doc1, doc2, similarity), doc1 < doc2: every pair with cosine at
+    least ``threshold``, found without computing all pairs.
+
+    Candidates come from joining prefix postings only; each candidate is
+    then scored exactly over all its shared words."""
+    prefix = prefix_postings(unit, threshold)
+    candidates = (
+        term_pairs(prefix, prefix, block_rows)
+        .where(F.col("doc1") < F.col("doc2"))
+        .select("doc1", "doc2")
+        .distinct()
+    )
+    return exact_scores(candidates, unit).where(F.col("similarity") >= F.lit(threshold))

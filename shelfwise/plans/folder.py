@@ -10,13 +10,16 @@ from shelfwise.operators import corpus as C
 from shelfwise.operators import keywords as K
 from shelfwise.operators import weighting as W
 from shelfwise.operators.ranking import recommend, recommend_one
-from shelfwise.operators.similarity import cosine_similarity, unit_postings
+from shelfwise.operators.graph import component_groups
+from shelfwise.operators.quality import validate_listing
+from shelfwise.operators.similarity import cosine_similarity, similar_pairs, unit_postings
 from shelfwise.plans.common import (
     BOOK_FOLDER,
     DEFAULT_BOOK,
     folder_corpus,
     output_path,
     prepared_folder,
+    table,
 )
 from shelfwise.sources.tables import write_index, write_similarities, write_table
 
@@ -158,3 +161,30 @@ def summarize_book_keywords(spark: SparkSession, table_dir: str, book: str = DEF
     """(doc, summary) of one file; no row when it does not exist."""
     corpus = folder_corpus(spark, table_dir).where(F.col("doc") == F.lit(book))
     return K.keyword_summary(corpus, k)
+
+
+def validate_text_folder(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Per file of the listing: read by the corpus reader or not, and the
+    byte defects it has. Files the corpus skips (unread or blank) are
+    written to a report table."""
+    report = validate_listing(table(spark, table_dir, "text_files"), BOOK_FOLDER)
+    path = output_path(spark, "folder_report", out)
+    write_table(report, f"{path}/files")
+    stored = spark.read.parquet(f"{path}/files")
+    write_table(stored.where(~F.col("read") | F.col("blank")), f"{path}/skipped")
+    return stored
+
+
+NEAR_COPY = 0.95
+
+
+def near_duplicate_pairs(spark: SparkSession, table_dir: str, threshold: float = NEAR_COPY) -> DataFrame:
+    """Unordered pairs (doc1 < doc2) with cosine at least ``threshold``,
+    found by prefix filtering rather than the full matrix."""
+    return similar_pairs(unit_postings(folder_index(spark, table_dir)), threshold)
+
+
+def duplicate_book_groups(spark: SparkSession, table_dir: str, threshold: float = NEAR_COPY) -> DataFrame:
+    """Clusters of near copies: connected components of the near-duplicate
+    pairs, each named by its smallest document."""
+    return component_groups(near_duplicate_pairs(spark, table_dir, threshold))

@@ -74,13 +74,14 @@ def index_sqls(prepared_sql: str) -> dict[str, str]:
 SELECT doc, lower(regexp_replace(text, '[^a-zA-Z0-9 \\t\\n\\x0b\\x0c\\r]', ' ', 'g')) AS clean
 FROM ({prepared_sql})
 """
-    tokens = f"""
+    split = f"""
 WITH t AS (
-  SELECT doc, regexp_replace(clean, '{ASCII_SPACE}+$', '') AS c FROM ({normalized})),
-s AS (
-  SELECT doc, CASE WHEN c = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(c, '{ASCII_SPACE}') END AS toks
-  FROM t)
-SELECT doc, list_filter(toks, lambda x: x NOT IN ({INDEX_STOP_SQL})) AS tokens FROM s
+  SELECT doc, regexp_replace(clean, '{ASCII_SPACE}+$', '') AS c FROM ({normalized}))
+SELECT doc, CASE WHEN c = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(c, '{ASCII_SPACE}') END AS tokens
+FROM t
+"""
+    tokens = f"""
+SELECT doc, list_filter(tokens, lambda x: x NOT IN ({INDEX_STOP_SQL})) AS tokens FROM ({split})
 """
     exploded = f"""
 SELECT doc, CAST(i - 1 AS INTEGER) AS pos, tokens[i] AS word
@@ -102,7 +103,7 @@ SELECT v.word, tf.doc, tf.tf, v.df, ln({n} + 1.0) - ln(v.df + 1.0) + 1 AS idf,
 FROM tf JOIN v USING (word)
 """
     return {
-        "normalized": normalized, "tokens": tokens, "exploded": exploded, "tf": tf, "df": df,
+        "normalized": normalized, "split": split, "tokens": tokens, "exploded": exploded, "tf": tf, "df": df,
         "n": f"SELECT count(*) AS n_docs FROM ({prepared_sql})", "idf": idf, "index": index,
         "index_no_empty": no_empty,
     }
@@ -110,6 +111,7 @@ FROM tf JOIN v USING (word)
 
 _FOLDER_INDEX = index_sqls(PREPARE_CORPUS_SQL)
 NORMALIZE_TEXT_SQL = _FOLDER_INDEX["normalized"]
+TOKENIZE_TEXT_SQL = _FOLDER_INDEX["split"]
 _TOKENS_SQL = _FOLDER_INDEX["tokens"]
 REMOVE_INDEX_STOPWORDS_SQL = _TOKENS_SQL
 EXPLODE_TOKENS_SQL = _FOLDER_INDEX["exploded"]
@@ -221,3 +223,26 @@ WITH p AS ({PREPARE_CORPUS_SQL})
 SELECT doc, min(doc) OVER (PARTITION BY text) AS first_doc, count(*) OVER (PARTITION BY text) AS copies
 FROM p QUALIFY copies > 1
 """
+
+VALIDATE_TEXT_FOLDER_SQL = f"""
+WITH f AS (
+  SELECT path, content,
+         starts_with(path, '{FOLDER}') AND strpos(substr(path, {len(FOLDER) + 1}), '/') = 0
+           AND ends_with(path, '.txt') AS read,
+         regexp_replace(replace(replace({LENIENT_DECODE.format(c='content')}, chr(13) || chr(10), chr(10)), chr(13), chr(10)),
+                        '^{PY_SPACE}+|{PY_SPACE}+$', '', 'g') AS stripped
+  FROM text_files)
+SELECT path, read,
+       octet_length(unhex(regexp_replace(hex(content), '(' || '{UTF8_HEX}' || ')|[0-9A-F]{{2}}', '\\1', 'g')))
+         <> octet_length(content) AS bad_utf8,
+       starts_with(hex(content), 'EFBBBF') AS has_bom,
+       strpos(hex(content), '0D') > 0 AND regexp_matches(hex(content), '^(..)*0D') AS has_cr,
+       read AND stripped = '' AS blank,
+       octet_length(content) AS n_bytes
+FROM f
+"""
+
+NEAR_DUPLICATE_PAIRS_SQL = f"""
+SELECT doc1, doc2, similarity FROM ({SIMILARITY_MATRIX_FROM_FOLDER_SQL})
+WHERE doc1 < doc2 AND similarity >= 0.95
+"""

@@ -36,3 +36,34 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_folder_job_matches_sql(spark, small, job, sql):
     assert_same(job(spark, small), duck(small), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_report_and_near_copies(spark, data_dir, scale):
+    d = f"{data_dir}/{scale}"
+    con = duck(d)
+    assert_same(P.validate_text_folder(spark, d), con, S.VALIDATE_TEXT_FOLDER_SQL)
+    assert_same(P.near_duplicate_pairs(spark, d), con, S.NEAR_DUPLICATE_PAIRS_SQL)
+    assert_same(P.tokenize_text(spark, d), con, S.TOKENIZE_TEXT_SQL)
+
+
+def test_duplicate_groups_are_components_of_near_copies(spark, small):
+    pairs = duck(small).sql(S.NEAR_DUPLICATE_PAIRS_SQL).fetchall()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b, _ in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for x in list(parent):
+        members.setdefault(find(x), []).append(x)
+    want = sorted((x, min(m), len(m)) for m in members.values() for x in m)
+    got = sorted(tuple(r) for r in P.duplicate_book_groups(spark, small).collect())
+    assert got == want and len(want) > 0
