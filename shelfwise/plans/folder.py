@@ -15,6 +15,7 @@ from shelfwise.operators.quality import validate_listing
 from shelfwise.operators.similarity import cosine_similarity, similar_pairs, unit_postings
 from shelfwise.plans.common import (
     BOOK_FOLDER,
+    checkpointed,
     DEFAULT_BOOK,
     folder_corpus,
     output_path,
@@ -181,7 +182,7 @@ NEAR_COPY = 0.95
 def near_duplicate_pairs(spark: SparkSession, table_dir: str, threshold: float = NEAR_COPY) -> DataFrame:
     """Unordered pairs (doc1 < doc2) with cosine at least ``threshold``,
     found by prefix filtering rather than the full matrix."""
-    return similar_pairs(unit_postings(folder_index(spark, table_dir)), threshold)
+    return similar_pairs(checkpointed(unit_postings(folder_index(spark, table_dir))), threshold)
 
 
 def duplicate_book_groups(spark: SparkSession, table_dir: str, threshold: float = NEAR_COPY) -> DataFrame:

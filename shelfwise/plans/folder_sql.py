@@ -246,3 +246,11 @@ NEAR_DUPLICATE_PAIRS_SQL = f"""
 SELECT doc1, doc2, similarity FROM ({SIMILARITY_MATRIX_FROM_FOLDER_SQL})
 WHERE doc1 < doc2 AND similarity >= 0.95
 """
+
+# Exact values the approximate jobs are measured against.
+SIMILAR_PAIRS_EXACT_SQL = f"""
+SELECT doc1, doc2, similarity FROM ({SIMILARITY_MATRIX_FROM_FOLDER_SQL})
+WHERE doc1 < doc2 AND similarity >= 0.8
+"""
+
+TOKEN_COUNTS_SQL = f"SELECT doc, len(tokens) AS n FROM ({_TOKENS_SQL})"
