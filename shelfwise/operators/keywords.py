@@ -6,18 +6,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stopwords import KEYWORD_STOP
-from shelfwise.functions.text import keyword_words
-from shelfwise.operators.partitioning import balance
+from shelfwise.functions.stopwords import KEYWORD_PUNCT, KEYWORD_STOP
+from shelfwise.functions.text import SPACE_RUN, keyword_words
 
 
 def keyword_tokens(corpus: DataFrame, stopwords=KEYWORD_STOP, min_len: int = 4) -> DataFrame:
     """(doc, pos, word): kept keyword tokens, ``pos`` 0-based among them."""
-    return balance(corpus, "doc").select(
+    return corpus.select(
         "doc", F.posexplode(keyword_words(F.col("text"), stopwords, min_len)).alias("pos", "word")
     )
 
 
+def keyword_occurrences(corpus: DataFrame, stopwords=KEYWORD_STOP, min_len: int = 4) -> DataFrame:
+    """(doc, pos, word) of kept keywords where ``pos`` counts all words, kept
+    or not. Positions keep the text order, which is all that ranking by
+    first appearance needs, and filtering after the explode runs as a
+    plain predicate in generated code."""
+    blanked = F.translate(F.lower(F.col("text")), KEYWORD_PUNCT, " " * len(KEYWORD_PUNCT))
+    words = corpus.select("doc", F.posexplode(F.split(blanked, SPACE_RUN, -1)).alias("pos", "word"))
+    return words.where((F.char_length("word") >= min_len) & ~F.col("word").isin(list(stopwords)))
+
+
 def keyword_frequency(tokens: DataFrame) -> DataFrame:
     """(doc, word, freq, first_pos): occurrences and first position."""
     return tokens.groupBy("doc", "word").agg(
@@ -49,7 +58,7 @@ def join_summary(top: DataFrame) -> DataFrame:
 def keyword_summary(corpus: DataFrame, k: int = 20, stopwords=KEYWORD_STOP, min_len: int = 4) -> DataFrame:
     """(doc, summary) for every document of ``corpus``; ``""`` when a
     document has no keyword."""
-    top = top_keywords(keyword_frequency(keyword_tokens(corpus, stopwords, min_len)), k)
+    top = top_keywords(keyword_frequency(keyword_occurrences(corpus, stopwords, min_len)), k)
     return (
         corpus.select("doc")
         .join(join_summary(top), "doc", "left")

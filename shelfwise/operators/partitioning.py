@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def balance(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it arrives in fewer partitions
-    than the cluster has cores.
+    """Hash-partition a freshly scanned ``df`` by ``key`` when the scan
+    yields fewer partitions than the cluster has cores.
 
     A table stored as a single row group is read by one task; spreading it
-    lets tokenizing run on every core. Inputs that are already split (the
-    normal case for large tables) are left alone, so large text is never
-    shuffled just to be spread.
+    lets decoding and tokenizing run on every core. Inputs that are already
+    split (the normal case for large tables) are left alone, so large text
+    is never shuffled just to be spread. Call it on scans only: asking a
+    plan that contains shuffles for its partition count would run them.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -7,11 +7,13 @@ joins and aggregates distribute by word or document.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stopwords import INDEX_STOP
+from shelfwise.functions.text import normalize_for_index, split_index_tokens
 from shelfwise.operators.corpus import explode_tokens, index_token_arrays, n_docs
-from shelfwise.operators.partitioning import balance
 
 INDEX_COLUMNS = ["word", "doc", "tf", "df", "idf", "tfidf"]
 
@@ -41,8 +43,24 @@ def inverse_document_frequency(dfs: DataFrame, n: Column) -> DataFrame:
 
 
 def corpus_terms(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
-    """(doc, pos, word) for every kept index token of a prepared corpus."""
-    return explode_tokens(index_token_arrays(balance(corpus, "doc"), keep_empty=keep_empty))
+    """(doc, word): one row per kept index token of a prepared corpus.
+
+    Tokens are exploded first and stop words removed with a plain predicate
+    (a hashed set lookup inside generated code), which is much faster than
+    filtering each array with a lambda."""
+    stop = list(INDEX_STOP)
+    words = corpus.select(
+        "doc", F.explode(split_index_tokens(normalize_for_index(F.col("text")))).alias("word")
+    )
+    keep = ~F.col("word").isin(stop)
+    if not keep_empty:
+        keep = keep & (F.col("word") != "")
+    return words.where(keep)
+
+
+def corpus_term_positions(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """(doc, pos, word) with ``pos`` the 0-based position among kept tokens."""
+    return explode_tokens(index_token_arrays(corpus, keep_empty=keep_empty))
 
 
 def tfidf_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
@@ -51,9 +69,23 @@ def tfidf_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
 
     N counts every prepared document, including those without terms. With
     ``keep_empty=False`` the empty string is not a term (N is unchanged).
+
+    The text is read and tokenized once: each document also emits one
+    marker row (a NULL word), so N is counted from the same term-frequency
+    aggregate that feeds df and the postings. That aggregate is persisted
+    (memory, spilling to disk; rebuilt from lineage if an executor is lost)
+    because N, df and the postings all read it.
     """
-    tf = term_frequency(corpus_terms(corpus, keep_empty))
-    vocab = inverse_document_frequency(document_frequency(tf), n_docs(corpus))
+    stop = list(INDEX_STOP)
+    tokens = F.concat(F.array(F.lit(None).cast("string")), split_index_tokens(normalize_for_index(F.col("text"))))
+    words = corpus.select("doc", F.explode(tokens).alias("word"))
+    keep = ~F.col("word").isin(stop)
+    if not keep_empty:
+        keep = keep & (F.col("word") != "")
+    counted = term_frequency(words.where(F.col("word").isNull() | keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    n = counted.where(F.col("word").isNull()).agg(F.count(F.lit(1))).scalar()
+    tf = counted.where(F.col("word").isNotNull())
+    vocab = inverse_document_frequency(document_frequency(tf), n)
     return tf.join(vocab, "word", "inner").select(
         "word", "doc", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )

@@ -52,7 +52,7 @@ def remove_index_stopwords(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def explode_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
-    return W.corpus_terms(prepared_folder(spark, table_dir))
+    return W.corpus_term_positions(prepared_folder(spark, table_dir))
 
 
 def term_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -107,7 +107,11 @@ def exact_duplicate_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def folder_similarities(spark: SparkSession, table_dir: str, keep_empty: bool = True, queries: DataFrame | None = None) -> DataFrame:
-    unit = unit_postings(folder_index(spark, table_dir, keep_empty))
+    """Cosine rows of the folder index. The index feeds the corpus size,
+    document frequencies, norms and both join sides, so it is materialized
+    once (reliable checkpoint) instead of re-reading and re-tokenizing the
+    text for each use."""
+    unit = unit_postings(checkpointed(folder_index(spark, table_dir, keep_empty)))
     return cosine_similarity(unit, queries)
 
 
@@ -147,7 +151,7 @@ def keyword_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:
-    return K.top_keywords(K.keyword_frequency(K.keyword_tokens(folder_corpus(spark, table_dir))), k)
+    return K.top_keywords(K.keyword_frequency(K.keyword_occurrences(folder_corpus(spark, table_dir))), k)
 
 
 def keyword_summary_for_folder(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import decode_lenient, fold_line_ends
+from shelfwise.operators.partitioning import balance
 
 
 def list_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -53,7 +54,8 @@ def corpus_from_listing(listing: DataFrame, folder: str, suffix: str = ".txt") -
     U+FEFF), then CRLF and lone CR become LF. Nothing is stripped here.
     """
     p = F.col("path")
-    return listing.where(belongs_to_corpus(p, folder, suffix)).select(
+    files = balance(listing.where(belongs_to_corpus(p, folder, suffix)), "path")
+    return files.select(
         file_name(p, folder).alias("doc"),
         fold_line_ends(decode_lenient(F.coalesce(F.col("content"), F.lit(b"").cast("binary")))).alias("text"),
     )
