@@ -89,9 +89,13 @@ def champion_candidates(unit: DataFrame, top_terms: int = 30, champions: int = 1
     )
 
 
+EXACT_BUDGET = 1_000_000_000
+
+
 def approximate_recommendations(
     unit: DataFrame,
     k: int = 10,
+    exact_budget: float = EXACT_BUDGET,
     candidates: int = 30,
     top_terms: int = 30,
     champions: int = 10,
@@ -111,7 +115,16 @@ def approximate_recommendations(
     the best ``k`` are kept. Documents left with fewer than ``k``
     candidates are answered exactly with a query-restricted join, so none
     gets fewer rows than the exact answer would give.
+
+    The exact self-join multiplies ``sum(n * n)`` weight pairs over the
+    words. When that count is within ``exact_budget`` (a billion products
+    take seconds on a cluster) the exact top ``k`` is cheaper than building
+    candidates and is returned instead; the approximation is for corpora
+    beyond it.
     """
+    products = unit.agg(F.sum(F.col("n").cast("double"))).first()[0] or 0.0
+    if products <= exact_budget:
+        return recommend(cosine_similarity(unit, block_rows=block_rows), k)
     n = unit.select("doc").distinct().agg(F.count(F.lit(1))).scalar()
     cap = F.least(F.greatest(F.lit(2.0), n * F.lit(max_df_fraction)), F.lit(float(max_df)))
     cold = unit.where(F.col("n") <= cap)

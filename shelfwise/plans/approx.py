@@ -8,7 +8,7 @@ from shelfwise.operators import approx as A
 from shelfwise.operators.clustering import spherical_kmeans
 from shelfwise.operators.similarity import similar_pairs, unit_postings
 from shelfwise.operators.weighting import tfidf_index
-from shelfwise.plans.common import checkpointed, prepared_folder
+from shelfwise.plans.common import materialized, prepared_folder
 
 
 def approx_vocabulary_size(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_book_length_quantiles(spark: SparkSession, table_dir: str) -> DataFra
 def _unit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Unit postings of the folder, materialized once: the jobs below read
     them several times (candidates, rescoring, fallbacks, iterations)."""
-    return checkpointed(unit_postings(tfidf_index(prepared_folder(spark, table_dir))))
+    return materialized(unit_postings(tfidf_index(prepared_folder(spark, table_dir))), "unit_postings")
 
 
 def approx_similar_pairs(spark: SparkSession, table_dir: str, threshold: float = 0.8) -> DataFrame:
@@ -36,8 +36,12 @@ def approx_similar_pairs(spark: SparkSession, table_dir: str, threshold: float =
     return similar_pairs(_unit(spark, table_dir), threshold)
 
 
-def approx_recommendations(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
-    return A.approximate_recommendations(_unit(spark, table_dir), k)
+def approx_recommendations(
+    spark: SparkSession, table_dir: str, k: int = 10, exact_budget: float = A.EXACT_BUDGET
+) -> DataFrame:
+    """Top ``k`` per folder document: exact while the self-join fits
+    ``exact_budget`` weight products, else from candidates rescored exactly."""
+    return A.approximate_recommendations(_unit(spark, table_dir), k, exact_budget)
 
 
 def cluster_books(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:

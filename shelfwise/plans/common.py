@@ -49,3 +49,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     (survives executor loss, unlike a local checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as a Parquet table in the shared
+    checkpoint folder and return the stored table.
+
+    This cuts lineage like a reliable checkpoint (it survives executor
+    loss), and the stored table also carries file sizes for the planner and
+    supports column pruning and filter pushdown when it is read again."""
+    spark = df.sparkSession
+    path = output_path(spark, f"stages/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,6 +16,7 @@ from shelfwise.operators.similarity import cosine_similarity, similar_pairs, uni
 from shelfwise.plans.common import (
     BOOK_FOLDER,
     checkpointed,
+    materialized,
     DEFAULT_BOOK,
     folder_corpus,
     output_path,
@@ -107,11 +108,17 @@ def exact_duplicate_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def folder_similarities(spark: SparkSession, table_dir: str, keep_empty: bool = True, queries: DataFrame | None = None) -> DataFrame:
-    """Cosine rows of the folder index. The index feeds the corpus size,
-    document frequencies, norms and both join sides, so it is materialized
-    once (reliable checkpoint) instead of re-reading and re-tokenizing the
-    text for each use."""
-    unit = unit_postings(checkpointed(folder_index(spark, table_dir, keep_empty)))
+    """Cosine rows of the folder index.
+
+    The index feeds the corpus size, document frequencies, norms and both
+    join sides, so it is computed once. For the whole matrix the
+    norm-divided postings are stored as a table in the shared folder (the
+    planner then knows their size); for a few query documents a reliable
+    checkpoint of the index is cheaper."""
+    if queries is None:
+        unit = materialized(unit_postings(folder_index(spark, table_dir, keep_empty)), "unit_postings")
+    else:
+        unit = unit_postings(checkpointed(folder_index(spark, table_dir, keep_empty)))
     return cosine_similarity(unit, queries)
 
 
@@ -186,7 +193,7 @@ NEAR_COPY = 0.95
 def near_duplicate_pairs(spark: SparkSession, table_dir: str, threshold: float = NEAR_COPY) -> DataFrame:
     """Unordered pairs (doc1 < doc2) with cosine at least ``threshold``,
     found by prefix filtering rather than the full matrix."""
-    return similar_pairs(checkpointed(unit_postings(folder_index(spark, table_dir))), threshold)
+    return similar_pairs(materialized(unit_postings(folder_index(spark, table_dir)), "unit_postings"), threshold)
 
 
 def duplicate_book_groups(spark: SparkSession, table_dir: str, threshold: float = NEAR_COPY) -> DataFrame:

@@ -53,13 +53,17 @@ def test_similar_pairs_recall_and_precision(spark, data_dir, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_approximate_recommendations_hit_rate(spark, data_dir, scale):
+@pytest.mark.parametrize("budget", [None, 0])
+def test_approximate_recommendations_hit_rate(spark, data_dir, scale, budget):
+    """With the default budget small folders take the exact path; a zero
+    budget forces the candidate path."""
     d = f"{data_dir}/{scale}"
     exact = {}
     for r in P.recommend_from_folder_all(spark, d).collect():
         exact.setdefault(r.doc1, []).append(r)
+    kwargs = {} if budget is None else {"exact_budget": budget}
     got = {}
-    for r in A.approx_recommendations(spark, d).collect():
+    for r in A.approx_recommendations(spark, d, **kwargs).collect():
         got.setdefault(r.doc1, []).append(r)
     rates = []
     for doc, rows in exact.items():
