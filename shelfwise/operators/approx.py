@@ -100,7 +100,7 @@ def approximate_recommendations(
     top_terms: int = 30,
     champions: int = 10,
     max_df_fraction: float = 0.1,
-    max_df: int = 100_000,
+    max_df: int = 10_000,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """(doc1, rank, doc2, similarity): approximate top ``k`` per document
@@ -111,8 +111,11 @@ def approximate_recommendations(
     words held by at most ``min(max_df_fraction * N, max_df)`` documents,
     keeping the ``candidates`` best partial scores (a document-frequency
     cut: the most frequent words produce most pairs but separate documents
-    least). Every candidate is rescored exactly over all shared words and
-    the best ``k`` are kept. Documents left with fewer than ``k``
+    least; no word adds more than ``max_df ** 2`` products). Every candidate
+    is rescored exactly and the best ``k`` are kept. The exact score is the
+    candidate's partial sum over rare words, which the cut already computed,
+    plus a sum over the frequent words it shares, so rescoring only touches
+    the frequent-word postings of each candidate's documents. Documents left with fewer than ``k``
     candidates are answered exactly with a query-restricted join, so none
     gets fewer rows than the exact answer would give.
 
@@ -136,6 +139,18 @@ def approximate_recommendations(
         F.col("doc1").alias("doc")
     )
     short = unit.select("doc").distinct().join(enough, "doc", "left_anti")
-    scored = exact_scores(picked.join(enough.withColumnRenamed("doc", "doc1"), "doc1", "left_semi"), unit)
+    kept = picked.join(enough.withColumnRenamed("doc", "doc1"), "doc1", "left_semi")
+    frequent = exact_scores(kept, unit.where(F.col("n") > cap)).withColumnRenamed("similarity", "frequent")
+    scored = (
+        kept.join(partial, ["doc1", "doc2"], "left")
+        .join(frequent, ["doc1", "doc2"], "left")
+        .select(
+            "doc1",
+            "doc2",
+            (F.coalesce(F.col("partial"), F.lit(0.0)) + F.coalesce(F.col("frequent"), F.lit(0.0))).alias(
+                "similarity"
+            ),
+        )
+    )
     fallback = cosine_similarity(unit, queries=short, block_rows=block_rows)
     return recommend(scored.unionByName(fallback), k)
