@@ -12,6 +12,7 @@ from shelfwise.operators.requests import (
     distinct_readers,
     distinct_requests,
     most_requested,
+    reader_recommendations,
     validate_requests as classify,
 )
 from shelfwise.plans.common import BOOK_FOLDER, folder_corpus, output_path, table
@@ -64,3 +65,11 @@ def validate_requests(spark: SparkSession, table_dir: str, out: str | None = Non
     stored = spark.read.parquet(f"{base}/verdicts")
     write_table(stored.where(F.col("verdict").isin("unknown", "empty")), f"{base}/quarantine")
     return stored
+
+
+def recommend_for_reader(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` unread books per reader from the stored similarity matrix
+    and the books each reader asked for."""
+    return reader_recommendations(
+        table(spark, table_dir, "book_requests"), dedupe_pairs(table(spark, table_dir, "similarity_edges")), k
+    )

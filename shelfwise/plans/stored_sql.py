@@ -98,3 +98,35 @@ FROM ({_NAMED}) GROUP BY book QUALIFY rank <= 20
 APPROX_DISTINCT_READERS_PER_BOOK_EXACT_SQL = f"""
 SELECT book, count(DISTINCT user_id) AS readers FROM ({_NAMED}) GROUP BY book
 """
+
+# Books not yet asked for, ranked per reader by summed similarity to the
+# twenty nearest neighbours of each book the reader asked for.
+RECOMMEND_FOR_READER_SQL = """
+WITH m AS (
+    SELECT DISTINCT doc1, doc2, similarity FROM similarity_edges
+    WHERE doc1 <> doc2 AND similarity IS NOT NULL
+),
+rd AS (
+    SELECT DISTINCT user_id, book AS doc FROM book_requests
+    WHERE command IN ('recommend', 'summarize') AND book IS NOT NULL
+),
+near AS (
+    SELECT doc1, doc2, similarity FROM (
+        SELECT *, row_number() OVER (PARTITION BY doc1 ORDER BY round(similarity, 9) DESC, doc2) AS r
+        FROM m WHERE doc1 IN (SELECT doc FROM rd)
+    ) WHERE r <= 20
+),
+scores AS (
+    SELECT rd.user_id, near.doc2, sum(near.similarity) AS score
+    FROM rd JOIN near ON near.doc1 = rd.doc
+    GROUP BY rd.user_id, near.doc2
+),
+unread AS (
+    SELECT s.* FROM scores s
+    WHERE NOT EXISTS (SELECT 1 FROM rd WHERE rd.user_id = s.user_id AND rd.doc = s.doc2)
+)
+SELECT user_id, rank, doc2, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, doc2) AS rank
+    FROM unread
+) WHERE rank <= 10
+"""
