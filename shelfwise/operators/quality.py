@@ -88,3 +88,34 @@ def matrix_defects(sims: DataFrame, tol: float = 1e-9) -> DataFrame:
         F.col("d").alias("doc1"), F.col("d").alias("doc2"), F.lit("no_diagonal").alias("issue")
     )
     return pair_issues.unionByName(no_diag)
+
+
+def vocabulary_drift(stored_index: DataFrame, current_vocab: DataFrame) -> DataFrame:
+    """(word, stored_df, current_df, df_change, stored_idf, current_idf,
+    status) for every word of either vocabulary.
+
+    ``stored_index`` is an index from an earlier run (word, df, idf per
+    posting); ``current_vocab`` is (word, df, idf) recomputed now. status is
+    ``added`` (only current), ``removed`` (only stored), ``same`` or
+    ``changed`` (document frequency differs). The stored side is reduced
+    per word with a map-side partial aggregate, so a word present in most
+    documents costs no single task more than its share."""
+    stored = stored_index.groupBy("word").agg(
+        F.max("df").alias("stored_df"), F.max("idf").alias("stored_idf")
+    )
+    current = current_vocab.select("word", F.col("df").alias("current_df"), F.col("idf").alias("current_idf"))
+    status = (
+        F.when(F.col("stored_df").isNull() & F.col("current_df").isNotNull(), "added")
+        .when(F.col("current_df").isNull(), "removed")
+        .when(F.col("stored_df") == F.col("current_df"), "same")
+        .otherwise("changed")
+    )
+    return stored.join(current, "word", "full").select(
+        "word",
+        "stored_df",
+        "current_df",
+        (F.col("current_df") - F.col("stored_df")).alias("df_change"),
+        "stored_idf",
+        "current_idf",
+        status.alias("status"),
+    )

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs over the stored index, the
 stored matrix and the request log."""
 
-from shelfwise.plans.folder_sql import READ_ANY_FILE_SQL, keyword_sqls
+from shelfwise.plans.folder_sql import INVERSE_DOCUMENT_FREQUENCY_SQL, READ_ANY_FILE_SQL, keyword_sqls
 
 _BOOK = "The Midnight Cipher of Halholt.txt"
 
@@ -130,3 +130,17 @@ SELECT user_id, rank, doc2, score FROM (
     FROM unread
 ) WHERE rank <= 10
 """
+
+# Per word of either vocabulary: stored and recomputed document frequency
+# and idf, and whether the word was added, removed, changed or kept.
+INDEX_DRIFT_REPORT_SQL = f"""
+WITH s AS (SELECT word, max(df) AS stored_df, max(idf) AS stored_idf FROM term_weights GROUP BY word),
+c AS (SELECT word, df AS current_df, idf AS current_idf FROM ({INVERSE_DOCUMENT_FREQUENCY_SQL}))
+SELECT coalesce(s.word, c.word) AS word, s.stored_df, c.current_df, c.current_df - s.stored_df AS df_change,
+       s.stored_idf, c.current_idf,
+       CASE WHEN s.stored_df IS NULL AND c.current_df IS NOT NULL THEN 'added'
+            WHEN c.current_df IS NULL THEN 'removed'
+            WHEN s.stored_df = c.current_df THEN 'same'
+            ELSE 'changed' END AS status
+FROM s FULL OUTER JOIN c ON s.word = c.word
+"""

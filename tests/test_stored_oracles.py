@@ -22,6 +22,7 @@ CASES = [
     (R.answer_summary_requests, S.ANSWER_SUMMARY_REQUESTS_SQL),
     (R.most_requested_books, S.MOST_REQUESTED_BOOKS_SQL),
     (R.recommend_for_reader, S.RECOMMEND_FOR_READER_SQL),
+    (T.index_drift_report, S.INDEX_DRIFT_REPORT_SQL),
 ]
 
 
