@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.common import BOOK_FOLDER, output_path, table
 from shelfwise.streaming.fetches import stream_latest_fetch
-from shelfwise.streaming.index import stream_folder_index
+from shelfwise.streaming.index import stream_folder_index, stream_near_copy_alerts
 from shelfwise.streaming.requests import stream_hourly_counts, stream_recommend_answers, stream_summary_answers
 
 
@@ -45,3 +45,10 @@ def stream_index_folder(spark: SparkSession, table_dir: str, out: str | None = N
     return stream_folder_index(
         spark, table_dir, "text_files.parquet", BOOK_FOLDER, f"{base}/index_table", f"{base}/checkpoint"
     )
+
+
+def stream_near_duplicate_alerts(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    base = output_path(spark, "stream_near_copies", out)
+    return stream_near_copy_alerts(
+        spark, table_dir, "text_files.parquet", BOOK_FOLDER, f"{base}/alerts_table", f"{base}/checkpoint"
+    )

@@ -1,4 +1,5 @@
-"""A TF-IDF index kept current as book files arrive."""
+"""A TF-IDF index kept current as book files arrive, and alerts for new
+files that nearly copy a book already indexed."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.corpus import prepare_corpus
+from shelfwise.operators.similarity import cosine_similarity, unit_postings
 from shelfwise.operators.weighting import INDEX_COLUMNS, corpus_terms, document_frequency, smoothed_idf, term_frequency
 from shelfwise.sources.folder import corpus_from_listing
 from shelfwise.streaming.requests import _schema_of
@@ -37,6 +39,33 @@ def rebuild_index(spark: SparkSession, state: str, before: int | None = None) ->
     ).withColumn("tfidf", F.col("tf") * F.col("idf")).select(*INDEX_COLUMNS)
 
 
+def _index_new_files(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, out: str) -> DataFrame:
+    """Store the new files' prepared documents and term frequencies under
+    ``batch_id`` (a path already indexed in an earlier batch is skipped),
+    rewrite the index over everything seen so far at ``out/index``, and
+    return the batch's new documents (doc). A replayed batch rewrites its
+    own files, so a restart neither loses nor doubles documents."""
+    state = f"{out}/state"
+    corpus = prepare_corpus(corpus_from_listing(batch, folder))
+    seen = _read_or_empty(spark, f"{state}/docs", "doc string, batch int").where(F.col("batch") < batch_id)
+    fresh = corpus.join(seen.select("doc"), "doc", "left_anti").dropDuplicates(["doc"])
+    write_batch(fresh.select("doc"), f"{state}/docs", batch_id)
+    write_batch(term_frequency(corpus_terms(fresh)), f"{state}/postings", batch_id)
+    rebuild_index(spark, state, before=batch_id + 1).write.mode("overwrite").parquet(f"{out}/index")
+    return spark.read.parquet(f"{state}/docs/batch={batch_id}")
+
+
+def _run_batches(spark, source_dir, glob, checkpoint, max_files_per_trigger, handler) -> None:
+    s = table_stream(spark, source_dir, glob, _schema_of(spark, source_dir, glob), max_files_per_trigger)
+    q = (
+        s.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(handler)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(q)
+
+
 def stream_folder_index(
     spark: SparkSession,
     source_dir: str,
@@ -48,28 +77,48 @@ def stream_folder_index(
 ) -> DataFrame:
     """Index new book files as their listing rows stream in.
 
-    Per micro-batch: the new files' prepared documents and term
-    frequencies are stored under the batch id (a path already indexed in an
-    earlier batch is skipped), then the index over everything seen so far
-    is rewritten at ``out/index``. A replayed batch rewrites its own files,
-    so a restart from the checkpoint neither loses nor doubles documents.
-    """
-    state = f"{out}/state"
+    Per micro-batch the new files are indexed and the index over everything
+    seen so far is rewritten at ``out/index`` (every new document changes N
+    and so every weight)."""
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        corpus = prepare_corpus(corpus_from_listing(batch, folder))
-        seen = _read_or_empty(spark, f"{state}/docs", "doc string, batch int").where(F.col("batch") < batch_id)
-        fresh = corpus.join(seen.select("doc"), "doc", "left_anti").dropDuplicates(["doc"])
-        write_batch(fresh.select("doc"), f"{state}/docs", batch_id)
-        write_batch(term_frequency(corpus_terms(fresh)), f"{state}/postings", batch_id)
-        rebuild_index(spark, state, before=batch_id + 1).write.mode("overwrite").parquet(f"{out}/index")
+        _index_new_files(spark, batch, batch_id, folder, out)
 
-    s = table_stream(spark, source_dir, glob, _schema_of(spark, source_dir, glob), max_files_per_trigger)
-    q = (
-        s.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(index_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
+    _run_batches(spark, source_dir, glob, checkpoint, max_files_per_trigger, index_batch)
     return spark.read.parquet(f"{out}/index")
+
+
+def stream_near_copy_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    glob: str,
+    folder: str,
+    out: str,
+    checkpoint: str,
+    threshold: float = 0.95,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """(batch, doc, match, similarity): for each book file that arrives, the
+    indexed books (earlier arrivals and its own batch) whose cosine
+    similarity to it is at least ``threshold``.
+
+    Each micro-batch first updates the index, then scores only the new
+    documents against the whole index: a query-restricted join, so the work
+    per batch follows the new files, not the size of the folder. Alerts are
+    stored under the batch id; a replayed batch rewrites them."""
+
+    def alert_batch(batch: DataFrame, batch_id: int) -> None:
+        new = _index_new_files(spark, batch, batch_id, folder, out)
+        unit = unit_postings(spark.read.parquet(f"{out}/index"))
+        sims = cosine_similarity(unit, queries=new)
+        alerts = sims.where((F.col("doc1") != F.col("doc2")) & (F.col("similarity") >= F.lit(threshold)))
+        write_batch(
+            alerts.select(F.col("doc1").alias("doc"), F.col("doc2").alias("match"), "similarity"),
+            f"{out}/alerts",
+            batch_id,
+        )
+
+    _run_batches(spark, source_dir, glob, checkpoint, max_files_per_trigger, alert_batch)
+    return _read_or_empty(spark, f"{out}/alerts", "doc string, match string, similarity double, batch int").select(
+        F.col("batch").cast("int").alias("batch"), "doc", "match", "similarity"
+    )

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import folder as P
+from shelfwise.plans import folder_sql as FS
 from shelfwise.plans import requests as R
 from shelfwise.plans import streams as S
 from shelfwise.plans.common import BOOK_FOLDER
 from shelfwise.streaming.fetches import stream_latest_fetch
-from shelfwise.streaming.index import stream_folder_index
+from shelfwise.streaming.index import stream_folder_index, stream_near_copy_alerts
 from shelfwise.streaming.requests import stream_hourly_counts, stream_recommend_answers
 from tests.oracle import assert_same, duck
 
@@ -88,3 +89,40 @@ def test_restart_over_arrivals(spark, small, tmp_path):
     assert rows(hourly) == rows(S.stream_request_counts_hourly(spark, small, out=str(tmp_path / "h2")))
     assert rows(fetch) == rows(S.stream_latest_fetch_per_url(spark, small, out=str(tmp_path / "f2")))
     assert_same_frames(index, P.folder_index(spark, small))
+
+
+def test_near_copy_alerts_in_one_arrival(spark, small, tmp_path):
+    """With every file in one arrival, the alerts are the near-duplicate
+    pairs of the folder in both directions."""
+    got = S.stream_near_duplicate_alerts(spark, small, out=str(tmp_path / "near"))
+    sql = f"""WITH p AS ({FS.NEAR_DUPLICATE_PAIRS_SQL})
+              SELECT 0 AS batch, doc1 AS doc, doc2 AS match, similarity FROM p
+              UNION ALL SELECT 0, doc2, doc1, similarity FROM p"""
+    assert_same(got, duck(small), sql)
+
+
+def test_near_copy_alerts_over_arrivals(spark, small, tmp_path):
+    """Files arrive one by one with restarts: the last arrival is scored
+    against the whole folder, and no alert is stored twice."""
+    land, later = tmp_path / "land", tmp_path / "later"
+    land.mkdir()
+    later.mkdir()
+    _split(small, "text_files", later, 3)
+    out = tmp_path / "out"
+    for i in range(3):
+        shutil.move(str(later / f"text_files-{i}.parquet"), str(land / f"text_files-{i}.parquet"))
+        got = stream_near_copy_alerts(
+            spark, str(land), "text_files-*.parquet", BOOK_FOLDER, str(out / "a"), str(out / "a_ck"),
+            max_files_per_trigger=1,
+        )
+    keys = [(r.batch, r.doc, r.match) for r in got.collect()]
+    assert len(keys) == len(set(keys))
+    assert {b for b, _, _ in keys} <= {0, 1, 2}
+    last = spark.read.parquet(str(out / "a" / "state" / "docs" / "batch=2")).select(F.col("doc").alias("doc1"))
+    sims = P.folder_similarities(spark, small).join(last, "doc1", "left_semi")
+    want = sorted(
+        (r.doc1, r.doc2, round(r.similarity, 9))
+        for r in sims.where((F.col("doc1") != F.col("doc2")) & (F.col("similarity") >= 0.95)).collect()
+    )
+    mine = sorted((r.doc, r.match, round(r.similarity, 9)) for r in got.where(F.col("batch") == 2).collect())
+    assert mine == want
