@@ -22,18 +22,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def rebuild_index(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
-    """The index of every document stored in ``state`` (optionally only
-    batches below ``before``): term frequencies are kept per document, and
-    df, N, idf and tfidf are recomputed over all of them, because every new
-    document changes N and so every weight."""
-    postings = _read_or_empty(spark, f"{state}/postings", "doc string, word string, tf bigint, batch int")
+def _vocab_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """(word, df) as of the latest batch below ``batch_id``; empty at first."""
+    vocab = _read_or_empty(spark, f"{state}/vocab", "word string, df bigint, batch int").where(
+        F.col("batch") < batch_id
+    )
+    last = vocab.agg(F.max("batch")).first()[0]
+    return vocab.where(F.col("batch") == last).select("word", "df") if last is not None else vocab.select("word", "df")
+
+
+def rebuild_index(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
+    """The index of every document stored in ``state`` up to batch ``upto``
+    (the latest when None), as a lazy join of the stored term frequencies
+    with the vocabulary of that batch. Every new document changes N and so
+    every weight, but nothing is rewritten for it: idf and tfidf are
+    computed when the index is read."""
     docs = _read_or_empty(spark, f"{state}/docs", "doc string, batch int")
-    if before is not None:
-        postings = postings.where(F.col("batch") < before)
-        docs = docs.where(F.col("batch") < before)
-    n = docs.agg(F.count(F.lit(1))).scalar().cast("double")
-    vocab = document_frequency(postings.select("doc", "word", "tf"))
+    if upto is None:
+        upto = docs.agg(F.max("batch")).first()[0]
+        upto = -1 if upto is None else upto
+    postings = _read_or_empty(spark, f"{state}/postings", "doc string, word string, tf bigint, batch int").where(
+        F.col("batch") <= upto
+    )
+    n = docs.where(F.col("batch") <= upto).agg(F.count(F.lit(1))).scalar().cast("double")
+    vocab = _vocab_before(spark, state, upto + 1)
     return postings.join(vocab, "word").select(
         "word", "doc", "tf", "df", smoothed_idf(F.col("df").cast("double"), n).alias("idf")
     ).withColumn("tfidf", F.col("tf") * F.col("idf")).select(*INDEX_COLUMNS)
@@ -41,17 +53,26 @@ def rebuild_index(spark: SparkSession, state: str, before: int | None = None) ->
 
 def _index_new_files(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, out: str) -> DataFrame:
     """Store the new files' prepared documents and term frequencies under
-    ``batch_id`` (a path already indexed in an earlier batch is skipped),
-    rewrite the index over everything seen so far at ``out/index``, and
-    return the batch's new documents (doc). A replayed batch rewrites its
-    own files, so a restart neither loses nor doubles documents."""
+    ``batch_id`` (a path already indexed in an earlier batch is skipped) and
+    the vocabulary after the batch: the previous batch's document
+    frequencies plus the new documents' own, so the work per batch follows
+    the new files and the vocabulary, not all postings. Returns the batch's
+    new documents (doc). A replayed batch rewrites only its own files, so a
+    restart neither loses nor doubles documents."""
     state = f"{out}/state"
     corpus = prepare_corpus(corpus_from_listing(batch, folder))
     seen = _read_or_empty(spark, f"{state}/docs", "doc string, batch int").where(F.col("batch") < batch_id)
     fresh = corpus.join(seen.select("doc"), "doc", "left_anti").dropDuplicates(["doc"])
     write_batch(fresh.select("doc"), f"{state}/docs", batch_id)
     write_batch(term_frequency(corpus_terms(fresh)), f"{state}/postings", batch_id)
-    rebuild_index(spark, state, before=batch_id + 1).write.mode("overwrite").parquet(f"{out}/index")
+    added = document_frequency(spark.read.parquet(f"{state}/postings/batch={batch_id}"))
+    vocab = (
+        _vocab_before(spark, state, batch_id)
+        .unionByName(added)
+        .groupBy("word")
+        .agg(F.sum("df").cast("long").alias("df"))
+    )
+    write_batch(vocab, f"{state}/vocab", batch_id)
     return spark.read.parquet(f"{state}/docs/batch={batch_id}")
 
 
@@ -77,15 +98,15 @@ def stream_folder_index(
 ) -> DataFrame:
     """Index new book files as their listing rows stream in.
 
-    Per micro-batch the new files are indexed and the index over everything
-    seen so far is rewritten at ``out/index`` (every new document changes N
-    and so every weight)."""
+    Per micro-batch the new files' term frequencies and the updated
+    vocabulary are stored; the returned index over everything seen so far
+    is computed from them when read."""
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
         _index_new_files(spark, batch, batch_id, folder, out)
 
     _run_batches(spark, source_dir, glob, checkpoint, max_files_per_trigger, index_batch)
-    return spark.read.parquet(f"{out}/index")
+    return rebuild_index(spark, f"{out}/state")
 
 
 def stream_near_copy_alerts(
@@ -109,7 +130,7 @@ def stream_near_copy_alerts(
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         new = _index_new_files(spark, batch, batch_id, folder, out)
-        unit = unit_postings(spark.read.parquet(f"{out}/index"))
+        unit = unit_postings(rebuild_index(spark, f"{out}/state", batch_id))
         sims = cosine_similarity(unit, queries=new)
         alerts = sims.where((F.col("doc1") != F.col("doc2")) & (F.col("similarity") >= F.lit(threshold)))
         write_batch(
