@@ -7,6 +7,8 @@ joins and aggregates distribute by word or document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +65,11 @@ def corpus_term_positions(corpus: DataFrame, keep_empty: bool = True) -> DataFra
     return explode_tokens(index_token_arrays(corpus, keep_empty=keep_empty))
 
 
-def tfidf_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
+def tfidf_index(
+    corpus: DataFrame,
+    keep_empty: bool = True,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The TF-IDF index of a prepared corpus:
     (word, doc, tf, df, idf, tfidf), ``tfidf = tf * idf``, not normalized.
 
@@ -72,9 +78,11 @@ def tfidf_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
 
     The text is read and tokenized once: each document also emits one
     marker row (a NULL word), so N is counted from the same term-frequency
-    aggregate that feeds df and the postings. That aggregate is persisted
-    (memory, spilling to disk; rebuilt from lineage if an executor is lost)
-    because N, df and the postings all read it.
+    aggregate that feeds df and the postings. Because N, df and the
+    postings all read that aggregate, it goes through ``stage`` (for
+    example, storing it as a table and reading it back) when one is given,
+    and is otherwise persisted (memory, spilling to disk; rebuilt from
+    lineage if an executor is lost).
     """
     stop = list(INDEX_STOP)
     tokens = F.concat(F.array(F.lit(None).cast("string")), split_index_tokens(normalize_for_index(F.col("text"))))
@@ -82,7 +90,8 @@ def tfidf_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
     keep = ~F.col("word").isin(stop)
     if not keep_empty:
         keep = keep & (F.col("word") != "")
-    counted = term_frequency(words.where(F.col("word").isNull() | keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = term_frequency(words.where(F.col("word").isNull() | keep))
+    counted = stage(counted) if stage is not None else counted.persist(StorageLevel.MEMORY_AND_DISK)
     n = counted.where(F.col("word").isNull()).agg(F.count(F.lit(1))).scalar()
     tf = counted.where(F.col("word").isNotNull())
     vocab = inverse_document_frequency(document_frequency(tf), n)

@@ -8,7 +8,7 @@ from shelfwise.operators import approx as A
 from shelfwise.operators.clustering import spherical_kmeans
 from shelfwise.operators.similarity import similar_pairs, unit_postings
 from shelfwise.operators.weighting import tfidf_index
-from shelfwise.plans.common import materialized, prepared_folder
+from shelfwise.plans.common import materialized, prepared_folder, staged
 
 
 def approx_vocabulary_size(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def approx_book_length_quantiles(spark: SparkSession, table_dir: str) -> DataFra
 def _unit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Unit postings of the folder, materialized once: the jobs below read
     them several times (candidates, rescoring, fallbacks, iterations)."""
-    return materialized(unit_postings(tfidf_index(prepared_folder(spark, table_dir))), "unit_postings")
+    index = tfidf_index(prepared_folder(spark, table_dir), stage=staged("term_frequency"))
+    return materialized(unit_postings(index), "unit_postings")
 
 
 def approx_similar_pairs(spark: SparkSession, table_dir: str, threshold: float = 0.8) -> DataFrame:

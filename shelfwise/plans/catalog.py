@@ -13,7 +13,7 @@ from shelfwise.operators.keywords import keyword_summary
 from shelfwise.operators.ranking import recommend
 from shelfwise.operators.similarity import cosine_similarity, unit_postings
 from shelfwise.operators.weighting import tfidf_index
-from shelfwise.plans.common import BOOK_FOLDER, BOOK_HOST, HREF_SUFFIX, ID_URL_TEMPLATE, output_path, table
+from shelfwise.plans.common import BOOK_FOLDER, BOOK_HOST, HREF_SUFFIX, ID_URL_TEMPLATE, output_path, staged, table
 from shelfwise.sources.tables import write_index, write_table
 
 
@@ -102,7 +102,7 @@ def collect_books_by_ranked_list(spark: SparkSession, table_dir: str, out: str |
 def fetched_index(spark: SparkSession, table_dir: str) -> DataFrame:
     """TF-IDF index of the link collector's corpus (stripped and filtered,
     no line-end folding)."""
-    return tfidf_index(prepare_corpus(assemble_corpus(spark, table_dir)))
+    return tfidf_index(prepare_corpus(assemble_corpus(spark, table_dir)), stage=staged("term_frequency"))
 
 
 def corpus_from_fetches_to_index(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:

@@ -44,13 +44,6 @@ def prepared_folder(spark: SparkSession, table_dir: str, folder: str = BOOK_FOLD
     return prepare_corpus(folder_corpus(spark, table_dir, folder))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared checkpoint folder
-    (survives executor loss, unlike a local checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once, store it as a Parquet table in the shared
     checkpoint folder and return the stored table.
@@ -62,3 +55,9 @@ def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
     path = output_path(spark, f"stages/{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def staged(name: str):
+    """A ``stage`` for operators that read an intermediate several times:
+    it is stored once under ``name`` with :func:`materialized`."""
+    return lambda df: materialized(df, name)

@@ -15,8 +15,8 @@ from shelfwise.operators.quality import validate_listing
 from shelfwise.operators.similarity import cosine_similarity, similar_pairs, unit_postings
 from shelfwise.plans.common import (
     BOOK_FOLDER,
-    checkpointed,
     materialized,
+    staged,
     DEFAULT_BOOK,
     folder_corpus,
     output_path,
@@ -79,7 +79,9 @@ def vocabulary_top_terms(spark: SparkSession, table_dir: str, k: int = 100) -> D
 
 
 def folder_index(spark: SparkSession, table_dir: str, keep_empty: bool = True) -> DataFrame:
-    return W.tfidf_index(prepared_folder(spark, table_dir), keep_empty=keep_empty)
+    """The folder's TF-IDF index; its term-frequency aggregate is stored once
+    in the shared folder and feeds N, df and the postings."""
+    return W.tfidf_index(prepared_folder(spark, table_dir), keep_empty=keep_empty, stage=staged("term_frequency"))
 
 
 def build_tfidf_index_from_folder(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
@@ -90,7 +92,7 @@ def build_tfidf_index_from_folder(spark: SparkSession, table_dir: str, out: str
     if corpus.isEmpty():
         raise ValueError("the book folder yields no non-blank document")
     path = output_path(spark, "tfidf", out)
-    write_index(W.tfidf_index(corpus), path)
+    write_index(W.tfidf_index(corpus, stage=staged("term_frequency")), path)
     return spark.read.parquet(path)
 
 
@@ -110,15 +112,13 @@ def exact_duplicate_files(spark: SparkSession, table_dir: str) -> DataFrame:
 def folder_similarities(spark: SparkSession, table_dir: str, keep_empty: bool = True, queries: DataFrame | None = None) -> DataFrame:
     """Cosine rows of the folder index.
 
-    The index feeds the corpus size, document frequencies, norms and both
-    join sides, so it is computed once. For the whole matrix the
-    norm-divided postings are stored as a table in the shared folder (the
-    planner then knows their size); for a few query documents a reliable
-    checkpoint of the index is cheaper."""
+    The index reads the text once (its term-frequency aggregate is stored).
+    For the whole matrix the norm-divided postings, which feed both join
+    sides, are stored as well; for a few query documents the index is
+    cheap enough to derive again from the stored aggregate."""
+    unit = unit_postings(folder_index(spark, table_dir, keep_empty))
     if queries is None:
-        unit = materialized(unit_postings(folder_index(spark, table_dir, keep_empty)), "unit_postings")
-    else:
-        unit = unit_postings(checkpointed(folder_index(spark, table_dir, keep_empty)))
+        unit = materialized(unit, "unit_postings")
     return cosine_similarity(unit, queries)
 
 
