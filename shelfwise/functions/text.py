@@ -20,8 +20,6 @@ STRIP_PATTERN = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 RSTRIP_PATTERN = r"(?U)[\s\x1c-\x1f]+\z"
 SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
-# The six ASCII white-space characters: the index tokenizer splits on each one.
-ASCII_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 # Index normalization keeps ASCII letters, digits and ASCII white space only.
 NON_WORD = r"[^a-zA-Z0-9 \t\n\x0B\f\r]"
 
@@ -48,12 +46,14 @@ def decode_strict(content: Column | str) -> Column:
 def decode_lenient(content: Column | str) -> Column:
     """Decode UTF-8 bytes, dropping invalid byte sequences.
 
-    A genuine U+FFFD in the input is kept. The bytes are viewed through
+    Valid UTF-8 (nearly every file) is decoded directly. Otherwise, so that
+    a genuine U+FFFD in the input is kept, the bytes are viewed through
     ISO-8859-1 (one character per byte), cut at each encoded U+FFFD, each
     piece is repaired with ``make_valid_utf8`` and stripped of the U+FFFD that
     repair inserted, and the pieces are joined back with U+FFFD.
     """
-    pieces = F.split(F.decode(col_(content), "ISO-8859-1"), _REPLACEMENT_LATIN1, -1)
+    c = col_(content)
+    pieces = F.split(F.decode(c, "ISO-8859-1"), _REPLACEMENT_LATIN1, -1)
     repaired = F.transform(
         pieces,
         lambda p: F.replace(
@@ -62,7 +62,7 @@ def decode_lenient(content: Column | str) -> Column:
             F.lit(""),
         ),
     )
-    return F.array_join(repaired, REPLACEMENT_CHAR)
+    return F.when(is_valid_utf8(c), c.cast("string")).otherwise(F.array_join(repaired, REPLACEMENT_CHAR))
 
 
 def fold_line_ends(text: Column | str) -> Column:
@@ -91,12 +91,13 @@ def split_index_tokens(clean: Column | str) -> Column:
 
     Leading and inner empty tokens are kept, trailing ones dropped, and a
     text of separators only gives an empty array, matching Java's
-    ``String.split`` as used by Spark ML's ``Tokenizer``.
+    ``String.split`` as used by Spark ML's ``Tokenizer``. The five other
+    ASCII white-space characters are first mapped to a space, so trimming
+    and splitting work on one plain character instead of a pattern.
     """
-    trimmed = F.regexp_replace(col_(clean), ASCII_SPACE_CLASS + r"+\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, ASCII_SPACE_CLASS, -1)
-    )
+    spaced = F.translate(col_(clean), "\t\n\x0b\f\r", "     ")
+    trimmed = F.rtrim(spaced)
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 
 
 def remove_stopwords(
