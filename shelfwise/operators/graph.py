@@ -5,37 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.sources.stages import materialized, release
 
-def connected_components(edges: DataFrame, src: str = "doc1", dst: str = "doc2", max_rounds: int = 100) -> DataFrame:
-    """(node, label): each node's label is the smallest node of its
-    component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Rounds run until no label changes (one small count per round, on
-    the driver) and every round's labels are checkpointed to the shared
-    checkpoint folder, so lineage stays short and a lost executor only
-    redoes one round.
+def _neighbour_minimum(pairs: DataFrame) -> DataFrame:
+    """(a, b, m): every pair with the smallest node among a and all its b."""
+    lowest = pairs.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+    return pairs.join(lowest, "a")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _neighbour_minimum(both).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    near = _neighbour_minimum(edges)
+    moved = near.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(near.select("a", F.col("m").alias("b"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Two equal edge sets have equal signatures (one row, whatever the size)."""
+    return tuple(
+        edges.agg(
+            F.count(F.lit(1)),
+            F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
+            F.sum(F.xxhash64("b", "a").cast("decimal(38,0)")),
+        ).first()
+    )
+
+
+def connected_components(edges: DataFrame, src: str = "doc1", dst: str = "doc2") -> DataFrame:
+    """(node, label): each node's label is the smallest node of its component.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014)
+    until the edges no longer change, which takes a number of rounds that
+    grows with the logarithm of the graph, long chains included. Every round
+    keeps at most as many edges as it was given and is stored in the shared
+    checkpoint folder, so a lost executor redoes one round; the round before
+    is deleted. Rows with a NULL end and self-loops link nothing; a node that
+    only has such rows gets no label.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint()
-    sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = sym.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = sym.join(labels.withColumnRenamed("node", "a"), "a", "inner").select(
-            F.col("b").alias("node"), "label"
-        )
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        jumped = (
-            best.join(hop, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    valid = edges[src].isNotNull() & edges[dst].isNotNull() & (edges[src] != edges[dst])
+    pairs = edges.where(valid).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct()
+    current = materialized(pairs, "components")
+    before = _signature(current)
+    while before[0]:
+        following = materialized(_small_star(_large_star(current)), "components")
+        release(current)
+        current = following
+        after = _signature(current)
+        if after == before:
             break
-    return labels
+        before = after
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
 
 
 def component_groups(edges: DataFrame) -> DataFrame:

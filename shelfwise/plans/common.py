@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.corpus import prepare_corpus
 from shelfwise.sources.folder import corpus_from_listing
+from shelfwise.sources.stages import materialized, output_path, shared_dir, staged
+
+__all__ = ["folder_corpus", "materialized", "output_path", "prepared_folder", "shared_dir", "staged", "table"]
 
 # Job configuration: where the collectors store books and fetch them from,
 # and the book used by the single-book jobs.
@@ -22,19 +23,6 @@ def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output path")
-    return d.rstrip("/")
-
-
-def output_path(spark: SparkSession, job: str, out: str | None = None) -> str:
-    """``out`` when given, else a new folder for this run of ``job``."""
-    return out or f"{shared_dir(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
-
-
 def folder_corpus(spark: SparkSession, table_dir: str, folder: str = BOOK_FOLDER) -> DataFrame:
     """read_text_folder over the stored listing ``text_files``."""
     return corpus_from_listing(table(spark, table_dir, "text_files"), folder)
@@ -42,22 +30,3 @@ def folder_corpus(spark: SparkSession, table_dir: str, folder: str = BOOK_FOLDER
 
 def prepared_folder(spark: SparkSession, table_dir: str, folder: str = BOOK_FOLDER) -> DataFrame:
     return prepare_corpus(folder_corpus(spark, table_dir, folder))
-
-
-def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Compute ``df`` once, store it as a Parquet table in the shared
-    checkpoint folder and return the stored table.
-
-    This cuts lineage like a reliable checkpoint (it survives executor
-    loss), and the stored table also carries file sizes for the planner and
-    supports column pruning and filter pushdown when it is read again."""
-    spark = df.sparkSession
-    path = output_path(spark, f"stages/{name}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def staged(name: str):
-    """A ``stage`` for operators that read an intermediate several times:
-    it is stored once under ``name`` with :func:`materialized`."""
-    return lambda df: materialized(df, name)
