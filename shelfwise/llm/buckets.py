@@ -18,11 +18,10 @@ def bucket_pairs(rows: DataFrame, keys: list[str], id_col: str, most: int) -> Da
     hash of ``id_col``, and every pair of blocks becomes a group of its own,
     so each two rows meet in one group and no group passes twice the size.
     Adds ``side`` (the row's block), ``low`` and ``high`` (the group's
-    blocks); rows come partitioned and sorted by group.
+    blocks). :func:`grouped` brings the groups together.
     """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / F.lit(most)).cast("int")
-    group = [*keys, "low", "high"]
     return (
         rows.join(counts, keys)
         .withColumn("side", F.pmod(F.xxhash64(id_col), blocks).cast("int"))
@@ -30,11 +29,15 @@ def bucket_pairs(rows: DataFrame, keys: list[str], id_col: str, most: int) -> Da
         .withColumn("low", F.least("side", "_other"))
         .withColumn("high", F.greatest("side", "_other"))
         .drop("_n", "_other")
-        .repartition(*group)
-        .sortWithinPartitions(*group)
     )
 
 
+def grouped(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with each group's rows next to each other in one partition."""
+    group = [*keys, "low", "high"]
+    return rows.repartition(*group).sortWithinPartitions(*group)
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Rebatch rows that are sorted by group so that no group is cut.
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.buckets import bucket_pairs, merge_labels, whole_groups
+from shelfwise.llm.buckets import bucket_pairs, grouped, merge_labels, whole_groups
 from shelfwise.operators.graph import connected_components
 from shelfwise.plans.common import materialized, table
 
@@ -129,7 +129,7 @@ def near_fingerprints(distinct: DataFrame, radius: int = 4) -> DataFrame:
             linked = np.flatnonzero(labels != np.arange(len(batch)))
             yield pd.DataFrame({"doc1": ids[labels[linked]], "doc2": ids[linked]})
 
-    shards = bucket_pairs(rows, ["bucket"], "rep", BLOCK_ROWS).select("rep", "fp", *group)
+    shards = grouped(bucket_pairs(rows, ["bucket"], "rep", BLOCK_ROWS), ["bucket"]).select("rep", "fp", *group)
     return shards.mapInPandas(run, "doc1 long, doc2 long").distinct()
 
 
