@@ -9,14 +9,15 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.common import materialized, table
 
 WINDOW = 13
-BATCH_WINDOWS = 2_000_000
-SHARD_BYTES = 24_000_000
+BATCH_WINDOWS = 1_000_000
+SHARD_BYTES = 12_000_000
 DIGEST_BYTES = 7
 PHRASES_PER_AUTOMATON = 50_000
 
@@ -53,59 +54,76 @@ def _first_of_each(digests: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, n
     return order[heads], order[~in_first]
 
 
-def _by_document(docs: np.ndarray, at: np.ndarray) -> pd.DataFrame:
-    """Rows (doc_id, starts) from parallel arrays of documents and positions."""
-    if not len(docs):
-        return pd.DataFrame({"doc_id": np.empty(0, np.int64), "starts": np.empty(0, object)})
-    order = np.lexsort((at, docs))
-    docs, at = docs[order], at[order]
-    cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
-    return pd.DataFrame({"doc_id": docs[cuts], "starts": pd.Series(np.split(at.astype(np.int32), cuts[1:]), dtype=object)})
+def _packed(at: np.ndarray) -> bytes:
+    """Ascending positions as the gaps between them, in two bytes if they fit."""
+    gaps = np.diff(at, prepend=0)
+    return gaps.astype("<u2" if gaps.max(initial=0) < 1 << 16 else "<u4").tobytes()
 
 
-def _pack(docs: list[tuple[int, np.ndarray]], shards: int) -> Iterator[pd.DataFrame]:
+def _unpacked(gaps: bytes, n: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(gaps, f"<u{len(gaps) // n}").astype(np.int64)) if n else np.empty(0, np.int64)
+
+
+BATCH_SCHEMA = "batch long, shard long, n int, digests binary, places binary, ids binary, sizes binary"
+
+
+def _batch_rows(batch: int, docs: list[tuple[int, np.ndarray]], shards: int) -> pd.DataFrame:
     """Settle a batch of documents among themselves and pack the rest.
 
-    A window that a smaller document of the batch has is settled here and
-    comes out with shard -1, so a passage in a third of all documents costs
-    one window per batch. The first occurrence of each window goes to the
-    shard of its digest. Digests and the gaps between their places are packed
-    as bytes, since there are nearly as many windows as words.
+    Windows are numbered through the batch. A window that a smaller document
+    of the batch has is settled here and named in the batch's own row (shard
+    below 0), so a passage in a third of all documents costs one window per
+    batch. The first occurrence of each window goes to the shard of its
+    digest, with the ids of the documents there and their numbers of windows.
+    There are nearly as many windows as words, so all of it is packed as bytes.
     """
     ids = np.array([d for d, _ in docs], dtype=np.int64)
-    lengths = np.array([len(w) for _, w in docs])
-    offsets = np.cumsum(lengths) - lengths
+    sizes = np.array([len(w) for _, w in docs], dtype=np.int64)
     digests = np.concatenate([w for _, w in docs])
-    owner = np.repeat(np.arange(len(ids)), lengths)
-    if not len(digests):
-        return
+    owner = np.repeat(np.arange(len(ids)), sizes)
     first, repeated = _first_of_each(digests, ids[owner])
-    found = _by_document(ids[owner[repeated]], repeated - offsets[owner[repeated]])
-    yield found.assign(shard=-1)
+    repeated.sort()
+    rows = [(batch, -1 - batch, len(repeated), b"", _packed(repeated), ids.tobytes(), sizes.tobytes())]
     first.sort()
     shard = (digests[first] >> np.uint64(8)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-    rows = []
-    for s, (low, high) in enumerate(zip(bounds, bounds[1:])):
+    cuts = np.flatnonzero(np.diff(shard[order])) + 1
+    for at in np.split(first[order], cuts):
+        packed = digests[at].view(np.uint8).reshape(-1, 8)[:, 8 - DIGEST_BYTES :].tobytes()
+        here, counts = np.unique(owner[at], return_counts=True)
+        key = int((digests[at[0]] >> np.uint64(8)) % np.uint64(shards))
+        rows.append((batch, key, len(at), packed, _packed(at), ids[here].tobytes(), counts.astype(np.int64).tobytes()))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in BATCH_SCHEMA.split(", ")])
+
+
+def _settle_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """For each batch, the windows of a shard that a smaller document has."""
+    if key[0] < 0:
+        return rows.drop(columns=["shard", "digests"])
+    digests = np.zeros((rows["n"].sum(), 8), dtype=np.uint8)
+    digests[:, 8 - DIGEST_BYTES :] = np.frombuffer(b"".join(rows["digests"]), np.uint8).reshape(-1, DIGEST_BYTES)
+    ids = np.repeat(*(np.frombuffer(b"".join(rows[c]), np.int64) for c in ("ids", "sizes")))
+    _, repeated = _first_of_each(digests.view(np.uint64).ravel(), ids)
+    repeated.sort()
+    bounds = np.cumsum([0, *rows["n"]])
+    cuts = np.searchsorted(repeated, bounds)
+    out = []
+    for batch, gaps, n, low, high, start in zip(rows["batch"], rows["places"], rows["n"], cuts, cuts[1:], bounds):
         if low < high:
-            at = first[order[low:high]]
-            gaps = np.diff(at, prepend=0)
-            packed = digests[at].view(np.uint8).reshape(-1, 8)[:, 8 - DIGEST_BYTES :].tobytes()
-            small = gaps.astype("<u2" if gaps.max() < 1 << 16 else "<u4").tobytes()
-            rows.append((s, packed, small, ids.tobytes(), offsets.tobytes()))
-    yield pd.DataFrame(rows, columns=["shard", "digests", "gaps", "ids", "offsets"])
+            out.append((batch, high - low, _packed(_unpacked(gaps, n)[repeated[low:high] - start]), None, None))
+    return pd.DataFrame(out, columns=["batch", "n", "places", "ids", "sizes"])
 
 
-def _unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(digests, documents, positions) of one packed row."""
-    n = len(row.digests) // DIGEST_BYTES
-    digests = np.zeros((n, 8), dtype=np.uint8)
-    digests[:, 8 - DIGEST_BYTES :] = np.frombuffer(row.digests, np.uint8).reshape(n, DIGEST_BYTES)
-    at = np.cumsum(np.frombuffer(row.gaps, f"<u{len(row.gaps) // n}").astype(np.int64))
-    ids, offsets = np.frombuffer(row.ids, np.int64), np.frombuffer(row.offsets, np.int64)
-    owner = np.searchsorted(offsets, at, "right") - 1
-    return digests.view(np.uint64).ravel(), ids[owner], at - offsets[owner]
+def _by_document(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """(doc_id, starts) for the documents of a batch that have settled windows."""
+    own = rows[rows["ids"].notna()].iloc[0]
+    ids, sizes = np.frombuffer(own["ids"], np.int64), np.frombuffer(own["sizes"], np.int64)
+    at = np.sort(np.concatenate([_unpacked(g, n) for g, n in zip(rows["places"], rows["n"])]))
+    ends = np.cumsum(sizes)
+    cuts = np.searchsorted(at, ends)
+    starts = [x - end + size for x, end, size in zip(np.split(at, cuts[:-1]), ends, sizes)]
+    found = [(i, x.astype(np.int32)) for i, x in zip(ids, starts) if len(x)]
+    return pd.DataFrame({"doc_id": [f[0] for f in found], "starts": pd.Series([f[1] for f in found], dtype=object)})
 
 
 def recurring_windows(docs: DataFrame, window: int, batch_windows: int = BATCH_WINDOWS) -> DataFrame:
@@ -114,15 +132,9 @@ def recurring_windows(docs: DataFrame, window: int, batch_windows: int = BATCH_W
     named at one of its places only."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
-    schema = "shard int, digests binary, gaps binary, ids binary, offsets binary, doc_id long, starts array<int>"
-    columns = [c.split()[0] for c in schema.split(", ")]
-
-    def packed_rows(held: list) -> Iterator[pd.DataFrame]:
-        for part in _pack(held, shards):
-            yield pd.DataFrame({c: part[c] if c in part else pd.Series([None] * len(part), dtype=object) for c in columns})
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n = [], 0
+        held, n, batch_id = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 digests = window_digests(words_of(text), window)
@@ -130,21 +142,15 @@ def recurring_windows(docs: DataFrame, window: int, batch_windows: int = BATCH_W
                     held.append((doc_id, digests))
                     n += len(digests)
                 if n >= batch_windows:
-                    yield from packed_rows(held)
-                    held, n = [], 0
+                    yield _batch_rows(batch_id, held, shards)
+                    held, n, batch_id = [], 0, batch_id + 1
         if held:
-            yield from packed_rows(held)
-
-    def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        digests, ids, at = (np.concatenate(x) for x in zip(*map(_unpack, rows.itertuples())))
-        _, repeated = _first_of_each(digests, ids)
-        return _by_document(ids[repeated], at[repeated])
+            yield _batch_rows(batch_id, held, shards)
 
-    packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, schema)
-    packed = materialized(packed, "window_digests")
-    among = packed.where("shard >= 0").select("shard", "digests", "gaps", "ids", "offsets")
-    settled = among.groupBy("shard").applyInPandas(settle, "doc_id long, starts array<int>")
-    return packed.where("shard < 0").select("doc_id", "starts").unionByName(settled)
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, BATCH_SCHEMA)
+    settled = rows.groupBy("shard").applyInPandas(_settle_shard, "batch long, n int, places binary, ids binary, sizes binary")
+    found = settled.groupBy("batch").applyInPandas(_by_document, "doc_id long, starts array<int>")
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def covered_words(words: list[bytes], starts: np.ndarray, window: int) -> np.ndarray:
@@ -186,8 +192,8 @@ def remove_repeats(
     A NULL text has no words. Rows with a NULL doc_id keep all words and
     cover none. Rows that repeat a doc_id count as one document's parts.
     """
-    found = recurring_windows(docs, window, batch_windows).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    found = materialized(found, "recurring_windows").withColumnRenamed("doc_id", "_id")
+    found = materialized(recurring_windows(docs, window, batch_windows), "recurring_windows")
+    found = found.withColumnRenamed("doc_id", "_id")
     columns = ["doc_id", "n_words", "n_removed", "kept_sha256", *(["text"] if keep_text else [])]
 
     def drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
