@@ -16,8 +16,10 @@ from shelfwise.functions.stopwords import INDEX_STOP, KEYWORD_PUNCT, KEYWORD_STO
 # White_Space plus the four information separators U+001C..U+001F, which
 # Java's Unicode \s leaves out, so they are added explicitly.
 UNICODE_SPACE = r"[\s\x1c-\x1f]"
-STRIP_PATTERN = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
-RSTRIP_PATTERN = r"(?U)[\s\x1c-\x1f]+\z"
+# Runs are taken whole and only from their first character, so a long run
+# inside the text costs one pass.
+STRIP_PATTERN = r"(?U)\A[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++\z"
+RSTRIP_PATTERN = r"(?U)(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++\z"
 SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 # Index normalization keeps ASCII letters, digits and ASCII white space only.

@@ -1,27 +1,17 @@
-"""Approximate statistics and similarity search.
+"""Statistics that may be estimated, and recommendations that may be.
 
-Each operator trades exactness for less work in a way it states: sketches
-(HyperLogLog++, quantile summaries) that merge map-side, a uniform document
-sample for frequencies, and a frequency cut for candidate generation
-followed by exact rescoring.
+Sketches (HyperLogLog++, quantile summaries) merge map-side. Where the exact
+answer costs no more than an estimate, it is given.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import index_terms
-from shelfwise.operators.corpus import n_docs
-from shelfwise.operators.partitioning import salted_join
 from shelfwise.operators.ranking import recommend
-from shelfwise.operators.similarity import (
-    DEFAULT_BLOCK_ROWS,
-    cosine_similarity,
-    exact_scores,
-    pair_sums,
-    term_pairs,
-)
+from shelfwise.operators.similarity import DEFAULT_BLOCK_ROWS, cosine_similarity
 from shelfwise.operators.weighting import corpus_terms
 
 
@@ -31,23 +21,15 @@ def vocabulary_size(corpus: DataFrame, rsd: float = 0.005) -> DataFrame:
     return corpus_terms(corpus).agg(F.approx_count_distinct("word", rsd).cast("long").alias("n_words"))
 
 
-def top_document_frequency(
-    corpus: DataFrame, k: int = 100, sample_docs: int = 1_000_000, seed: int = 17
-) -> DataFrame:
-    """(word, df_estimate): the ``k`` words in the most documents, estimated
-    from a uniform sample of about ``sample_docs`` documents.
+def top_document_frequency(corpus: DataFrame, k: int = 100) -> DataFrame:
+    """(word, df_estimate): the ``k`` words in the most documents.
 
-    Counts in the sample are scaled by the sampling rate. With a sample of
-    one million documents, Hoeffding's bound keeps every estimate within
-    0.4% of N with overwhelming probability, whatever N; corpora up to the
-    sample size are counted exactly. Only the sampled documents are
-    tokenized, which is where the work is.
-    """
-    rate: Column = F.least(F.lit(1.0), F.lit(float(sample_docs)) / n_docs(corpus).cast("double"))
-    sampled = corpus.where(F.rand(seed) < rate)
-    pairs = corpus_terms(sampled).select("doc", "word").distinct()
-    est = pairs.groupBy("word").agg(F.round(F.count(F.lit(1)) / rate).cast("long").alias("df_estimate"))
-    return est.orderBy(F.col("df_estimate").desc(), F.col("word").asc()).limit(k)
+    Every document counts: its distinct words are taken from its own token
+    array, so one shuffle of map-side combined counts gives the exact figure
+    and no (document, word) pairs are shuffled."""
+    words = corpus.select(F.explode(F.array_distinct(index_terms(F.col("text")))).alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("df_estimate"))
+    return counts.orderBy(F.col("df_estimate").desc(), F.col("word").asc()).limit(k)
 
 
 def token_count_quantiles(corpus: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -62,95 +44,10 @@ def token_count_quantiles(corpus: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int
     )
 
 
-def champion_candidates(unit: DataFrame, top_terms: int = 30, champions: int = 10) -> DataFrame:
-    """(doc1, doc2) candidate pairs from champion lists.
+def approximate_recommendations(unit: DataFrame, k: int = 10, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(doc1, rank, doc2, similarity): the top ``k`` per document.
 
-    Every word keeps the ``champions`` documents where it weighs most (a
-    per-word top-k, cut map-side before the shuffle, so a word in every
-    document costs no single task more than its share); each document looks
-    up the champion lists of its ``top_terms`` heaviest words. The join is
-    salted because one word can be among the heaviest of most documents."""
-    by_word = Window.partitionBy("word").orderBy(F.col("w").desc(), F.col("doc").asc())
-    champs = (
-        unit.withColumn("r", F.row_number().over(by_word))
-        .where(F.col("r") <= champions)
-        .select("word", F.col("doc").alias("doc2"))
-    )
-    by_doc = Window.partitionBy("doc").orderBy(F.col("w").desc(), F.col("word").asc())
-    heavy = (
-        unit.withColumn("r", F.row_number().over(by_doc))
-        .where(F.col("r") <= top_terms)
-        .select("word", F.col("doc").alias("doc1"))
-    )
-    return (
-        salted_join(heavy, champs, ["word"], "inner", ["doc1"], 16)
-        .where(F.col("doc1") != F.col("doc2"))
-        .select("doc1", "doc2")
-    )
-
-
-EXACT_BUDGET = 1_000_000_000
-
-
-def approximate_recommendations(
-    unit: DataFrame,
-    k: int = 10,
-    exact_budget: float = EXACT_BUDGET,
-    candidates: int = 30,
-    top_terms: int = 30,
-    champions: int = 10,
-    max_df_fraction: float = 0.1,
-    max_df: int = 10_000,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """(doc1, rank, doc2, similarity): approximate top ``k`` per document
-    with exact scores.
-
-    Candidates come from two cheap sources: champion lists (the documents
-    where a document's heaviest words weigh most), and a join over the
-    words held by at most ``min(max_df_fraction * N, max_df)`` documents,
-    keeping the ``candidates`` best partial scores (a document-frequency
-    cut: the most frequent words produce most pairs but separate documents
-    least; no word adds more than ``max_df ** 2`` products). Every candidate
-    is rescored exactly and the best ``k`` are kept. The exact score is the
-    candidate's partial sum over rare words, which the cut already computed,
-    plus a sum over the frequent words it shares, so rescoring only touches
-    the frequent-word postings of each candidate's documents. Documents left with fewer than ``k``
-    candidates are answered exactly with a query-restricted join, so none
-    gets fewer rows than the exact answer would give.
-
-    The exact self-join multiplies ``sum(n * n)`` weight pairs over the
-    words. When that count is within ``exact_budget`` (a billion products
-    take seconds on a cluster) the exact top ``k`` is cheaper than building
-    candidates and is returned instead; the approximation is for corpora
-    beyond it.
-    """
-    products = unit.agg(F.sum(F.col("n").cast("double"))).first()[0] or 0.0
-    if products <= exact_budget:
-        return recommend(cosine_similarity(unit, block_rows=block_rows), k)
-    n = unit.select("doc").distinct().agg(F.count(F.lit(1))).scalar()
-    cap = F.least(F.greatest(F.lit(2.0), n * F.lit(max_df_fraction)), F.lit(float(max_df)))
-    cold = unit.where(F.col("n") <= cap)
-    partial = pair_sums(term_pairs(cold, cold, block_rows), "partial").where(F.col("doc1") != F.col("doc2"))
-    w = Window.partitionBy("doc1").orderBy(F.col("partial").desc(), F.col("doc2").asc())
-    by_cut = partial.withColumn("r", F.row_number().over(w)).where(F.col("r") <= candidates).select("doc1", "doc2")
-    picked = by_cut.unionByName(champion_candidates(unit, top_terms, champions)).distinct()
-    enough = picked.groupBy("doc1").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k).select(
-        F.col("doc1").alias("doc")
-    )
-    short = unit.select("doc").distinct().join(enough, "doc", "left_anti")
-    kept = picked.join(enough.withColumnRenamed("doc", "doc1"), "doc1", "left_semi")
-    frequent = exact_scores(kept, unit.where(F.col("n") > cap)).withColumnRenamed("similarity", "frequent")
-    scored = (
-        kept.join(partial, ["doc1", "doc2"], "left")
-        .join(frequent, ["doc1", "doc2"], "left")
-        .select(
-            "doc1",
-            "doc2",
-            (F.coalesce(F.col("partial"), F.lit(0.0)) + F.coalesce(F.col("frequent"), F.lit(0.0))).alias(
-                "similarity"
-            ),
-        )
-    )
-    fallback = cosine_similarity(unit, queries=short, block_rows=block_rows)
-    return recommend(scored.unionByName(fallback), k)
+    The blocked self-join answers exactly at every size. Cheaper candidate
+    searches drop postings of frequent words or cut lists of neighbours, and
+    with them pairs that belong to the answer."""
+    return recommend(cosine_similarity(unit, block_rows=block_rows), k)

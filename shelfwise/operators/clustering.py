@@ -1,9 +1,9 @@
 """Topic clusters of documents by spherical k-means over TF-IDF vectors.
 
 Vectors stay sparse and relational: centroids are (cluster, word, weight)
-postings, and document-to-centroid similarity is the same blocked term join
-used for document pairs, so a word present in every document and every
-centroid is split over many tasks instead of one. Each iteration is
+postings, at most one per cluster and word. Documents meet them in a join on
+the word that is salted by document, so a word present in every document is
+split over many tasks instead of one. Each iteration is
 checkpointed to the shared checkpoint folder.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.similarity import DEFAULT_BLOCK_ROWS, term_pairs
+from shelfwise.operators.partitioning import salted_join
 
 
 def _normalize(centroids: DataFrame) -> DataFrame:
@@ -23,12 +23,15 @@ def _normalize(centroids: DataFrame) -> DataFrame:
     )
 
 
-def _assign(unit: DataFrame, centroids: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _assign(unit: DataFrame, centroids: DataFrame) -> DataFrame:
     """(doc, cluster, similarity): each document's most similar centroid
     (ties to the smaller cluster id). Documents sharing no word with any
     centroid get no row."""
-    sims = term_pairs(unit, centroids, block_rows, left_docs=None).groupBy("doc1", "doc2").agg(
-        F.sum(F.col("w1") * F.col("w2")).alias("s")
+    weights = centroids.select("word", F.col("doc").alias("doc2"), F.col("w").alias("w2"))
+    sims = (
+        salted_join(unit.select("word", F.col("doc").alias("doc1"), "w"), weights, ["word"], salt_by=["doc1"])
+        .groupBy("doc1", "doc2")
+        .agg(F.sum(F.col("w") * F.col("w2")).alias("s"))
     )
     best = sims.groupBy("doc1").agg(F.max(F.struct("s", (-F.col("doc2")).alias("neg"))).alias("b"))
     return best.select(
@@ -47,14 +50,13 @@ def _centroids(unit: DataFrame, assignment: DataFrame) -> DataFrame:
     return _normalize(sums)
 
 
-def spherical_kmeans(
-    unit: DataFrame, k: int = 20, max_iter: int = 10, block_rows: int = DEFAULT_BLOCK_ROWS
-) -> DataFrame:
+def spherical_kmeans(unit: DataFrame, k: int = 20) -> DataFrame:
     """(doc, cluster, similarity) for unit postings (word, doc, w, n).
 
     Seeds are the ``k`` documents with the smallest hash of their id (a
-    deterministic pseudo-random choice); iterations stop early when no
-    document changes cluster. Documents sharing no word with any centroid
+    deterministic pseudo-random choice); iterations go on until no
+    document changes cluster, or the documents' total similarity to their
+    centroids no longer rises (rounding could else move a tie for ever). Documents sharing no word with any centroid
     get cluster -1.
     """
     seeds = unit.select("doc").distinct().orderBy(F.xxhash64("doc"), "doc").limit(k)
@@ -62,9 +64,10 @@ def spherical_kmeans(
     centroids = (
         unit.join(ids, "doc").select("word", F.col("cluster").cast("long").alias("doc"), "w", "n").checkpoint()
     )
-    assignment = None
-    for _ in range(max_iter):
-        new = _assign(unit, centroids, k, block_rows).checkpoint()
+    assignment, reached = None, -1.0
+    while True:
+        new = _assign(unit, centroids).checkpoint()
+        total = new.agg(F.sum("similarity")).first()[0] or 0.0
         if assignment is not None:
             moved = (
                 new.join(assignment.withColumnRenamed("cluster", "old").select("doc", "old"), "doc", "full")
@@ -72,10 +75,9 @@ def spherical_kmeans(
                 .limit(1)
                 .count()
             )
-            if moved == 0:
-                assignment = new
+            if moved == 0 or total <= reached:
                 break
-        assignment = new
+        assignment, reached = new, total
         centroids = _centroids(unit, assignment).checkpoint()
     docs = unit.select("doc").distinct()
     return docs.join(assignment, "doc", "left").select(

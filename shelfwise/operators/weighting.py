@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.stopwords import INDEX_STOP
 from shelfwise.functions.text import normalize_for_index, split_index_tokens
 from shelfwise.operators.corpus import explode_tokens, index_token_arrays, n_docs
+from shelfwise.operators.partitioning import salted_join
 
 INDEX_COLUMNS = ["word", "doc", "tf", "df", "idf", "tfidf"]
 
@@ -95,7 +96,7 @@ def tfidf_index(
     n = counted.where(F.col("word").isNull()).agg(F.count(F.lit(1))).scalar()
     tf = counted.where(F.col("word").isNotNull())
     vocab = inverse_document_frequency(document_frequency(tf), n)
-    return tf.join(vocab, "word", "inner").select(
+    return salted_join(tf, vocab, ["word"], salt_by=["doc"]).select(
         "word", "doc", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 

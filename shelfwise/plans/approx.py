@@ -37,12 +37,9 @@ def approx_similar_pairs(spark: SparkSession, table_dir: str, threshold: float =
     return similar_pairs(_unit(spark, table_dir), threshold)
 
 
-def approx_recommendations(
-    spark: SparkSession, table_dir: str, k: int = 10, exact_budget: float = A.EXACT_BUDGET
-) -> DataFrame:
-    """Top ``k`` per folder document: exact while the self-join fits
-    ``exact_budget`` weight products, else from candidates rescored exactly."""
-    return A.approximate_recommendations(_unit(spark, table_dir), k, exact_budget)
+def approx_recommendations(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` per folder document."""
+    return A.approximate_recommendations(_unit(spark, table_dir), k)
 
 
 def cluster_books(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:

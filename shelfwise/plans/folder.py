@@ -23,7 +23,8 @@ from shelfwise.plans.common import (
     prepared_folder,
     table,
 )
-from shelfwise.sources.tables import write_index, write_similarities, write_table
+from shelfwise.sources.folder import corpus_from_listing, read_folder
+from shelfwise.sources.tables import read_index, read_similarities, write_index, write_similarities, write_table
 
 
 def read_text_folder(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -171,7 +172,8 @@ def keyword_summary_for_folder(spark: SparkSession, table_dir: str, out: str | N
 
 def summarize_book_keywords(spark: SparkSession, table_dir: str, book: str = DEFAULT_BOOK, k: int = 20) -> DataFrame:
     """(doc, summary) of one file; no row when it does not exist."""
-    corpus = folder_corpus(spark, table_dir).where(F.col("doc") == F.lit(book))
+    listing = table(spark, table_dir, "text_files").where(F.col("path") == F.lit(BOOK_FOLDER + book))
+    corpus = corpus_from_listing(listing, BOOK_FOLDER)
     return K.keyword_summary(corpus, k)
 
 
@@ -187,6 +189,23 @@ def validate_text_folder(spark: SparkSession, table_dir: str, out: str | None =
     return stored
 
 
+def recommend_from_files(spark: SparkSession, folder: str, out: str, k: int = 10) -> DataFrame:
+    """From a real folder of ``.txt`` files to the top ``k`` of every book.
+
+    Each step reads what the one before it stored: the index is written to
+    ``{out}/index``, the matrix computed from it to ``{out}/similarities``,
+    and the recommendations come from that matrix. Earlier output is
+    replaced. Fails when the folder is missing or has no text to index.
+    """
+    corpus = C.prepare_corpus(read_folder(spark, folder))
+    if corpus.isEmpty():
+        raise FileNotFoundError(f"no text in {folder}")
+    write_index(W.tfidf_index(corpus, stage=staged("term_frequency")), f"{out}/index")
+    index = read_index(spark, f"{out}/index")
+    write_similarities(cosine_similarity(unit_postings(index)), f"{out}/similarities")
+    return recommend(read_similarities(spark, f"{out}/similarities"), k)
+
+
 NEAR_COPY = 0.95
 
 

@@ -110,16 +110,10 @@ rd AS (
     SELECT DISTINCT user_id, book AS doc FROM book_requests
     WHERE command IN ('recommend', 'summarize') AND book IS NOT NULL
 ),
-near AS (
-    SELECT doc1, doc2, similarity FROM (
-        SELECT *, row_number() OVER (PARTITION BY doc1 ORDER BY round(similarity, 9) DESC, doc2) AS r
-        FROM m WHERE doc1 IN (SELECT doc FROM rd)
-    ) WHERE r <= 20
-),
 scores AS (
-    SELECT rd.user_id, near.doc2, sum(near.similarity) AS score
-    FROM rd JOIN near ON near.doc1 = rd.doc
-    GROUP BY rd.user_id, near.doc2
+    SELECT rd.user_id, m.doc2, sum(m.similarity) AS score
+    FROM rd JOIN m ON m.doc1 = rd.doc
+    GROUP BY rd.user_id, m.doc2
 ),
 unread AS (
     SELECT s.* FROM scores s

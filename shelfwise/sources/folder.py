@@ -28,6 +28,18 @@ def list_folder(spark: SparkSession, path: str, glob: str | None = None) -> Data
     return reader.load(path)
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc, text) of the ``.txt`` files directly in a real folder, given as a
+    plain path or with a scheme. Fails when the folder is missing or has no
+    such file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    corpus = corpus_from_listing(list_folder(spark, folder), files.makeQualified(path).toString())
+    if corpus.select("doc").isEmpty():
+        raise FileNotFoundError(f"no .txt file in {folder}")
+    return corpus
+
+
 def _folder_prefix(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
 

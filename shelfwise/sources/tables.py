@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators.weighting import INDEX_COLUMNS
 
@@ -21,7 +20,7 @@ def write_index(index: DataFrame, path: str) -> None:
     write_table(index.select(*INDEX_COLUMNS), path)
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = cond() if cond else None
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
@@ -33,7 +32,7 @@ def read_index(spark: SparkSession, *paths: str) -> DataFrame:
         try:
             return spark.read.parquet(p)
         except AnalysisException as err:
-            if not _is_missing(err):
+            if not is_missing(err):
                 raise
     raise FileNotFoundError(f"no index found at any of: {', '.join(paths)}")
 
@@ -64,5 +63,12 @@ def dedupe_pairs(sims: DataFrame) -> DataFrame:
     return sims.dropDuplicates(["doc1", "doc2"])
 
 
-def nonnull(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one when nothing is stored there
+    yet. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        return spark.createDataFrame([], schema)

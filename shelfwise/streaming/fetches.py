@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import decode_strict
 from shelfwise.operators.catalog import is_2xx
+from shelfwise.sources.tables import read_or_empty
 from shelfwise.streaming.requests import _schema_of
 from shelfwise.streaming.sources import run_available, table_stream, write_batch
 
@@ -62,10 +62,9 @@ def stream_latest_fetch(
 
 def latest_fetches(spark: SparkSession, out: str) -> DataFrame:
     """The current table: each URL's row from its most recent batch."""
-    try:
-        changes = spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], "url string, fetched_at timestamp, status int, text string, error string")
+    changes = read_or_empty(
+        spark, out, "url string, fetched_at timestamp, status int, text string, error string, batch int"
+    )
     return changes.groupBy("url").agg(
         F.max_by(F.struct("fetched_at", "status", "text", "error"), "batch").alias("r")
     ).select("url", "r.fetched_at", "r.status", "r.text", "r.error")

@@ -3,7 +3,6 @@ files that nearly copy a book already indexed."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,20 +10,14 @@ from shelfwise.operators.corpus import prepare_corpus
 from shelfwise.operators.similarity import cosine_similarity, unit_postings
 from shelfwise.operators.weighting import INDEX_COLUMNS, corpus_terms, document_frequency, smoothed_idf, term_frequency
 from shelfwise.sources.folder import corpus_from_listing
+from shelfwise.sources.tables import read_or_empty
 from shelfwise.streaming.requests import _schema_of
 from shelfwise.streaming.sources import run_available, table_stream, write_batch
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _vocab_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
     """(word, df) as of the latest batch below ``batch_id``; empty at first."""
-    vocab = _read_or_empty(spark, f"{state}/vocab", "word string, df bigint, batch int").where(
+    vocab = read_or_empty(spark, f"{state}/vocab", "word string, df bigint, batch int").where(
         F.col("batch") < batch_id
     )
     last = vocab.agg(F.max("batch")).first()[0]
@@ -37,11 +30,11 @@ def rebuild_index(spark: SparkSession, state: str, upto: int | None = None) -> D
     with the vocabulary of that batch. Every new document changes N and so
     every weight, but nothing is rewritten for it: idf and tfidf are
     computed when the index is read."""
-    docs = _read_or_empty(spark, f"{state}/docs", "doc string, batch int")
+    docs = read_or_empty(spark, f"{state}/docs", "doc string, batch int")
     if upto is None:
         upto = docs.agg(F.max("batch")).first()[0]
         upto = -1 if upto is None else upto
-    postings = _read_or_empty(spark, f"{state}/postings", "doc string, word string, tf bigint, batch int").where(
+    postings = read_or_empty(spark, f"{state}/postings", "doc string, word string, tf bigint, batch int").where(
         F.col("batch") <= upto
     )
     n = docs.where(F.col("batch") <= upto).agg(F.count(F.lit(1))).scalar().cast("double")
@@ -61,7 +54,7 @@ def _index_new_files(spark: SparkSession, batch: DataFrame, batch_id: int, folde
     restart neither loses nor doubles documents."""
     state = f"{out}/state"
     corpus = prepare_corpus(corpus_from_listing(batch, folder))
-    seen = _read_or_empty(spark, f"{state}/docs", "doc string, batch int").where(F.col("batch") < batch_id)
+    seen = read_or_empty(spark, f"{state}/docs", "doc string, batch int").where(F.col("batch") < batch_id)
     fresh = corpus.join(seen.select("doc"), "doc", "left_anti").dropDuplicates(["doc"])
     write_batch(fresh.select("doc"), f"{state}/docs", batch_id)
     write_batch(term_frequency(corpus_terms(fresh)), f"{state}/postings", batch_id)
@@ -140,6 +133,6 @@ def stream_near_copy_alerts(
         )
 
     _run_batches(spark, source_dir, glob, checkpoint, max_files_per_trigger, alert_batch)
-    return _read_or_empty(spark, f"{out}/alerts", "doc string, match string, similarity double, batch int").select(
+    return read_or_empty(spark, f"{out}/alerts", "doc string, match string, similarity double, batch int").select(
         F.col("batch").cast("int").alias("batch"), "doc", "match", "similarity"
     )

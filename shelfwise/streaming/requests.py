@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.keywords import keyword_summary
+from shelfwise.operators.partitioning import salted_join
 from shelfwise.operators.ranking import recommend
 from shelfwise.sources.folder import file_content
-from shelfwise.sources.tables import dedupe_pairs
+from shelfwise.sources.tables import dedupe_pairs, read_or_empty
 from shelfwise.streaming.sources import run_available, table_stream, write_batch
 
 
@@ -55,7 +55,7 @@ def stream_recommend_answers(
     recommend(dedupe_pairs(matrix), k).write.mode("overwrite").parquet(recs_path)
     recs = spark.read.parquet(recs_path).withColumnRenamed("doc1", "book")
     reqs = _requests(spark, source_dir, glob, _schema_of(spark, source_dir, glob), "recommend", max_files_per_trigger)
-    answers = reqs.select("request_id", "book").join(recs, "book", "inner").select(
+    answers = salted_join(reqs.select("request_id", "book"), recs, ["book"], salt_by=["request_id"]).select(
         "request_id", "rank", "doc2", "similarity"
     )
     _append(answers, out, checkpoint)
@@ -85,7 +85,9 @@ def stream_summary_answers(
     keyword_summary(files).write.mode("overwrite").parquet(sums_path)
     sums = spark.read.parquet(sums_path).withColumn("book", F.col("doc"))
     reqs = _requests(spark, source_dir, glob, _schema_of(spark, source_dir, glob), "summarize", max_files_per_trigger)
-    answers = reqs.select("request_id", "book").join(sums, "book", "inner").select("request_id", "doc", "summary")
+    answers = salted_join(reqs.select("request_id", "book"), sums, ["book"], salt_by=["request_id"]).select(
+        "request_id", "doc", "summary"
+    )
     _append(answers, out, checkpoint)
     return spark.read.parquet(out)
 
@@ -124,10 +126,7 @@ def stream_hourly_counts(
 
 def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """(window_start, command, requests): the latest count of every key."""
-    try:
-        changes = spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], "window_start timestamp, command string, requests bigint")
+    changes = read_or_empty(spark, out, "window_start timestamp, command string, requests bigint, batch int")
     return changes.groupBy("window_start", "command").agg(F.max_by("requests", "batch").alias("requests"))
 
 

@@ -14,7 +14,11 @@ def table_stream(
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # A table may be one file or a folder of part files. The file source takes
+    # a plain path for a folder but lists either for a pattern, so the last
+    # character is written as one.
+    source = source_dir.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def run_available(query: StreamingQuery) -> None:
