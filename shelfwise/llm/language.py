@@ -62,8 +62,10 @@ class PpmModel:
 
     @classmethod
     def compile(cls, counts: pd.DataFrame, most_contexts: int) -> PpmModel:
+        if counts.empty:
+            return cls([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
         langs = sorted(counts["lang"].unique())
-        which = np.searchsorted(langs, counts["lang"]) if langs else np.empty(0, np.int64)
+        which = np.searchsorted(langs, counts["lang"])
         n, gram = counts["n"].to_numpy(np.float64), counts["gram"].to_numpy(np.int64)
         letters = np.stack([(gram >> 8 * (ORDER - i)) & 255 for i in range(ORDER + 1)])
         seen = np.unique(letters)

@@ -113,7 +113,8 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     )
     size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(WORD))
     same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"]) & (size == taken["_size"])
-    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # One row per document taken: this grows with the corpus and is never broadcast.
+    repeated = docs.join(taken.hint("merge"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*[docs[c] for c in docs.columns])
 
 

@@ -164,7 +164,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """``docs`` with one document of each component, the smallest doc_id."""
     dropped = near_duplicates(docs, shingle, radius).where(F.col("component_id") != F.col("doc_id"))
     dropped = materialized(dropped.select("doc_id").distinct(), "dropped_near_copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # The list of copies grows with the corpus, so it is never broadcast.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def find_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:

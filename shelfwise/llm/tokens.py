@@ -22,7 +22,7 @@ from shelfwise.plans.common import table
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 CHUNK = regex.compile(r"\S+")
-CACHED = 250_000
+CACHED = 150_000
 CACHED_LENGTH = 64
 
 
@@ -152,8 +152,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep_ids: bool = True) -> Dat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = load_vocabulary(SparkFiles.get(name))
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
+            for start in range(0, len(batch), 100):
+                part = batch.iloc[start : start + 100]
                 rows = []
                 for text in part["text"]:
                     ids, decoded = bpe.encode(text or "")
