@@ -56,8 +56,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     dropped = materialized(dropped.distinct(), "dropped_copies")
     digest = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
-    # The list of copies grows with the corpus, so it is never broadcast.
-    dropped = dropped.hint("merge")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (digest == dropped["_sha"]), "left_anti")
 
 
