@@ -139,42 +139,44 @@ def is_2xx(status: Column) -> Column:
 
 
 def latest_attempt(responses: DataFrame, prefer: str = "2xx") -> DataFrame:
-    """One row per url: the attempt with the greatest ``fetched_at``.
+    """(url, fetched_at, status, error, digest, valid): per url, the attempt
+    with the greatest ``fetched_at``.
+
+    The body is not part of it: ``digest`` (SHA-256, NULL without a body)
+    stands for it and ``valid`` tells whether it is UTF-8, so no body is
+    shuffled to choose an attempt. :func:`with_bodies` fetches those needed.
 
     Exact repeats are equal, so they cannot change the choice. Among
-    different rows tied on time, ``prefer="2xx"`` picks a 2xx status,
-    ``"body"`` a non-NULL body, ``"status"`` the larger status (NULL lowest);
-    the rest of the row breaks any remaining tie. ``max_by`` merges
-    map-side, so a URL tried very often costs no single task more."""
+    different rows tied on time, ``prefer="2xx"`` picks a 2xx status and
+    ``"body"`` a non-NULL body; the rest of the row breaks any remaining tie.
+    ``max`` merges map-side, so a URL tried very often costs no single task
+    more."""
     s = F.col("status")
-    first = {
-        "2xx": F.coalesce(is_2xx(s), F.lit(False)),
-        "body": F.col("body").isNotNull(),
-        "status": F.coalesce(s, F.lit(-1)),
-    }[prefer]
-    order = F.struct(
-        F.col("fetched_at"),
-        first.alias("p"),
-        F.coalesce(s, F.lit(-1)).alias("s"),
-        F.coalesce(F.col("error"), F.lit("")).alias("e"),
-        F.coalesce(F.col("body"), F.lit(b"").cast("binary")).alias("b"),
-    )
-    row = F.struct("fetched_at", "status", "body", "error")
-    return responses.groupBy("url").agg(F.max_by(row, order).alias("a")).select(
-        "url",
-        F.col("a.fetched_at").alias("fetched_at"),
-        F.col("a.status").alias("status"),
-        F.col("a.body").alias("body"),
-        F.col("a.error").alias("error"),
+    first = {"2xx": F.coalesce(is_2xx(s), F.lit(False)), "body": F.col("body").isNotNull()}[prefer]
+    attempt = F.struct("fetched_at", first.alias("first"), "status", "error", F.sha2("body", 256).alias("digest"), is_valid_utf8("body").alias("valid"))
+    return (
+        responses.select("url", attempt.alias("a"))
+        .groupBy("url")
+        .agg(F.max("a").alias("a"))
+        .select("url", "a.fetched_at", "a.status", "a.error", "a.digest", "a.valid")
     )
 
 
-def fetch_outcome(status: Column, body: Column) -> Column:
+def with_bodies(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """``entries`` that have a body, with it, looked up by url, time and
+    digest: a URL tried very often is spread over its attempts. Repeated
+    attempts give one row per ``doc``."""
+    key = ["url", "fetched_at", "digest"]
+    bodies = responses.where(F.col("body").isNotNull()).withColumn("digest", F.sha2("body", 256)).select(*key, "body")
+    return entries.join(bodies, key).dropDuplicates([*key, "doc"])
+
+
+def fetch_outcome(status: Column, valid: Column) -> Column:
     """``ok`` (2xx, valid UTF-8), ``not_found`` (404), ``http_error`` (other
     status) or ``error`` (no response, or a 2xx body that is not UTF-8)."""
     return (
         F.when(status.isNull(), "error")
-        .when(is_2xx(status) & F.coalesce(is_valid_utf8(body), F.lit(False)), "ok")
+        .when(is_2xx(status) & F.coalesce(valid, F.lit(False)), "ok")
         .when(is_2xx(status), "error")
         .when(status == 404, "not_found")
         .otherwise("http_error")
@@ -184,56 +186,49 @@ def fetch_outcome(status: Column, body: Column) -> Column:
 def with_outcomes(manifest: DataFrame, responses: DataFrame) -> DataFrame:
     """The manifest with each url's latest attempt and its outcome."""
     latest = latest_attempt(responses, "2xx")
-    return manifest.join(latest, "url", "left").withColumn("outcome", fetch_outcome(F.col("status"), F.col("body")))
+    return manifest.join(latest, "url", "left").withColumn("outcome", fetch_outcome(F.col("status"), F.col("valid")))
+
 
+def last_entries(entries: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """One entry per ``doc``: when names collide, the last in ``order``."""
+    chosen = F.struct("url", "fetched_at", "digest", "valid")
+    return entries.groupBy("doc").agg(F.max_by(chosen, F.struct(*order)).alias("c")).select("doc", "c.*")
 
-def assemble_corpus(entries: DataFrame, lenient: bool = False, order: tuple[str, ...] = ("page_id", "seq")) -> DataFrame:
+
+def assemble_corpus(entries: DataFrame, responses: DataFrame, lenient: bool = False) -> DataFrame:
     """(doc, text) from manifest entries with outcomes: ``ok`` bodies as
     received (line ends and byte-order marks untouched). With ``lenient``,
     2xx bodies that are not valid UTF-8 count too, decoded with invalid
     bytes dropped and line ends folded. When names collide, the entry last
-    in ``order`` wins."""
-    ok = F.col("outcome") == "ok"
-    text = F.when(ok, F.col("body").cast("string"))
-    keep = ok
+    in (page_id, seq) wins."""
+    keep = F.col("outcome") == "ok"
     if lenient:
-        bad = is_2xx(F.col("status")) & F.col("body").isNotNull() & ~ok
-        text = F.when(ok, F.col("body").cast("string")).when(bad, fold_line_ends(decode_lenient(F.col("body"))))
-        keep = ok | bad
-    return (
-        entries.where(keep)
-        .groupBy("doc")
-        .agg(F.max_by(text, F.struct(*order)).alias("text"))
-    )
+        keep = keep | (is_2xx(F.col("status")) & F.col("digest").isNotNull())
+    found = with_bodies(last_entries(entries.where(keep), ("page_id", "seq")), responses)
+    repaired = fold_line_ends(decode_lenient(F.col("body")))
+    return found.select("doc", F.when(F.col("valid"), F.col("body").cast("string")).otherwise(repaired).alias("text"))
 
 
 def saved_bodies(manifest: DataFrame, responses: DataFrame) -> DataFrame:
     """The list collector's view: each url's latest attempt (ties prefer a
     body) and whether a body was saved, whatever its status."""
     latest = latest_attempt(responses, "body")
-    return manifest.join(latest, "url", "left").withColumn("saved", F.col("body").isNotNull())
+    return manifest.join(latest, "url", "left").withColumn("saved", F.col("digest").isNotNull())
 
 
-def saved_corpus(entries: DataFrame) -> DataFrame:
+def saved_corpus(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """(doc, text) of saved bodies decoded with invalid bytes dropped; the
     entry last in (page_id, rank) wins a name."""
-    return (
-        entries.where(F.col("saved"))
-        .groupBy("doc")
-        .agg(F.max_by(decode_lenient(F.col("body")), F.struct("page_id", "rank")).alias("text"))
-    )
+    found = with_bodies(last_entries(entries.where(F.col("saved")), ("page_id", "rank")), responses)
+    return found.select("doc", decode_lenient(F.col("body")).alias("text"))
 
 
-def upsert_files(listing: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+def upsert_files(listing: DataFrame, entries: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
     """(path, content): the folder with every ``ok`` download written as
     ``folder + doc`` (bytes unchanged; last entry in (page_id, seq) wins).
     A new file replaces the row with the same path; others stay."""
     prefix = folder if folder.endswith("/") else folder + "/"
-    new = (
-        entries.where(F.col("outcome") == "ok")
-        .groupBy("doc")
-        .agg(F.max_by("body", F.struct("page_id", "seq")).alias("content"))
-        .select(F.concat(F.lit(prefix), F.col("doc")).alias("path"), "content")
-    )
-    kept = listing.select("path", "content").join(new.select("path"), "path", "left_anti")
-    return kept.unionByName(new)
+    path = F.concat(F.lit(prefix), F.col("doc")).alias("path")
+    last = last_entries(entries.where(F.col("outcome") == "ok"), ("page_id", "seq"))
+    kept = listing.select("path", "content").join(last.select(path), "path", "left_anti")
+    return kept.unionByName(with_bodies(last, responses).select(path, F.col("body").alias("content")))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.partitioning import block_count, hash_block
+from shelfwise.operators.partitioning import block_count, hash_block, salted_join
 
 DEFAULT_BLOCK_ROWS = 4096
 
@@ -60,9 +60,10 @@ def with_counts(postings: DataFrame) -> DataFrame:
     """Replace ``n`` by the actual number of postings per word.
 
     Stored indexes may carry document frequencies from another run; block
-    sizes must agree on both join sides, so they are recounted here."""
+    sizes must agree on both join sides, so they are recounted here. A word
+    may be in nearly every document, so the join back is salted."""
     counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return postings.drop("n").join(counts, "word", "inner")
+    return salted_join(postings.drop("n"), counts, ["word"], salt_by=["doc"])
 
 
 def term_pairs(
@@ -111,29 +112,65 @@ def pair_sums(pairs: DataFrame, name: str) -> DataFrame:
     return pairs.groupBy("doc1", "doc2").agg(F.sum(F.col("w1") * F.col("w2")).alias(name))
 
 
+def symmetric_sums(postings: DataFrame, name: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """:func:`pair_sums` of ``postings`` with themselves at half the work.
+
+    Every unordered pair is computed once: a word's blocks meet only blocks
+    of the same or a higher number, and within one block a document meets
+    itself and those after it. The sums are mirrored at the end, after the
+    shuffle."""
+    blocks = block_count(F.col("n"), block_rows)
+    own = hash_block(F.col("doc"), blocks)
+    l = postings.select(
+        "word", F.col("doc").alias("a"), F.col("w").alias("w1"), own.alias("b1"), F.explode(F.sequence(own, blocks - 1)).alias("b2")
+    )
+    r = postings.select(
+        "word", F.col("doc").alias("b"), F.col("w").alias("w2"), F.explode(F.sequence(F.lit(0).cast("long"), own)).alias("b1"), own.alias("b2")
+    )
+    once = (F.col("b1") < F.col("b2")) | (F.col("a") <= F.col("b"))
+    pairs = l.join(r, ["word", "b1", "b2"], "inner").where(once)
+    sums = pair_sums(pairs.select(F.least("a", "b").alias("doc1"), F.greatest("a", "b").alias("doc2"), "w1", "w2"), name)
+    pair, mirrored = F.struct("doc1", "doc2"), F.struct(F.col("doc2").alias("doc1"), F.col("doc1").alias("doc2"))
+    both = F.when(F.col("doc1") == F.col("doc2"), F.array(pair)).otherwise(F.array(pair, mirrored))
+    return sums.select(F.explode(both).alias("p"), name).select("p.doc1", "p.doc2", name)
+
+
 def dot_products(postings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(doc1, doc2, dot_product) of raw weights for pairs sharing a word."""
-    return pair_sums(term_pairs(postings, postings, block_rows), "dot_product")
+    return symmetric_sums(postings, "dot_product", block_rows)
 
 
-def cosine_similarity(
-    unit: DataFrame,
-    queries: DataFrame | None = None,
+def cosine_similarity(unit: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(doc1, doc2, similarity) over unit postings: all ordered pairs sharing
+    a word, both directions and the diagonal. A pair sharing nothing has no
+    row."""
+    return symmetric_sums(unit, "similarity", block_rows)
+
+
+def cosine_of_documents(
+    index: DataFrame,
+    queries: DataFrame,
+    weight: str = "tfidf",
+    recount: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """(doc1, doc2, similarity) over unit postings.
+    """The rows of :func:`cosine_similarity` whose ``doc1`` is in ``queries``
+    (a frame with a ``doc`` column).
 
-    All ordered pairs sharing a word, both directions and the diagonal; a pair
-    sharing nothing has no row. With ``queries`` (a frame with a ``doc``
-    column) only those documents are ``doc1``; the filter is applied before
-    the join, while weights and norms still come from the whole index.
-    """
-    if queries is None:
-        return pair_sums(term_pairs(unit, unit, block_rows), "similarity")
+    Only words of these documents enter the join, with their raw weights. The
+    norms, which come from the whole index, divide the sums: one row per pair
+    of documents rather than one per posting."""
     wanted = queries.select("doc").where(F.col("doc").isNotNull()).distinct()
-    left = unit.join(wanted, "doc", "left_semi")
+    postings = raw_postings(index, weight, recount)
+    left = postings.join(wanted, "doc", "left_semi")
     n_left = wanted.agg(F.count(F.lit(1))).scalar()
-    return pair_sums(term_pairs(left, unit, block_rows, left_docs=n_left), "similarity")
+    dots = pair_sums(term_pairs(left, postings, block_rows, left_docs=n_left), "dot")
+    norms = document_norms(index, weight).where(F.col("norm") > 0)
+    return (
+        dots.join(norms.select(F.col("doc").alias("doc1"), F.col("norm").alias("norm1")), "doc1")
+        .join(norms.select(F.col("doc").alias("doc2"), F.col("norm").alias("norm2")), "doc2")
+        .select("doc1", "doc2", (F.col("dot") / (F.col("norm1") * F.col("norm2"))).alias("similarity"))
+    )
 
 
 def prefix_postings(unit: DataFrame, threshold: float, slack: float = 1e-9) -> DataFrame:
@@ -185,3 +222,26 @@ def similar_pairs(unit: DataFrame, threshold: float, block_rows: int = DEFAULT_B
         .distinct()
     )
     return exact_scores(candidates, unit).where(F.col("similarity") >= F.lit(threshold))
+
+
+def similar_to_documents(
+    index: DataFrame, queries: DataFrame, threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """(doc1, doc2, similarity) with ``doc1`` in ``queries``, ``doc2`` any
+    other document and cosine at least ``threshold``.
+
+    A match holds a word of the query document's prefix (see
+    :func:`prefix_postings`). These rare words name the candidates, and only
+    the postings of query documents and candidates are weighed and scored."""
+    wanted = queries.select("doc").distinct()
+    prefix = prefix_postings(unit_postings(index.join(wanted, "doc", "left_semi")), threshold)
+    n_left = wanted.agg(F.count(F.lit(1))).scalar()
+    candidates = (
+        term_pairs(prefix, raw_postings(index), block_rows, left_docs=n_left)
+        .where(F.col("doc1") != F.col("doc2"))
+        .select("doc1", "doc2")
+        .distinct()
+    )
+    involved = candidates.select(F.explode(F.array("doc1", "doc2")).alias("doc")).distinct()
+    unit = unit_postings(index.join(involved, "doc", "left_semi"))
+    return exact_scores(candidates, unit).where(F.col("similarity") >= F.lit(threshold))

@@ -13,7 +13,16 @@ from shelfwise.operators.keywords import keyword_summary
 from shelfwise.operators.ranking import recommend
 from shelfwise.operators.similarity import cosine_similarity, unit_postings
 from shelfwise.operators.weighting import tfidf_index
-from shelfwise.plans.common import BOOK_FOLDER, BOOK_HOST, HREF_SUFFIX, ID_URL_TEMPLATE, output_path, staged, table
+from shelfwise.plans.common import (
+    BOOK_FOLDER,
+    BOOK_HOST,
+    HREF_SUFFIX,
+    ID_URL_TEMPLATE,
+    materialized,
+    output_path,
+    staged,
+    table,
+)
 from shelfwise.sources.tables import write_index, write_table
 
 
@@ -62,15 +71,15 @@ def manifest_from_hrefs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def link_collection(spark: SparkSession, table_dir: str) -> DataFrame:
     """Manifest entries of the link collector with their fetch outcome and
-    the chosen attempt (status, body)."""
+    the chosen attempt, without its body."""
     return C.with_outcomes(_id_manifest(spark, table_dir), _responses(spark, table_dir))
 
 
 def collect_books_by_link_pattern(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Manifest with fetch outcomes per (page_id, seq); writes the corpus of
     ``ok`` bodies (doc, text), replacing earlier output."""
-    entries = link_collection(spark, table_dir)
-    write_table(C.assemble_corpus(entries), output_path(spark, "link_corpus", out))
+    entries = materialized(link_collection(spark, table_dir), "link_entries")
+    write_table(C.assemble_corpus(entries, _responses(spark, table_dir)), output_path(spark, "link_corpus", out))
     return entries.select("page_id", "seq", "item_id", "title", "url", "doc", "outcome")
 
 
@@ -83,19 +92,20 @@ def fetch_outcome_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def assemble_corpus(spark: SparkSession, table_dir: str) -> DataFrame:
-    return C.assemble_corpus(link_collection(spark, table_dir))
+    return C.assemble_corpus(link_collection(spark, table_dir), _responses(spark, table_dir))
 
 
 def assemble_corpus_lenient(spark: SparkSession, table_dir: str) -> DataFrame:
-    return C.assemble_corpus(link_collection(spark, table_dir), lenient=True)
+    return C.assemble_corpus(link_collection(spark, table_dir), _responses(spark, table_dir), lenient=True)
 
 
 def collect_books_by_ranked_list(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
     """Ranks 1 to 99 of each page's first ordered list; ``saved`` when the
     latest attempt returned a body (error pages included). Writes the saved
     corpus, the last (page_id, rank) winning a name."""
-    entries = C.saved_bodies(_href_manifest(spark, table_dir), _responses(spark, table_dir))
-    write_table(C.saved_corpus(entries), output_path(spark, "list_corpus", out))
+    responses = _responses(spark, table_dir)
+    entries = materialized(C.saved_bodies(_href_manifest(spark, table_dir), responses), "list_entries")
+    write_table(C.saved_corpus(entries, responses), output_path(spark, "list_corpus", out))
     return entries.select("page_id", "rank", "href", "label", "url", "doc", "saved")
 
 
@@ -123,7 +133,7 @@ def update_folder_from_fetches(spark: SparkSession, table_dir: str, out: str | N
     """The folder listing with the collector's ``ok`` downloads upserted by
     path; written as a new version of the folder table."""
     listing = table(spark, table_dir, "text_files")
-    merged = C.upsert_files(listing, link_collection(spark, table_dir), BOOK_FOLDER)
+    merged = C.upsert_files(listing, link_collection(spark, table_dir), _responses(spark, table_dir), BOOK_FOLDER)
     path = output_path(spark, "folder", out)
     write_table(merged, path)
     return spark.read.parquet(path)

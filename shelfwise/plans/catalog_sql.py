@@ -54,7 +54,7 @@ _LATEST = f"""
 SELECT url, status, body, coalesce({_VALID}, false) AS valid FROM (SELECT DISTINCT * FROM fetch_responses)
 QUALIFY row_number() OVER (
   PARTITION BY url ORDER BY fetched_at DESC, coalesce(status BETWEEN 200 AND 299, false) DESC,
-  coalesce(status, -1) DESC, coalesce(error, '') DESC, coalesce(body, ''::BLOB) DESC) = 1
+  status DESC NULLS LAST, error DESC NULLS LAST, sha256(body) DESC NULLS LAST) = 1
 """
 
 _ENTRIES = f"""

@@ -12,7 +12,7 @@ from shelfwise.operators import weighting as W
 from shelfwise.operators.ranking import recommend, recommend_one
 from shelfwise.operators.graph import component_groups
 from shelfwise.operators.quality import validate_listing
-from shelfwise.operators.similarity import cosine_similarity, similar_pairs, unit_postings
+from shelfwise.operators.similarity import cosine_of_documents, cosine_similarity, similar_pairs, unit_postings
 from shelfwise.plans.common import (
     BOOK_FOLDER,
     materialized,
@@ -111,16 +111,15 @@ def exact_duplicate_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def folder_similarities(spark: SparkSession, table_dir: str, keep_empty: bool = True, queries: DataFrame | None = None) -> DataFrame:
-    """Cosine rows of the folder index.
+    """Cosine rows of the folder index, or those of the ``queries`` alone.
 
     The index reads the text once (its term-frequency aggregate is stored).
     For the whole matrix the norm-divided postings, which feed both join
-    sides, are stored as well; for a few query documents the index is
-    cheap enough to derive again from the stored aggregate."""
-    unit = unit_postings(folder_index(spark, table_dir, keep_empty))
-    if queries is None:
-        unit = materialized(unit, "unit_postings")
-    return cosine_similarity(unit, queries)
+    sides, are stored as well."""
+    index = folder_index(spark, table_dir, keep_empty)
+    if queries is not None:
+        return cosine_of_documents(index, queries)
+    return cosine_similarity(materialized(unit_postings(index), "unit_postings"))
 
 
 def similarity_matrix_from_folder(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:

@@ -23,36 +23,17 @@ def stream_latest_fetch(
     """Keep (url, fetched_at, status, text, error) for the newest attempt of
     every URL: greatest ``fetched_at``, then the larger status (NULL lowest).
 
-    A streaming aggregation keeps one row per URL in its state, so an older
-    attempt arriving late never replaces a newer one and repeats change
-    nothing. ``text`` is the body decoded when the status is 2xx and the
-    body is valid UTF-8. Each micro-batch's changed URLs are stored under
-    its batch id; ``latest_fetches`` reads the current table."""
+    ``text`` is the body decoded when the status is 2xx and the body is
+    valid UTF-8. Each micro-batch stores the newest attempt of the URLs in it
+    under its batch id, and ``latest_fetches`` chooses among the batches, so
+    the query keeps no state, an older attempt arriving late never replaces a
+    newer one, and repeats change nothing."""
     s = table_stream(spark, source_dir, glob, _schema_of(spark, source_dir, glob), max_files_per_trigger)
     text = F.when(is_2xx(F.col("status")), decode_strict("body"))
-    latest = s.groupBy("url").agg(
-        F.max(
-            F.struct(
-                F.col("fetched_at").alias("t"),
-                F.coalesce(F.col("status"), F.lit(-1)).alias("s"),
-                F.coalesce(F.col("error"), F.lit("")).alias("e"),
-                F.coalesce(text, F.lit("")).alias("x"),
-                F.col("status").alias("status"),
-                text.alias("text"),
-                F.col("error").alias("error"),
-            )
-        ).alias("a")
-    ).select(
-        "url",
-        F.col("a.t").alias("fetched_at"),
-        F.col("a.status").alias("status"),
-        F.col("a.text").alias("text"),
-        F.col("a.error").alias("error"),
-    )
+    attempts = s.select("url", "fetched_at", "status", text.alias("text"), "error")
     q = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
+        attempts.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_batch(_newest(df), out, batch_id))
         .trigger(availableNow=True)
         .start()
     )
@@ -60,11 +41,15 @@ def stream_latest_fetch(
     return latest_fetches(spark, out)
 
 
+def _newest(attempts: DataFrame) -> DataFrame:
+    """One row per URL; what time and status leave tied, error and text
+    settle."""
+    newest = attempts.groupBy("url").agg(F.max(F.struct("fetched_at", "status", "error", "text")).alias("r"))
+    return newest.select("url", "r.fetched_at", "r.status", "r.text", "r.error")
+
+
 def latest_fetches(spark: SparkSession, out: str) -> DataFrame:
-    """The current table: each URL's row from its most recent batch."""
-    changes = read_or_empty(
-        spark, out, "url string, fetched_at timestamp, status int, text string, error string, batch int"
+    """The current table: the newest attempt of each URL in any batch."""
+    return _newest(
+        read_or_empty(spark, out, "url string, fetched_at timestamp, status int, text string, error string, batch int")
     )
-    return changes.groupBy("url").agg(
-        F.max_by(F.struct("fetched_at", "status", "text", "error"), "batch").alias("r")
-    ).select("url", "r.fetched_at", "r.status", "r.text", "r.error")

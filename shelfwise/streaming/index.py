@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.corpus import prepare_corpus
-from shelfwise.operators.similarity import cosine_similarity, unit_postings
+from shelfwise.operators.similarity import similar_to_documents
 from shelfwise.operators.weighting import INDEX_COLUMNS, corpus_terms, document_frequency, smoothed_idf, term_frequency
 from shelfwise.sources.folder import corpus_from_listing
 from shelfwise.sources.tables import read_or_empty
@@ -116,16 +116,14 @@ def stream_near_copy_alerts(
     indexed books (earlier arrivals and its own batch) whose cosine
     similarity to it is at least ``threshold``.
 
-    Each micro-batch first updates the index, then scores only the new
-    documents against the whole index: a query-restricted join, so the work
-    per batch follows the new files, not the size of the folder. Alerts are
+    Each micro-batch first updates the index. The new documents' rare words
+    then name the indexed books that could match, and only these are weighed
+    and scored. The stored postings are still read to find them. Alerts are
     stored under the batch id; a replayed batch rewrites them."""
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         new = _index_new_files(spark, batch, batch_id, folder, out)
-        unit = unit_postings(rebuild_index(spark, f"{out}/state", batch_id))
-        sims = cosine_similarity(unit, queries=new)
-        alerts = sims.where((F.col("doc1") != F.col("doc2")) & (F.col("similarity") >= F.lit(threshold)))
+        alerts = similar_to_documents(rebuild_index(spark, f"{out}/state", batch_id), new, threshold)
         write_batch(
             alerts.select(F.col("doc1").alias("doc"), F.col("doc2").alias("match"), "similarity"),
             f"{out}/alerts",

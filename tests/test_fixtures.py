@@ -12,7 +12,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators.corpus import prepare_corpus
 from shelfwise.operators.keywords import keyword_summary
 from shelfwise.operators.ranking import recommend
-from shelfwise.operators.similarity import cosine_similarity, unit_postings
+from shelfwise.operators.similarity import cosine_of_documents, cosine_similarity, unit_postings
 from shelfwise.operators.weighting import tfidf_index
 
 SMALL_CORPUS = [
@@ -76,12 +76,13 @@ def test_blocking_does_not_change_results(corpus):
 
 
 def test_query_restricted_cosine_equals_filtered_matrix(spark, corpus):
-    unit = unit_postings(tfidf_index(corpus))
-    full = {(r.doc1, r.doc2): r.similarity for r in cosine_similarity(unit).collect() if r.doc1 in ("b", "zz")}
+    index = tfidf_index(corpus)
+    full = {(r.doc1, r.doc2): r.similarity for r in cosine_similarity(unit_postings(index)).collect() if r.doc1 in ("b", "zz")}
     q = spark.createDataFrame([("b",), ("zz",), (None,)], "doc string")
     for block_rows in (1, 4096):
-        part = {(r.doc1, r.doc2): r.similarity for r in cosine_similarity(unit, q, block_rows).collect()}
+        part = {(r.doc1, r.doc2): r.similarity for r in cosine_of_documents(index, q, block_rows=block_rows).collect()}
         assert part.keys() == full.keys()
+        assert all(math.isclose(part[k], full[k], rel_tol=1e-12) for k in full)
 
 
 def test_recommend_order_and_unknown(corpus):
@@ -244,5 +245,5 @@ def test_outcomes_and_assembly(spark):
     entries = C.with_outcomes(manifest, responses)
     assert {r.seq: r.outcome for r in entries.collect()} == {
         1: "ok", 2: "ok", 3: "not_found", 4: "http_error", 5: "error", 6: "error"}
-    assert sorted(tuple(r) for r in C.assemble_corpus(entries).collect()) == [("x.txt", "new")]
-    assert sorted(tuple(r) for r in C.assemble_corpus(entries, lenient=True).collect()) == [("x.txt", "new"), ("z.txt", "ab")]
+    assert sorted(tuple(r) for r in C.assemble_corpus(entries, responses).collect()) == [("x.txt", "new")]
+    assert sorted(tuple(r) for r in C.assemble_corpus(entries, responses, lenient=True).collect()) == [("x.txt", "new"), ("z.txt", "ab")]
