@@ -113,8 +113,9 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     )
     size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(WORD))
     same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"]) & (size == taken["_size"])
-    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    place = "_" + "_".join(docs.columns)  # a name that no column has
+    repeated = F.explode(F.sequence(F.lit(1), taken["_copies"])).alias(place)
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], repeated).drop(place)
 
 
 def mix_documents(spark: SparkSession, table_dir: str) -> DataFrame:
