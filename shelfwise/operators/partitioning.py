@@ -49,6 +49,25 @@ def salted_join(
     return b.join(s, on + ["_salt"], how).drop("_salt")
 
 
+def with_group_value(rows: DataFrame, key: str, value: Column, name: str, most: float) -> DataFrame:
+    """``rows`` with the aggregate ``value`` over all rows of the same
+    ``key`` as column ``name``.
+
+    A plain join of rows to their groups' values puts a hot key into one
+    task. Here the values of keys with more than ``most`` rows are broadcast,
+    and the rows of those keys are spread over all tasks. The caller bounds
+    the broadcast: at most (number of rows) / ``most`` keys can be that
+    large. Rows with a NULL key get NULL.
+    """
+    groups = rows.groupBy(key).agg(value.alias(name), F.count(F.lit(1)).alias("_rows"))
+    hot = groups.where(F.col("_rows") > most).select(key, F.struct(name).alias("_hot"))
+    rest = groups.where(F.col("_rows") <= most).select(key, F.lit(0).cast("long").alias("_part"), name)
+    part = F.when(F.col("_hot").isNull(), F.lit(0)).otherwise(F.xxhash64(*rows.columns))
+    marked = rows.join(F.broadcast(hot), key, "left").withColumn("_part", part)
+    found = F.when(F.col("_hot").isNull(), F.col(name)).otherwise(F.col("_hot")[name])
+    return marked.join(rest, [key, "_part"], "left").select(*rows.columns, found.alias(name))
+
+
 def block_count(rows: Column, block_rows: int) -> Column:
     """Number of blocks that keeps each block at about ``block_rows`` rows."""
     return F.greatest(F.lit(1), F.ceil(rows / F.lit(block_rows))).cast("long")
