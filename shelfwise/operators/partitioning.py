@@ -61,8 +61,11 @@ def with_group_value(rows: DataFrame, key: str, value: Column, name: str, most:
     """
     groups = rows.groupBy(key).agg(value.alias(name), F.count(F.lit(1)).alias("_rows"))
     hot = groups.where(F.col("_rows") > most).select(key, F.struct(name).alias("_hot"))
-    rest = groups.where(F.col("_rows") <= most).select(key, F.lit(0).cast("long").alias("_part"), name)
-    part = F.when(F.col("_hot").isNull(), F.lit(0)).otherwise(F.xxhash64(*rows.columns))
+    # Not a constant: Spark would fold it and deal the rows by key alone.
+    whole = F.xxhash64(key)
+    rest = groups.where(F.col("_rows") <= most).select(key, whole.alias("_part"), name)
+    spread = F.col("_hot").isNotNull() | F.col(key).isNull()
+    part = F.when(spread, F.xxhash64(*rows.columns)).otherwise(whole)
     marked = rows.join(F.broadcast(hot), key, "left").withColumn("_part", part)
     found = F.when(F.col("_hot").isNull(), F.col(name)).otherwise(F.col("_hot")[name])
     return marked.join(rest, [key, "_part"], "left").select(*rows.columns, found.alias(name))
