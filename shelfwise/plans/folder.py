@@ -169,6 +169,19 @@ def keyword_summary_for_folder(spark: SparkSession, table_dir: str, out: str | N
     return spark.read.parquet(path)
 
 
+def keyword_summary_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(doc, earlier_summary, summary) of books whose keyword summary differs
+    between the earlier listing of the folder and the current one. Only files
+    whose text changed are summarized."""
+    earlier = corpus_from_listing(table(spark, table_dir, "earlier_text_files"), BOOK_FOLDER)
+    now = folder_corpus(spark, table_dir)
+    before, after = (c.select("doc", F.sha2("text", 256).alias(name)) for c, name in ((earlier, "before"), (now, "after")))
+    changed = materialized(before.join(after, "doc").where("before <> after").select("doc"), "changed_files")
+    old, new = (K.keyword_summary(c.join(changed, "doc", "left_semi")) for c in (earlier, now))
+    both = old.withColumnRenamed("summary", "earlier_summary").join(new, "doc")
+    return both.where("earlier_summary <> summary").select("doc", "earlier_summary", "summary")
+
+
 def summarize_book_keywords(spark: SparkSession, table_dir: str, book: str = DEFAULT_BOOK, k: int = 20) -> DataFrame:
     """(doc, summary) of one file; no row when it does not exist."""
     listing = table(spark, table_dir, "text_files").where(F.col("path") == F.lit(BOOK_FOLDER + book))

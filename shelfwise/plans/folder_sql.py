@@ -214,6 +214,13 @@ KEYWORD_FREQUENCY_SQL = _FOLDER_KEYWORDS["frequency"]
 TOP_KEYWORDS_SQL = _FOLDER_KEYWORDS["top"]
 KEYWORD_SUMMARY_FOR_FOLDER_SQL = _FOLDER_KEYWORDS["summary"]
 
+_EARLIER_SUMMARY = keyword_sqls(READ_TEXT_FOLDER_SQL.replace("text_files", "earlier_text_files"))["summary"]
+KEYWORD_SUMMARY_CHANGES_SQL = f"""
+SELECT doc, e.summary AS earlier_summary, n.summary
+FROM ({_EARLIER_SUMMARY}) e JOIN ({KEYWORD_SUMMARY_FOR_FOLDER_SQL}) n USING (doc)
+WHERE e.summary <> n.summary
+"""
+
 SUMMARIZE_BOOK_KEYWORDS_SQL = f"""
 SELECT doc, summary FROM ({KEYWORD_SUMMARY_FOR_FOLDER_SQL}) WHERE doc = '{_BOOK}'
 """

@@ -9,10 +9,12 @@ from shelfwise.operators.keywords import keyword_summary
 from shelfwise.operators.ranking import recommend
 from shelfwise.operators.requests import (
     answer_requests,
+    books_asked_together,
     distinct_readers,
     distinct_requests,
     most_requested,
     reader_recommendations,
+    recommendation_hits,
     validate_requests as classify,
 )
 from shelfwise.plans.common import BOOK_FOLDER, folder_corpus, output_path, table
@@ -73,3 +75,17 @@ def recommend_for_reader(spark: SparkSession, table_dir: str, k: int = 10) -> Da
     return reader_recommendations(
         table(spark, table_dir, "book_requests"), dedupe_pairs(table(spark, table_dir, "similarity_edges")), k
     )
+
+
+def readers_also_asked(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """For every book of the folder, the ``k`` books most asked for by the
+    same readers: recommendations from behaviour instead of text."""
+    return books_asked_together(table(spark, table_dir, "book_requests"), folder_corpus(spark, table_dir), k)
+
+
+def evaluate_recommendations(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Per book, how often the stored recommendations hold the next book that
+    its readers ask for, and how high."""
+    return recommendation_hits(
+        table(spark, table_dir, "book_requests"), dedupe_pairs(table(spark, table_dir, "similarity_edges")), k
+    )

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs over the stored index, the
 stored matrix and the request log."""
 
-from shelfwise.plans.folder_sql import INVERSE_DOCUMENT_FREQUENCY_SQL, READ_ANY_FILE_SQL, keyword_sqls
+from shelfwise.plans.folder_sql import INVERSE_DOCUMENT_FREQUENCY_SQL, READ_ANY_FILE_SQL, READ_TEXT_FOLDER_SQL, keyword_sqls
 
 _BOOK = "The Midnight Cipher of Halholt.txt"
 
@@ -138,3 +138,28 @@ SELECT coalesce(s.word, c.word) AS word, s.stored_df, c.current_df, c.current_df
             ELSE 'changed' END AS status
 FROM s FULL OUTER JOIN c ON s.word = c.word
 """
+
+READERS_ALSO_ASKED_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, book FROM book_requests
+           WHERE command IN ('recommend', 'summarize') AND book IN (SELECT doc FROM ({READ_TEXT_FOLDER_SQL}))),
+n AS (SELECT book, count(*) AS readers FROM r GROUP BY book),
+p AS (SELECT a.book AS doc1, b.book AS doc2, count(*) AS shared_readers
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.book <> b.book GROUP BY 1, 2),
+s AS (SELECT doc1, doc2, shared_readers, shared_readers / sqrt(n1.readers * n2.readers) AS similarity
+      FROM p JOIN n n1 ON n1.book = doc1 JOIN n n2 ON n2.book = doc2)
+SELECT doc1, CAST(row_number() OVER (PARTITION BY doc1 ORDER BY round(similarity, 9) DESC, doc2) AS INTEGER) AS rank,
+       doc2, shared_readers, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+EVALUATE_RECOMMENDATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, user_id, command, book, requested_at FROM book_requests
+           WHERE command IN ('recommend', 'summarize') AND book IN (SELECT doc1 FROM similarity_edges)),
+t AS (SELECT a.request_id, any_value(a.book) AS book,
+             arg_min(b.book, (b.requested_at, b.request_id)) AS next
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.book <> b.book
+        AND (b.requested_at, b.request_id) > (a.requested_at, a.request_id)
+      WHERE a.command = 'recommend' GROUP BY a.request_id)
+SELECT book, count(*) AS trials, count(rank) AS hits, avg(coalesce(1.0 / rank, 0)) AS mean_reciprocal_rank
+FROM t LEFT JOIN ({RECOMMEND_ALL_BOOKS_SQL}) k ON k.doc1 = book AND k.doc2 = next GROUP BY book
+"""

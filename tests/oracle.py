@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("text_files", "term_weights", "similarity_edges", "book_requests", "ranking_pages", "fetch_responses")
+TABLES = ("text_files", "earlier_text_files", "term_weights", "similarity_edges", "book_requests", "ranking_pages", "fetch_responses")
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:

@@ -29,6 +29,7 @@ CASES = [
     (P.keyword_frequency, S.KEYWORD_FREQUENCY_SQL),
     (P.top_keywords, S.TOP_KEYWORDS_SQL),
     (P.keyword_summary_for_folder, S.KEYWORD_SUMMARY_FOR_FOLDER_SQL),
+    (P.keyword_summary_changes, S.KEYWORD_SUMMARY_CHANGES_SQL),
     (P.summarize_book_keywords, S.SUMMARIZE_BOOK_KEYWORDS_SQL),
 ]
 

@@ -22,6 +22,8 @@ CASES = [
     (R.answer_summary_requests, S.ANSWER_SUMMARY_REQUESTS_SQL),
     (R.most_requested_books, S.MOST_REQUESTED_BOOKS_SQL),
     (R.recommend_for_reader, S.RECOMMEND_FOR_READER_SQL),
+    (R.readers_also_asked, S.READERS_ALSO_ASKED_SQL),
+    (R.evaluate_recommendations, S.EVALUATE_RECOMMENDATIONS_SQL),
     (T.index_drift_report, S.INDEX_DRIFT_REPORT_SQL),
 ]
 
