@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 from shelfwise.plans.common import materialized, table
 
 SAMPLE = 24
-MAIN_SHARE = 0.6
 DEEPEST = 200
 
 _ATTRIBUTES = r"""((?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^'">])*+)"""
@@ -39,6 +41,8 @@ TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote ul ol dl
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = set("html body main article section div ul ol dl table blockquote td th aside nav header footer form".split())
 FRAME = {"html", "body", "main", "article"}
+# Elements whose text is never parted.
+WHOLE = TEXT_BLOCKS | {"main", "article"}
 SIDE_TAGS = set("head nav footer aside form fieldset select button menu dialog".split())
 SIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
@@ -49,19 +53,11 @@ SIDE_NAMES = set(
 
 @dataclass
 class Node:
-    """An element of a page, or of a wrapper that stands for many pages.
-
-    In a wrapper, ``text`` is the text that all pages have here, or None for
-    a slot that differs; ``size`` sums up the characters that slots held.
-    """
+    """An element of a page; its parts are texts and elements."""
 
     tag: str
     names: tuple[str, ...] = ()
     parts: list = field(default_factory=list)
-    repeated: bool = False
-    optional: bool = False
-    text: str | None = ""
-    size: int = 0
 
     @property
     def key(self) -> str:
@@ -128,94 +124,76 @@ def _plain(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-def as_wrapper(page: Node) -> Node:
-    """A wrapper that fits one page: neighbours of one kind form a group."""
-    own = _plain("".join(p for p in page.parts if isinstance(p, str)))
-    node = Node(page.tag, page.names, text=own, size=0)
-    for child in page.children:
-        wrapped = as_wrapper(child)
-        if node.parts and node.parts[-1].key == wrapped.key:
-            node.parts[-1] = generalize(node.parts[-1], wrapped)
-            node.parts[-1].repeated = True
-        else:
-            node.parts.append(wrapped)
-    return node
+class Wrapper(NamedTuple):
+    """What all pages of a host have at one kind of element.
+
+    ``text`` is a digest of the element's own text, empty without text, and
+    None for a slot: text that differs between pages. ``varies`` tells
+    whether there is a slot here or further in.
+    """
+
+    text: str | None = ""
+    parts: dict[str, Wrapper] = {}
+    varies: bool = False
+
+
+SLOT = Wrapper(None, {}, True)
+
+
+def _digest(blocks: list[str]) -> str:
+    text = "\n".join(b for b in blocks if b)
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest() if text else ""
 
 
-def generalize(a: Node, b: Node) -> Node:
-    """The union-free expression that fits all that ``a`` and ``b`` fit.
+def as_wrapper(nodes: list[Node]) -> Wrapper:
+    """A wrapper that fits one page's elements of one kind. Menus, adverts
+    and the like are left out. Articles and text blocks are taken whole."""
+    if nodes[0].tag in WHOLE:
+        blocks: list[str] = []
+        for node in nodes:
+            _collect(node, False, blocks)
+        return Wrapper(_digest(blocks))
+    kinds: dict[str, list[Node]] = {}
+    for child in (c for node in nodes for c in node.children if not c.is_side(False)):
+        kinds.setdefault(child.key, []).append(child)
+    own = [_plain("".join(p for p in node.parts if isinstance(p, str))) for node in nodes]
+    return Wrapper(_digest(own), {key: as_wrapper(same) for key, same in kinds.items()})
 
-    Both sequences are read side by side. Texts that differ become a slot.
-    Where elements differ, one that continues the group before it is folded
-    into that group; otherwise everything up to the next element that both
-    have is optional.
+
+def generalize(a: Wrapper, b: Wrapper) -> Wrapper:
+    """The wrapper that fits all pages that ``a`` and ``b`` fit.
+
+    Texts that differ, or that only one side has, become a slot. An element
+    with slots in two kinds of children holds the main text as a whole, so it
+    becomes one slot. This keeps wrappers small, and their order and grouping
+    do not change the result.
     """
-    same = a.text is not None and a.text == b.text
-    size = a.size + b.size + (0 if same else len(a.text or "") + len(b.text or ""))
-    out = Node(a.tag, a.names, [], a.repeated or b.repeated, a.optional or b.optional, a.text if same else None, size)
-    left, right = list(a.parts), list(b.parts)
-
-    def put(node: Node, optional: bool) -> None:
-        if out.parts and out.parts[-1].key == node.key:
-            out.parts[-1] = generalize(out.parts[-1], node)
-            out.parts[-1].repeated = True
-        else:
-            node.optional |= optional
-            out.parts.append(node)
-
-    i = j = 0
-    while i < len(left) and j < len(right):
-        if left[i].key == right[j].key:
-            put(generalize(left[i], right[j]), False)
-            i, j = i + 1, j + 1
-            continue
-        ahead = [(n.key for n in right[j:]), (n.key for n in left[i:])]
-        in_right = next((k for k, key in enumerate(ahead[0]) if key == left[i].key), None)
-        in_left = next((k for k, key in enumerate(ahead[1]) if key == right[j].key), None)
-        if in_right is not None and (in_left is None or in_right <= in_left):
-            put(right[j], True)
-            j += 1
-        else:
-            put(left[i], True)
-            i += 1
-    for node in left[i:] + right[j:]:
-        put(node, True)
-    return out
-
-
-def _mass(node: Node, in_article: bool, slots: bool) -> int:
-    """Characters of a wrapper's slots, or of all its text."""
-    if node.is_side(in_article):
-        return 0
-    inside = in_article or node.tag == "article"
-    own = node.size if slots else node.size + len(node.text or "")
-    return own + sum(_mass(c, inside, slots) for c in node.parts)
-
-
-def main_path(wrapper: Node) -> list[str]:
-    """Keys from the page down to the element that holds the main text: as
-    long as one element holds most of what differs between pages, go in.
-    Pages that do not differ are judged by all their text."""
-    path, node, inside = [], wrapper, False
-    slots = _mass(wrapper, False, True) > 0
-    while node.parts:
-        masses = [_mass(c, inside, slots) for c in node.parts]
-        best = max(range(len(masses)), key=masses.__getitem__)
-        child = node.parts[best]
-        if child.tag in TEXT_BLOCKS or masses[best] == 0 or masses[best] < MAIN_SHARE * _mass(node, inside, slots):
+    if a.text != b.text:
+        return SLOT
+    none = Wrapper()
+    parts = {key: generalize(a.parts.get(key, none), b.parts.get(key, none)) for key in a.parts | b.parts}
+    varying = sum(p.varies for p in parts.values())
+    return SLOT if varying > 1 else Wrapper(a.text, parts, a.text is None or varying > 0)
+
+
+def main_path(wrapper: Wrapper) -> list[str]:
+    """Keys from the page down to the element that holds the main text: go in
+    as long as one kind of element holds all that differs between pages, and
+    stop at an article. Pages that do not differ are judged by all their text."""
+    path, node = [], wrapper if wrapper.varies else generalize(wrapper, Wrapper())
+    while node.text is not None and node.varies:
+        key, node = next((k, p) for k, p in node.parts.items() if p.varies)
+        if key.split(".")[0] in TEXT_BLOCKS:
             break
-        path.append(child.key)
-        node, inside = child, inside or child.tag == "article"
+        path.append(key)
     return path
 
 
-def infer_path(pages: list[str | None]) -> list[str]:
-    """Align the pages one after the other into a wrapper; see main_path."""
-    wrapper = None
-    for page in pages:
-        one = as_wrapper(parse(page))
-        wrapper = one if wrapper is None else generalize(wrapper, one)
-    return main_path(wrapper) if wrapper else []
+def infer_wrapper(pages: Iterable[str | None]) -> Wrapper | None:
+    """One wrapper for all pages; those without text teach nothing."""
+    wrappers = (as_wrapper([parse(page)]) for page in pages)
+    told = [w for w in wrappers if generalize(w, Wrapper()).varies]
+    return reduce(generalize, told) if told else None
 
 
 def main_text(page: str | None, path: list[str] | None) -> str:
@@ -224,7 +202,7 @@ def main_text(page: str | None, path: list[str] | None) -> str:
     root = parse(page)
     found = _follow(root, path or [])
     if not found:
-        found = _follow(root, infer_path([page]))
+        found = _follow(root, main_path(as_wrapper([root])))
     blocks: list[str] = []
     for node in found:
         _collect(node, "article" in {k.split(".")[0] for k in path or []}, blocks)
@@ -234,7 +212,7 @@ def main_text(page: str | None, path: list[str] | None) -> str:
 def _follow(root: Node, path: list[str]) -> list[Node]:
     at = [root]
     for key in path:
-        at = [c for node in at for c in node.children if c.key == key]
+        at = [c for node in at for c in node.children if c.key == key and not c.is_side(False)]
     return at
 
 
@@ -255,9 +233,9 @@ def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
     About ``sample`` pages of each host, drawn by a hash of page_id, are
-    aligned into a wrapper: a regular expression without unions that has
-    optional and repeated groups and text slots. It tells which element holds
-    what differs from page to page. That element's blocks, without menus,
+    aligned into a wrapper: the elements that they share, with slots for text
+    that differs. It tells which element holds all that differs from page to
+    page. That element's blocks, without menus,
     headers, footers, adverts, notices, forms and comments, are the text of
     every page of the host. Inside a block, white space becomes one space and
     character references are decoded.
@@ -273,7 +251,8 @@ def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     def infer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         ordered = rows.sort_values("page_id", kind="stable")
-        return pd.DataFrame({"host": [key[0]], "path": [infer_path(ordered["html"].to_list())]})
+        wrapper = infer_wrapper(ordered["html"])
+        return pd.DataFrame({"host": [key[0]], "path": [main_path(wrapper) if wrapper else []]})
 
     paths = materialized(drawn.groupBy("host").applyInPandas(infer, "host string, path array<string>"), "wrappers")
 

@@ -26,6 +26,17 @@ def test_main_text_of_hosts_and_odd_pages(spark):
     assert webpages.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_headline_and_lead_beside_the_body_are_kept(spark):
+    # Invented pages whose headline and lead stand outside the element with most text.
+    html = "<body><div class=top>Our site</div>{0}<h1>Title {1}</h1><p>lead {1}</p><div class=body><p>{2}</p></div>{3}</body>"
+    long = "long text " * 50
+    rows = [(i, "http://a.example/", html.format("<article>", i, f"{long}{i}", "</article>")) for i in range(5)]
+    rows += [(10 + i, "http://b.example/", html.format("<div class=post>", i, f"{long}{i}", "</div>")) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in webpages.extract_main_text(pages).collect()}
+    assert got == {k + i: f"Title {i}\nlead {i}\n{long}{i}" for k in (0, 10) for i in range(5)}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centre = draw.standard_normal((30, 16))
