@@ -8,13 +8,35 @@ from pyspark.sql import functions as F
 from shelfwise.plans.common import table
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-SECRET = r"""(?<=(?i:token|secret|password|api_key|apikey)["']?\s{0,2}[=:]\s{0,2}["']?)(?=[A-Za-z+/_-]*+\d)[A-Za-z0-9+/_-]{16,}+"""
-PHONE = r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+TOKEN = r"""(?<=(?i:token|secret|password|api_key|apikey)["']?\s{0,2}[=:]\s{0,2}["']?)(?=[A-Za-z+/_-]*+\d)[A-Za-z0-9+/_-]{16,}+"""
+_PASSWORD = r"""(?<=(?i:password)["']?[ \t]{0,2}[=:][ \t]{0,2}"""
+# Whatever is assigned to a password: all that stands in quotes, else up to a blank, without closing punctuation.
+PASSWORD = "|".join([
+    _PASSWORD + r"""\")[^\"\r\n]++(?=\")""",
+    _PASSWORD + r"""')[^'\r\n]++(?=')""",
+    _PASSWORD + r""")[^\s"'&<>]*[^\s"'&<>.,;:)\]}]""",
+])
+# Numbers with a country code or an area code in brackets.
+MARKED_PHONE = (
+    r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\d+])\(0\d{1,4}\)[ .-]?\d{3,8}(?:[ .-]\d{3,4})?(?!\d)"
+)
+# 555-123-4567 with or without 1 before it, and 10 to 14 digits in groups after a leading 0.
+NATIONAL_PHONE = r"(?<!\d)(?<!\d[.-])(?:{})(?![.-]?\d)".format(
+    "|".join([
+        r"(?:1[ .-])?[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}",
+        r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?! \d\d\b)",
+        r"(?=0(?: ?\d){9,13}(?! ?\d))(?:0[1-9]\d{0,3}(?: \d{3,8}){1,3}|00[1-9]\d{0,2}(?: \d{2,8}){2,4})",
+        r"(?=0(?:-?\d){9,13}(?!-?\d))(?:0[1-9]\d{0,3}(?:-\d{3,8}){1,3}|00[1-9]\d{0,2}(?:-\d{2,8}){2,4})",
+    ])
+)
+PHONE = f"{MARKED_PHONE}|{NATIONAL_PHONE}"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d)|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-CARD = r"(?<![\d-])(?:\d{13,19}|(?:\d{4}-){3}\d{4}|(?:\d{4} ){3}\d{4})(?![\d-])"
-ANY = "|".join([EMAIL, SECRET, PHONE, SOCIAL, DATE, ADDRESS, CARD])
+CARD = r"(?<![\d-])(?:\d{13,19}|(?:\d{4}-){3}\d{4}|(?:\d{4} ){3}\d{4}|\d{4}-\d{6}-\d{4,5}|\d{4} \d{6} \d{4,5})(?![\d-])"
+# The first group is an assigned secret.
+ANY = "|".join([EMAIL, f"({TOKEN}|{PASSWORD})", PHONE, SOCIAL, DATE, ADDRESS, CARD])
 
 ROUNDS = 8
 # Days from 1894-01-01 to 2099-12-31, as a product of two nearly equal factors.
@@ -104,8 +126,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^(?:\+?\d{1,3}[ .-]?(?=\()|\+\d{1,3}[ .-])?", 0)
+    """The country code stays, and so does the 0 before an area code."""
+    code = F.regexp_extract(value, r"^(?:\+?\d{1,3}[ .-]?(?=\()|\+\d{1,3}[ .-]|1[ .-]|\(?0)?", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _poured(rest, permute_characters(_digits(rest), key)))
 
@@ -126,20 +148,22 @@ def _date(value: Column, form: str, key: str) -> Column:
     return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(F.get(moved, F.lit(0)), form))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str, secret: Column | None = None) -> Column:
     """The pseudonym of one matched value, or the value itself when it fails
-    its check (Luhn digit, real date, octets up to 255)."""
+    its check (Luhn digit, real date, octets up to 255). Where ``secret``
+    holds, the value may have any form."""
     local = F.substring_index(value, "@", 1)
     whole = "^(?:{})$".format
     valid_octets = F.forall(F.split(value, r"\."), lambda o: o.cast("int") <= 255)
     return F.coalesce(
-        F.when(value.contains("@"), F.concat(permute_characters(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
+        F.when(F.lit(False) if secret is None else secret, permute_characters(value, key))
+        .when(value.contains("@"), F.concat(permute_characters(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
         .when(value.rlike(whole(r"(?:\d{1,3}\.){3}\d{1,3}")), F.when(valid_octets, _address(value, key)))
         .when(value.rlike(whole(r"\d{4}-\d\d-\d\d")), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(whole(r"\d\d\.\d\d\.\d{4}")), _date(value, "dd.MM.yyyy", key))
         .when(value.rlike(whole(r"\d\d/\d\d/\d{4}")), _date(value, "MM/dd/yyyy", key))
         .when(value.rlike(whole(r"\d{3}-\d\d-\d{4}")), _poured(value, permute_characters(_digits(value), key)))
-        .when(value.rlike(r"^\+|\("), _phone(value, key))
+        .when(value.rlike(whole(PHONE)), _phone(value, key))
         .when(value.rlike(whole(r"\d[\d -]{11,21}\d")), F.when(_luhn(_digits(value)), _card(value, key)))
         .otherwise(permute_characters(value, key)),
         value,
@@ -154,20 +178,27 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     form under a permutation that ``key`` selects: a value has the same
     pseudonym in every document, so records stay linked, and two values never
     share one. Numbers that fail their check are not personal data and stay.
-    Dates outside 1894 to 2099 stay as well.
+    Dates outside 1894 to 2099 stay as well. A phone number has a country
+    code, an area code in brackets, the groups of 555-123-4567, or a leading 0
+    and 10 to 14 digits in groups. Anything assigned to a password is a
+    secret; what is assigned to a token, secret or API key is one from 16
+    characters on, with a digit.
 
     Everything outside the values is unchanged. A NULL text stays NULL with
     n_found 0, and every row gives one row. The key appears in query plans;
     give each release its own and keep plans private.
     """
     text = F.col("text")
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    replaced = F.transform("_found", lambda v: pseudonym(v, key))
+    found = F.when(text.rlike("[0-9@]|(?i:password)"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    named = text.rlike("(?i:token|secret|password|api_?key)")
+    secrets = F.when(named & (F.size("_found") > 0), F.regexp_extract_all(text, F.lit(ANY), F.lit(1))).otherwise(F.array())
+    replaced = F.zip_with("_found", "_secrets", lambda v, s: pseudonym(v, key, F.coalesce(s != "", F.lit(False))))
     whole = F.array_join(F.zip_with(F.split("text", ANY, -1), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda c: c))
     some = F.coalesce(F.size("_found"), F.lit(0)) > 0
     return (
         docs.select("doc_id", "text", found.alias("_found"))
+        .withColumn("_secrets", secrets)
         .withColumn("_new", F.when(some, replaced))
         .select("doc_id", F.when(some, changed).otherwise(0).cast("long").alias("n_found"), F.when(some, whole).otherwise(text).alias("text"))
     )

@@ -147,6 +147,31 @@ def test_pseudonyms_keep_form_and_links(spark, odd, empty):
     assert pseudonyms.pseudonymize(empty, "k").count() == 0
 
 
+def test_private_values_of_every_form_go_and_lookalikes_stay(spark):
+    # Invented numbers and passwords.
+    phones = ["555-123-4567", "555.123.4567", "555 123 4567", "1-800-555-0199", "020 7946 0958", "(020) 7946 0958", "01632 960001"]
+    phones += ["01 99 00 12 34", "0171-1234567", "0044 20 7946 0958", "+44 20 7946 0958"]
+    cards = ["3782 822463 10005", "3782-822463-10005", "378282246310005"]
+    secrets = ["hunter2", "sunshine", "P@ss(w0rd", "1234567890123456", "999.999.999.999"]
+    private = [*phones, *cards, *secrets]
+    texts = [f"call {v}, please" for v in phones] + [f"pay {v}." for v in cards] + [f"password: {v}, ok" for v in secrets]
+    texts += ['{"password": "correct horse"}', "Password=abc&user=ann"]
+    stay = ["3782 822463 10006", "978-0-306-40615-7", "0-306-40615-2", "02139-4307", "1.555.123", "555-1234", "1 020 000 000", "12-555-123-4567-8"]
+    stay += ["555.123.4567.8", "2024 2025 2026", "0.123456789012", "the password is long", "token: word", "03 12 23 34 45 46"]
+    rows = [(i, t) for i, t in enumerate([*texts, *stay])]
+    got = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    for value, before, after in zip(private, texts, got):
+        assert value not in after and len(after) == len(before)
+        start = before.index(value)
+        assert (after[:start], after[start + len(value) :]) == (before[:start], before[start + len(value) :])
+    assert "correct" not in got[len(private)] and "horse" not in got[len(private)]
+    assert "=abc&" not in got[len(private) + 1] and got[len(private) + 1].endswith("&user=ann")
+    assert got[len(texts) :] == stay
+    # One number keeps one pseudonym, with a country code or without.
+    digits = ["".join(c for c in got[phones.index(v)] if c.isdigit()) for v in ("020 7946 0958", "+44 20 7946 0958")]
+    assert digits[0][1:] == digits[1][2:]
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_dir, odd, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = language.identify_documents(spark, f"{data_dir}/sf0.01").where("held_out").join(docs, "doc_id")
