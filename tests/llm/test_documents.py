@@ -128,6 +128,27 @@ def test_license_places(odd, spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_of_any_version_and_passages_of_license_texts(spark):
+    full = {}
+    for label, text in licenses.license_texts():
+        full.setdefault(label, text)
+    middle = {label: " ".join(text.split()[60:100]) for label, text in full.items() if label in ("mit", "bsd", "mpl", "isc", "unlicense")}
+    cases = [
+        ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", "cc-by-nc-sa"),
+        ("Licensed under CC BY 3.0", "cc-by"),
+        ("see https://creativecommons.org/licenses/by-nd/2.0/", "cc-by-nd"),
+        ("subject to the terms of the Mozilla Public License, v. 2.0", "mpl"),
+        ("the BSD 3-Clause License", "bsd"),
+        ("A license to kill, under the terms of the deal, and the creative commons by the park", ""),
+        *((f"some words before {text} and after", label) for label, text in full.items() if label in ("mit", "bsd", "isc", "unlicense", "cc0")),
+        *((f"some words before {text} and after", label) for label, text in middle.items()),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [(t[:60], got[i]) for i, (t, _) in enumerate(cases)] == [(t[:60], label) for t, label in cases]
+
+
 def test_pseudonyms_keep_form_and_links(spark, odd, empty):
     # Invented numbers, addresses and names.
     card, bad_card = "4845168114407329", "9807915762804490"
