@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans.common import materialized, table
 
-SAMPLE = 24
+HOSTS_HELD = 2_000
 DEEPEST = 200
 
 _ATTRIBUTES = r"""((?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^'">])*+)"""
@@ -229,32 +230,60 @@ def _collect(node: Node, in_article: bool, blocks: list[str]) -> None:
             _collect(part, inside, blocks)
 
 
-def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def _packed(wrapper: Wrapper) -> str:
+    return json.dumps(wrapper)
+
+
+def _unpacked(packed: str) -> Wrapper:
+    def made(text: str | None, parts: dict, varies: bool) -> Wrapper:
+        return Wrapper(text, {key: made(*part) for key, part in parts.items()}, varies)
+
+    return made(*json.loads(packed))
+
+
+def partial_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(host, wrapper): one wrapper for all pages of a host in these batches,
+    or a few of them when there are more than HOSTS_HELD hosts."""
+    held: dict[str, Wrapper] = {}
+
+    def rows() -> pd.DataFrame:
+        return pd.DataFrame({"host": list(held), "wrapper": [_packed(w) for w in held.values()]}, dtype=object)
+
+    for batch in batches:
+        for host, page in zip(batch["host"], batch["html"]):
+            if wrapper := infer_wrapper([page]):
+                held[host] = generalize(held[host], wrapper) if host in held else wrapper
+            if len(held) >= HOSTS_HELD:
+                yield rows()
+                held.clear()
+    yield rows()
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    About ``sample`` pages of each host, drawn by a hash of page_id, are
-    aligned into a wrapper: the elements that they share, with slots for text
-    that differs. It tells which element holds all that differs from page to
-    page. That element's blocks, without menus,
+    All pages of a host are aligned into a wrapper: the elements that they
+    share, with slots for text that differs. It tells which element holds all
+    that differs from page to page. That element's blocks, without menus,
     headers, footers, adverts, notices, forms and comments, are the text of
     every page of the host. Inside a block, white space becomes one space and
     character references are decoded.
 
+    Each task folds its pages into one wrapper per host; only these are
+    shuffled and merged.
+
     A NULL or empty page has an empty text. Pages without a url form a host
     of their own. Every row gives one row, repeated rows included.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    sizes = materialized(hosted.groupBy("host").agg(F.count(F.lit(1)).alias("_n")), "pages_per_host")
-    chance = F.pmod(F.xxhash64("page_id", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
-    drawn = hosted.join(sizes, "host").where(chance * F.col("_n") < sample).select("host", "page_id", "html")
 
-    def infer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ordered = rows.sort_values("page_id", kind="stable")
-        wrapper = infer_wrapper(ordered["html"])
-        return pd.DataFrame({"host": [key[0]], "path": [main_path(wrapper) if wrapper else []]})
+    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        wrapper = reduce(generalize, map(_unpacked, rows["wrapper"]))
+        return pd.DataFrame({"host": [key[0]], "path": [main_path(wrapper)]})
 
-    paths = materialized(drawn.groupBy("host").applyInPandas(infer, "host string, path array<string>"), "wrappers")
+    partial = hosted.select("host", "html").mapInPandas(partial_wrappers, "host string, wrapper string")
+    paths = materialized(partial.groupBy("host").applyInPandas(merge, "host string, path array<string>"), "wrappers")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -37,6 +37,16 @@ def test_headline_and_lead_beside_the_body_are_kept(spark):
     assert got == {k + i: f"Title {i}\nlead {i}\n{long}{i}" for k in (0, 10) for i in range(5)}
 
 
+def test_what_only_one_page_of_a_large_host_has_is_kept(spark):
+    # Invented pages: one of 400 has its text in another element.
+    html = "<body><div class=a><p>{0}</p></div><div class=b><p>{1}</p></div></body>"
+    rows = [(i, "http://a.example/", html.format(f"text {i}", "see more")) for i in range(400)]
+    rows[237] = (237, "http://a.example/", html.format("text 237", "the rest of it"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    got = {r.page_id: r.text for r in webpages.extract_main_text(pages).collect()}
+    assert got == {i: f"text {i}\n" + ("the rest of it" if i == 237 else "see more") for i in range(400)}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centre = draw.standard_normal((30, 16))
