@@ -115,6 +115,36 @@ def test_repeated_passages_go_from_later_documents(spark, odd, empty):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_windows_with_one_digest_but_other_words_stay(spark, monkeypatch):
+    # Invented texts. The first digest of one window is made the same in two of them.
+    texts = [" ".join(f"{i}w{k}" for k in range(200)) for i in range(6)]
+    texts.append(f"new {texts[2]}")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    whole = passages.window_digests
+
+    def colliding(words, window, *seed):
+        digests = whole(words, window, *seed)
+        if words[0] in (b"1w0", b"3w0") and not any(seed):
+            digests[50] = 7
+        return digests
+
+    monkeypatch.setattr(passages, "window_digests", colliding)
+    for size in (50, 1_000_000):
+        got = {r.doc_id: r.n_removed for r in passages.remove_repeats(docs, batch_windows=size).collect()}
+        assert got == {**dict.fromkeys(range(6), 0), 6: 200}
+
+
+def test_digests_reach_their_shard_whole():
+    digests = np.array([5 << 56, 6 << 56, 5, 261, (1 << 64) - 1], dtype=np.uint64)
+    for shards in (1, 255, 256, 3000):
+        rows = passages._batch_rows(0, [(1, 5, np.arange(5), digests)], shards, False).iloc[1:]
+        sent = [
+            int.from_bytes(r.digests[k * w : (k + 1) * w], "little") * shards + r.shard
+            for r in rows.itertuples() for w in [len(r.digests) // r.n] for k in range(r.n)
+        ]
+        assert sorted(sent) == sorted(map(int, digests))
+
+
 def test_license_places(odd, spark, empty):
     texts = ["The MIT License, mit-license", "GNU General\nPublic License", "Licensed under CC BY-NC 4.0.", "mit mit license"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
