@@ -171,9 +171,18 @@ def held_out() -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text shows no language."""
-    predict = predictor(docs.sparkSession, train(docs.where(~held_out())))
-    return docs.where(predict("text")["lang_pred"] != UNKNOWN)
+    """``docs`` without the rows whose text shows no language: NULL, or no
+    letters. The scores decide which language a text has, not whether it
+    stays. When no row teaches a language, texts with letters stay too."""
+    model = train(docs.where(~held_out()))
+    if model.langs:
+        return docs.where(predictor(docs.sparkSession, model)("text")["lang_pred"] != UNKNOWN)
+
+    @F.pandas_udf("boolean")
+    def has_letters(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+
+    return docs.where(has_letters("text"))
 
 
 def identify_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -223,6 +223,12 @@ def test_private_values_of_every_form_go_and_lookalikes_stay(spark):
     assert digits[0][1:] == digits[1][2:]
 
 
+def test_texts_with_letters_stay_without_any_known_language(odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    for docs in (odd, unlabelled):
+        assert {r.doc_id for r in language.keep_identified(docs).collect()} == set(range(len(ODD))) - {0, 1, 2, 7}
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_dir, odd, empty):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = language.identify_documents(spark, f"{data_dir}/sf0.01").where("held_out").join(docs, "doc_id")
