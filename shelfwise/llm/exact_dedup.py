@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.lookup import attach, free_name
 from shelfwise.plans.common import materialized, table
 
 
@@ -48,15 +49,13 @@ def exact_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` does not keep."""
-    dropped = (
-        exact_duplicates(docs)
-        .where(~F.col("kept"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    )
-    dropped = materialized(dropped.distinct(), "dropped_copies")
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (digest == dropped["_sha"]), "left_anti")
+    """``docs`` without the rows that :func:`exact_duplicates` does not keep.
+    Of the texts, only those that may be dropped are shuffled."""
+    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id", "text_sha256", F.lit(True)).distinct()
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    name = free_name(docs)
+    marked = attach(docs, materialized(dropped, "dropped_copies"), [F.col("doc_id"), digest], F.lit(False), name)
+    return marked.where(~F.col(name)).drop(name)
 
 
 def find_exact_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ def _spot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITS))
 
 
+def free_name(df: DataFrame) -> str:
+    """A name that no column of ``df`` has."""
+    return "_" + "_".join(df.columns)
+
+
 def attach(docs: DataFrame, listed: DataFrame, keys: list[Column], default: Column, name: str) -> DataFrame:
     """``docs`` with a column ``name``: the value that ``listed`` has for the
     row's ``keys``, or ``default`` for a row that is not listed.

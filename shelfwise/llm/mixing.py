@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.lookup import attach, free_name
 from shelfwise.plans.common import materialized, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 OFFSET_STEPS = 1 << 16
+LARGEST_SOURCES = 1000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -106,16 +108,28 @@ def mix_sources(
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every row repeated as often as :func:`mix_sources` takes
-    it. Rows equal in doc_id, source and size are taken alike."""
-    taken = mix_sources(docs, **options).groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
-    taken = materialized(taken.where("copies > 0"), "documents_taken").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")
-    )
-    size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(WORD))
-    same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"]) & (size == taken["_size"])
-    place = "_" + "_".join(docs.columns)  # a name that no column has
-    repeated = F.explode(F.sequence(F.lit(1), taken["_copies"])).alias(place)
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], repeated).drop(place)
+    it. Rows equal in doc_id, source and size are taken alike.
+
+    Most documents of a source are taken equally often. These numbers are
+    broadcast for the LARGEST_SOURCES, and only documents that may be taken
+    more or less often are shuffled to find out."""
+    key = ["doc_id", "source", "size"]
+    copies = materialized(mix_sources(docs, **options).groupBy(*key).agg(F.max("copies").alias("copies")), "copies_taken")
+    often = copies.groupBy("source", "copies").agg(F.count(F.lit(1)).alias("n"))
+    often = often.groupBy("source").agg(F.max_by("copies", F.struct("n", "copies")).alias("usual"), F.sum("n").alias("n"))
+    often = materialized(often.orderBy(F.desc("n"), "source").limit(LARGEST_SOURCES).select("source", "usual"), "usual_copies")
+    usual = F.coalesce(F.col("usual"), F.lit(1))
+    same = F.col("c.source").eqNullSafe(F.col("o.source"))
+    unusual = copies.alias("c").join(F.broadcast(often.alias("o")), same, "left").where(F.col("copies") != usual)
+
+    name = free_name(docs)
+    often = F.broadcast(often.toDF(f"{name}_of", f"{name}_usual"))
+    known = docs.join(often, F.col("source").eqNullSafe(F.col(f"{name}_of")), "left").drop(f"{name}_of")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    listed = materialized(unusual.select(*[f"c.{c}" for c in key], "copies"), "unusual_copies")
+    taken = attach(known, listed, [F.col("doc_id"), F.col("source"), size], F.coalesce(f"{name}_usual", F.lit(1)), name)
+    repeated = F.explode(F.sequence(F.lit(1).cast("long"), F.col(name))).alias(f"{name}_at")
+    return taken.where(F.col(name) > 0).select("*", repeated).drop(name, f"{name}_usual", f"{name}_at")
 
 
 def mix_documents(spark: SparkSession, table_dir: str) -> DataFrame:
