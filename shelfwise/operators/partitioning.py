@@ -49,26 +49,35 @@ def salted_join(
     return b.join(s, on + ["_salt"], how).drop("_salt")
 
 
-def with_group_value(rows: DataFrame, key: str, value: Column, name: str, most: float) -> DataFrame:
-    """``rows`` with the aggregate ``value`` over all rows of the same
-    ``key`` as column ``name``.
+def join_by_size(rows: DataFrame, values: DataFrame, key: str, size: str, most: float = 1_000_000, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``values``, which has one row per ``key`` and the
+    number of its ``rows`` in column ``size``.
 
-    A plain join of rows to their groups' values puts a hot key into one
-    task. Here the values of keys with more than ``most`` rows are broadcast,
-    and the rows of those keys are spread over all tasks. The caller bounds
-    the broadcast: at most (number of rows) / ``most`` keys can be that
-    large. Rows with a NULL key get NULL.
+    A plain join puts a hot key into one task. Here the values of keys with
+    more than ``most`` rows are broadcast, and the rows of those keys are
+    spread over all tasks. At most (number of rows) / ``most`` keys can be
+    that large. ``how`` may be ``inner`` or ``left``.
     """
-    groups = rows.groupBy(key).agg(value.alias(name), F.count(F.lit(1)).alias("_rows"))
-    hot = groups.where(F.col("_rows") > most).select(key, F.struct(name).alias("_hot"))
+    columns = [c for c in values.columns if c != key]
+    hot = values.where(F.col(size) > most).select(key, F.struct(*columns).alias("_hot"))
     # Not a constant: Spark would fold it and deal the rows by key alone.
     whole = F.xxhash64(key)
-    rest = groups.where(F.col("_rows") <= most).select(key, whole.alias("_part"), name)
+    rest = values.where(F.col(size) <= most).select(key, whole.alias("_part"), F.struct(*columns).alias("_rest"))
     spread = F.col("_hot").isNotNull() | F.col(key).isNull()
     part = F.when(spread, F.xxhash64(*rows.columns)).otherwise(whole)
-    marked = rows.join(F.broadcast(hot), key, "left").withColumn("_part", part)
-    found = F.when(F.col("_hot").isNull(), F.col(name)).otherwise(F.col("_hot")[name])
-    return marked.join(rest, [key, "_part"], "left").select(*rows.columns, found.alias(name))
+    joined = rows.join(F.broadcast(hot), key, "left").withColumn("_part", part).join(rest, [key, "_part"], "left")
+    joined = joined.withColumn("_found", F.coalesce("_hot", "_rest"))
+    if how == "inner":
+        joined = joined.where(F.col("_found").isNotNull())
+    return joined.select(*rows.columns, *[F.col("_found")[c].alias(c) for c in columns])
+
+
+def with_group_value(rows: DataFrame, key: str, value: Column, name: str, most: float) -> DataFrame:
+    """``rows`` with the aggregate ``value`` over all rows of the same
+    ``key`` as column ``name``. Rows with a NULL key get NULL. For ``most``
+    see :func:`join_by_size`."""
+    groups = rows.groupBy(key).agg(value.alias(name), F.count(F.lit(1)).alias("_rows"))
+    return join_by_size(rows, groups, key, "_rows", most, "left").drop("_rows")
 
 
 def block_count(rows: Column, block_rows: int) -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.partitioning import block_count, hash_block, salted_join
+from shelfwise.operators.partitioning import block_count, hash_block, join_by_size
 
 DEFAULT_BLOCK_ROWS = 4096
 
@@ -60,10 +60,9 @@ def with_counts(postings: DataFrame) -> DataFrame:
     """Replace ``n`` by the actual number of postings per word.
 
     Stored indexes may carry document frequencies from another run; block
-    sizes must agree on both join sides, so they are recounted here. A word
-    may be in nearly every document, so the join back is salted."""
+    sizes must agree on both join sides, so they are recounted here."""
     counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return salted_join(postings.drop("n"), counts, ["word"], salt_by=["doc"])
+    return join_by_size(postings.drop("n"), counts, "word", "n")
 
 
 def term_pairs(

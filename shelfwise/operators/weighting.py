@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.stopwords import INDEX_STOP
 from shelfwise.functions.text import normalize_for_index, split_index_tokens
 from shelfwise.operators.corpus import explode_tokens, index_token_arrays, n_docs
-from shelfwise.operators.partitioning import salted_join
+from shelfwise.operators.partitioning import join_by_size
 
 INDEX_COLUMNS = ["word", "doc", "tf", "df", "idf", "tfidf"]
 
@@ -45,6 +45,13 @@ def inverse_document_frequency(dfs: DataFrame, n: Column) -> DataFrame:
     return dfs.select("word", "df", smoothed_idf(F.col("df").cast("double"), n.cast("double")).alias("idf"))
 
 
+def weigh(postings: DataFrame, dfs: DataFrame, n: Column) -> DataFrame:
+    """The index (word, doc, tf, df, idf, tfidf) of ``postings`` (word, doc,
+    tf), given their document frequencies and the number of documents."""
+    joined = join_by_size(postings, inverse_document_frequency(dfs, n), "word", "df")
+    return joined.select("word", "doc", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+
+
 def corpus_terms(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
     """(doc, word): one row per kept index token of a prepared corpus.
 
@@ -95,10 +102,7 @@ def tfidf_index(
     counted = stage(counted) if stage is not None else counted.persist(StorageLevel.MEMORY_AND_DISK)
     n = counted.where(F.col("word").isNull()).agg(F.count(F.lit(1))).scalar()
     tf = counted.where(F.col("word").isNotNull())
-    vocab = inverse_document_frequency(document_frequency(tf), n)
-    return salted_join(tf, vocab, ["word"], salt_by=["doc"]).select(
-        "word", "doc", "tf", "df", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")
-    )
+    return weigh(tf, document_frequency(tf), n)
 
 
 def vocabulary_top_terms(vocab: DataFrame, k: int = 100) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfwise.operators.ranking import recommend, recommend_one
 from shelfwise.operators.graph import component_groups
 from shelfwise.operators.quality import validate_listing
 from shelfwise.operators.similarity import cosine_of_documents, cosine_similarity, similar_pairs, unit_postings
+from shelfwise.operators.upkeep import current_index, refresh_index
 from shelfwise.plans.common import (
     BOOK_FOLDER,
     materialized,
@@ -97,6 +98,18 @@ def build_tfidf_index_from_folder(spark: SparkSession, table_dir: str, out: str
     return spark.read.parquet(path)
 
 
+def refresh_index_after_changes(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """(word, doc, earlier_tf, tf): every posting that changed between the
+    earlier listing of the folder and the current one. The store at ``out``
+    first gets the earlier state, then is brought up to date; its index, also
+    written to ``{out}/index``, equals one built from the current folder."""
+    store = output_path(spark, "kept_index", out)
+    refresh_index(spark, table(spark, table_dir, "earlier_text_files"), BOOK_FOLDER, store)
+    changes = refresh_index(spark, table(spark, table_dir, "text_files"), BOOK_FOLDER, store)
+    write_index(current_index(spark, store), f"{store}/index")
+    return changes
+
+
 def index_without_empty_token(spark: SparkSession, table_dir: str) -> DataFrame:
     """The index where the empty string is not a term (N unchanged)."""
     return folder_index(spark, table_dir, keep_empty=False)

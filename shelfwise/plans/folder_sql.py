@@ -122,6 +122,13 @@ INVERSE_DOCUMENT_FREQUENCY_SQL = _FOLDER_INDEX["idf"]
 TFIDF_INDEX_SQL = _FOLDER_INDEX["index"]
 INDEX_WITHOUT_EMPTY_TOKEN_SQL = _FOLDER_INDEX["index_no_empty"]
 
+_EARLIER_TF = index_sqls(PREPARE_CORPUS_SQL.replace("text_files", "earlier_text_files"))["tf"]
+REFRESH_INDEX_AFTER_CHANGES_SQL = f"""
+SELECT word, doc, coalesce(e.tf, 0) AS earlier_tf, coalesce(n.tf, 0) AS tf
+FROM ({_EARLIER_TF}) e FULL JOIN ({TERM_FREQUENCY_SQL}) n USING (word, doc)
+WHERE coalesce(e.tf, 0) <> coalesce(n.tf, 0)
+"""
+
 VOCABULARY_TOP_TERMS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY df DESC, word) AS INTEGER) AS rank, word, df, idf
 FROM ({INVERSE_DOCUMENT_FREQUENCY_SQL})
