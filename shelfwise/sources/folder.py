@@ -1,8 +1,8 @@
 """Book folders as corpora.
 
 A folder listing has Spark's ``binaryFile`` schema: ``path``,
-``modification_time``, ``length`` and ``content``. It can come straight from
-``spark.read.format("binaryFile")`` or from a stored listing table; either way
+``modification_time``, ``length`` and ``content``. It can come from
+``list_folder`` or from a stored listing table; either way
 the corpus is derived with built-in expressions, one row per file, in
 parallel across the listing's partitions.
 """
@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import decode_lenient, fold_line_ends
 from shelfwise.operators.partitioning import balance
+from shelfwise.sources.files import FolderFiles
 
 
-def list_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """List the files directly in ``path`` as a binaryFile table.
-
-    Spark's file source skips zero-byte files and names starting with ``_``
-    or ``.``; use a stored listing table where those must be kept.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
+def list_folder(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+    """The files directly in ``path`` whose name ends in ``suffix``, with the
+    columns of Spark's ``binaryFile``. Unlike there, empty files and names
+    starting with ``_`` or ``.`` are read too."""
+    spark.dataSource.register(FolderFiles)
+    return spark.read.format("folder_files").option("suffix", suffix).load(path)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +31,10 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     such file."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    corpus = corpus_from_listing(list_folder(spark, folder), files.makeQualified(path).toString())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no folder {folder}")
+    whole = files.makeQualified(path).toString()
+    corpus = corpus_from_listing(list_folder(spark, whole, ".txt"), whole)
     if corpus.select("doc").isEmpty():
         raise FileNotFoundError(f"no .txt file in {folder}")
     return corpus

@@ -1,13 +1,13 @@
 """A real folder of book files, read and carried through to recommendations."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strip_space
 from shelfwise.operators.graph import connected_components
 from shelfwise.plans.folder import recommend_from_files
-from shelfwise.sources.folder import read_folder
+from shelfwise.sources import files
+from shelfwise.sources.folder import list_folder, read_folder
 
 
 @pytest.fixture
@@ -27,10 +27,31 @@ def test_plain_path_and_scheme_give_the_same_corpus(spark, books):
     assert {tuple(r) for r in read_folder(spark, f"file:{books}").collect()} == want
 
 
+def test_every_file_name_and_empty_files_are_read(spark, tmp_path):
+    names = ["_a.txt", ".b.txt", "50% off.txt", "a%20b.txt", "#1.txt", "c?d*{e}.txt", "q\\x.txt", "empty.txt", "é ü.txt", "x:y.txt"]
+    for name in [*names, "other.TXT", "notes.md"]:
+        (tmp_path / name).write_text("" if name == "empty.txt" else f"in {name}")
+    (tmp_path / "sub.txt").mkdir()
+    want = {(n, "" if n == "empty.txt" else f"in {n}") for n in names}
+    for folder in (str(tmp_path), f"{tmp_path}/", f"file:{tmp_path}", f"file://{tmp_path}"):
+        assert {tuple(r) for r in read_folder(spark, folder).collect()} == want
+    listed = {r.path: r.length for r in list_folder(spark, str(tmp_path)).select("path", "length").collect()}
+    assert len(listed) == len(names) + 2 and listed[f"{tmp_path}/empty.txt"] == 0
+
+
+def test_files_are_dealt_into_groups(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "TASK_BYTES", 100)
+    monkeypatch.setattr(files, "OPEN_BYTES", 10)
+    for i in range(20):
+        (tmp_path / f"{i:02}.txt").write_text("x" * 40)
+    groups = files.FolderReader({"path": str(tmp_path)}).partitions()
+    assert [len(g.files) for g in groups] == [2] * 10
+
+
 def test_missing_or_empty_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         read_folder(spark, str(tmp_path / "none")).collect()
-    with pytest.raises((FileNotFoundError, AnalysisException)):
+    with pytest.raises(FileNotFoundError):
         read_folder(spark, str(tmp_path)).collect()
 
 
