@@ -1,4 +1,4 @@
-"""Statistics that may be estimated, and recommendations that may be.
+"""Statistics that may be estimated.
 
 Sketches (HyperLogLog++, quantile summaries) merge map-side. Where the exact
 answer costs no more than an estimate, it is given.
@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import index_terms
-from shelfwise.operators.ranking import recommend
-from shelfwise.operators.similarity import DEFAULT_BLOCK_ROWS, cosine_similarity
 from shelfwise.operators.weighting import corpus_terms
 
 
@@ -42,12 +40,3 @@ def token_count_quantiles(corpus: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("n_tokens").cast("long").alias("n_tokens"),
     )
-
-
-def approximate_recommendations(unit: DataFrame, k: int = 10, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """(doc1, rank, doc2, similarity): the top ``k`` per document.
-
-    The blocked self-join answers exactly at every size. Cheaper candidate
-    searches drop postings of frequent words or cut lists of neighbours, and
-    with them pairs that belong to the answer."""
-    return recommend(cosine_similarity(unit, block_rows=block_rows), k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx as A
 from shelfwise.operators.clustering import spherical_kmeans
+from shelfwise.operators.nearest import recommend_all
 from shelfwise.operators.similarity import similar_pairs, unit_postings
 from shelfwise.operators.weighting import tfidf_index
 from shelfwise.plans.common import materialized, prepared_folder, staged
@@ -38,8 +39,8 @@ def approx_similar_pairs(spark: SparkSession, table_dir: str, threshold: float =
 
 
 def approx_recommendations(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` per folder document."""
-    return A.approximate_recommendations(_unit(spark, table_dir), k)
+    """Top ``k`` per folder document. The bounded search behind it is exact."""
+    return recommend_all(_unit(spark, table_dir), k)
 
 
 def cluster_books(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:

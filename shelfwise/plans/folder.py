@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import corpus as C
 from shelfwise.operators import keywords as K
 from shelfwise.operators import weighting as W
+from shelfwise.operators.nearest import recommend_all
 from shelfwise.operators.ranking import recommend, recommend_one
 from shelfwise.operators.graph import component_groups
 from shelfwise.operators.quality import validate_listing
@@ -159,7 +160,9 @@ def recommend_without_empty_token(spark: SparkSession, table_dir: str, book: str
 
 
 def recommend_from_folder_all(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
-    return recommend(folder_similarities(spark, table_dir), k)
+    """The ``k`` documents most similar to every folder document. Pairs that a
+    document's ``k``-th best score rules out are not scored."""
+    return recommend_all(materialized(unit_postings(folder_index(spark, table_dir)), "unit_postings"), k)
 
 
 def keyword_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
