@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
 from shelfwise.operators.corpus import prepare_corpus
+from shelfwise.operators.listings import list_movements, missing_books
 from shelfwise.operators.keywords import keyword_summary
-from shelfwise.operators.ranking import recommend
-from shelfwise.operators.similarity import cosine_similarity, unit_postings
+from shelfwise.operators.nearest import recommend_all
+from shelfwise.operators.similarity import unit_postings
 from shelfwise.operators.weighting import tfidf_index
 from shelfwise.plans.common import (
     BOOK_FOLDER,
     BOOK_HOST,
     HREF_SUFFIX,
     ID_URL_TEMPLATE,
+    folder_corpus,
     materialized,
     output_path,
     staged,
@@ -126,7 +128,24 @@ def keyword_summary_for_fetched_books(spark: SparkSession, table_dir: str) -> Da
 
 
 def recommend_for_fetched_corpus(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
-    return recommend(cosine_similarity(unit_postings(fetched_index(spark, table_dir))), k)
+    return recommend_all(materialized(unit_postings(fetched_index(spark, table_dir)), "unit_postings"), k)
+
+
+def top_list_movements(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(period, day, href, rank, previous_rank): every book on a top list with
+    its place on the list of the latest earlier day that has one."""
+    pages = _pages(spark, table_dir)
+    return list_movements(pages, materialized(C.extract_list_items(pages), "list_items"))
+
+
+def listed_books_not_in_folder(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(item_id, pages, attempts, last_status): books on the listing pages
+    that the folder has under none of their names, to download next."""
+    by_id = _id_manifest(spark, table_dir).select("page_id", "item_id", "url", "doc")
+    item = F.regexp_extract("href", r"^/ebooks/([0-9]+)\z", 1)
+    by_href = _href_manifest(spark, table_dir).select("page_id", item.alias("item_id"), "url", "doc").where("item_id <> ''")
+    entries = materialized(by_id.unionByName(by_href), "listed_books")
+    return missing_books(entries, folder_corpus(spark, table_dir), _responses(spark, table_dir))
 
 
 def update_folder_from_fetches(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ from shelfwise.operators.requests import (
     recommendation_hits,
     validate_requests as classify,
 )
-from shelfwise.plans.common import BOOK_FOLDER, folder_corpus, output_path, table
+from shelfwise.operators.search import closest_names
+from shelfwise.plans.common import BOOK_FOLDER, folder_corpus, materialized, output_path, table
 from shelfwise.sources.folder import file_content
 from shelfwise.sources.tables import dedupe_pairs, write_table
 
@@ -89,3 +90,13 @@ def evaluate_recommendations(spark: SparkSession, table_dir: str, k: int = 10) -
     return recommendation_hits(
         table(spark, table_dir, "book_requests"), dedupe_pairs(table(spark, table_dir, "similarity_edges")), k
     )
+
+
+def suggest_books_for_unmatched_names(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """(name, rank, doc, score): for every requested name that no file has,
+    the ``k`` files whose names are most like it."""
+    asked = table(spark, table_dir, "book_requests").where(F.col("command").isin("recommend", "summarize"))
+    names = asked.select(F.col("book").alias("name")).where("name IS NOT NULL").distinct()
+    docs = materialized(folder_corpus(spark, table_dir).select("doc"), "file_names")
+    unknown = names.join(docs, F.col("name") == F.col("doc"), "left_anti")
+    return closest_names(unknown, docs, k)

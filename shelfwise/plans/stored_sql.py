@@ -1,7 +1,14 @@
 """Reference SQL (DuckDB dialect) for the jobs over the stored index, the
 stored matrix and the request log."""
 
-from shelfwise.plans.folder_sql import INVERSE_DOCUMENT_FREQUENCY_SQL, READ_ANY_FILE_SQL, READ_TEXT_FOLDER_SQL, keyword_sqls
+from shelfwise.plans.folder_sql import (
+    INVERSE_DOCUMENT_FREQUENCY_SQL,
+    PY_SPACE,
+    READ_ANY_FILE_SQL,
+    READ_TEXT_FOLDER_SQL,
+    index_sqls,
+    keyword_sqls,
+)
 
 _BOOK = "The Midnight Cipher of Halholt.txt"
 
@@ -163,3 +170,31 @@ t AS (SELECT a.request_id, any_value(a.book) AS book,
 SELECT book, count(*) AS trials, count(rank) AS hits, avg(coalesce(1.0 / rank, 0)) AS mean_reciprocal_rank
 FROM t LEFT JOIN ({RECOMMEND_ALL_BOOKS_SQL}) k ON k.doc1 = book AND k.doc2 = next GROUP BY book
 """
+
+# Names and file names as (doc, text): trimmed, without a final ".txt".
+_FILE_NAMES = f"SELECT doc, doc AS text FROM ({READ_TEXT_FOLDER_SQL})"
+_UNKNOWN_NAMES = f"""
+SELECT DISTINCT book AS doc, book AS text FROM book_requests
+WHERE command IN ('recommend', 'summarize') AND book IS NOT NULL AND book NOT IN (SELECT doc FROM ({_FILE_NAMES}))
+"""
+
+
+def _name_counts(names_sql: str) -> str:
+    cut = f"regexp_replace(regexp_replace(text, '^{PY_SPACE}+|{PY_SPACE}+$', '', 'g'), '\\.[tT][xX][tT]$', '')"
+    return index_sqls(f"SELECT doc, {cut} AS text FROM ({names_sql})")["tf"]
+
+
+SUGGEST_BOOKS_FOR_UNMATCHED_NAMES_SQL = f"""
+WITH d AS (SELECT * FROM ({_name_counts(_FILE_NAMES)}) WHERE word <> ''),
+q AS (SELECT * FROM ({_name_counts(_UNKNOWN_NAMES)}) WHERE word <> ''),
+n AS (SELECT count(*) AS n FROM ({_FILE_NAMES})),
+f AS (SELECT word, count(*) AS df FROM d GROUP BY word),
+dw AS (SELECT doc, word, tf * (ln((n + 1) / (df + 1)) + 1) AS w FROM d JOIN f USING (word), n),
+qw AS (SELECT doc AS name, word, tf * (ln((n + 1) / (coalesce(df, 0) + 1)) + 1) AS w FROM q LEFT JOIN f USING (word), n),
+dn AS (SELECT doc, sqrt(sum(w * w)) AS l FROM dw GROUP BY doc),
+qn AS (SELECT name, sqrt(sum(w * w)) AS l FROM qw GROUP BY name),
+s AS (SELECT name, doc, sum(qw.w * dw.w) / any_value(qn.l * dn.l) AS score
+      FROM qw JOIN dw USING (word) JOIN qn USING (name) JOIN dn USING (doc) GROUP BY name, doc)
+SELECT name, row_number() OVER (PARTITION BY name ORDER BY round(score, 9) DESC, doc)::int AS rank, doc, score
+FROM s QUALIFY rank <= 10
+"""

@@ -24,6 +24,7 @@ CASES = [
     (R.recommend_for_reader, S.RECOMMEND_FOR_READER_SQL),
     (R.readers_also_asked, S.READERS_ALSO_ASKED_SQL),
     (R.evaluate_recommendations, S.EVALUATE_RECOMMENDATIONS_SQL),
+    (R.suggest_books_for_unmatched_names, S.SUGGEST_BOOKS_FOR_UNMATCHED_NAMES_SQL),
     (T.index_drift_report, S.INDEX_DRIFT_REPORT_SQL),
 ]
 
