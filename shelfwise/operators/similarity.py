@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.partitioning import block_count, hash_block, join_by_size
+from shelfwise.sources.stages import materialized
 
 DEFAULT_BLOCK_ROWS = 4096
 
@@ -231,9 +232,11 @@ def similar_to_documents(
 
     A match holds a word of the query document's prefix (see
     :func:`prefix_postings`). These rare words name the candidates, and only
-    the postings of query documents and candidates are weighed and scored."""
-    wanted = queries.select("doc").distinct()
-    prefix = prefix_postings(unit_postings(index.join(wanted, "doc", "left_semi")), threshold)
+    the postings of query documents and candidates are weighed and scored.
+    Each of these is stored once, so ``index`` is read three times."""
+    wanted = materialized(queries.select("doc").distinct(), "query_documents")
+    own = materialized(index.join(wanted, "doc", "left_semi"), "query_postings")
+    prefix = prefix_postings(unit_postings(own), threshold)
     n_left = wanted.agg(F.count(F.lit(1))).scalar()
     candidates = (
         term_pairs(prefix, raw_postings(index), block_rows, left_docs=n_left)
@@ -241,6 +244,7 @@ def similar_to_documents(
         .select("doc1", "doc2")
         .distinct()
     )
+    candidates = materialized(candidates, "candidates")
     involved = candidates.select(F.explode(F.array("doc1", "doc2")).alias("doc")).distinct()
-    unit = unit_postings(index.join(involved, "doc", "left_semi"))
-    return exact_scores(candidates, unit).where(F.col("similarity") >= F.lit(threshold))
+    unit = unit_postings(materialized(index.join(involved, "doc", "left_semi"), "candidate_postings"))
+    return exact_scores(candidates, materialized(unit, "candidate_weights")).where(F.col("similarity") >= F.lit(threshold))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.corpus import prepare_corpus
 from shelfwise.operators.similarity import similar_to_documents
-from shelfwise.operators.weighting import INDEX_COLUMNS, corpus_terms, document_frequency, smoothed_idf, term_frequency
+from shelfwise.operators.weighting import corpus_terms, document_frequency, term_frequency, weigh
 from shelfwise.sources.folder import corpus_from_listing
 from shelfwise.sources.tables import read_or_empty
 from shelfwise.streaming.requests import _schema_of
@@ -39,9 +39,7 @@ def rebuild_index(spark: SparkSession, state: str, upto: int | None = None) -> D
     )
     n = docs.where(F.col("batch") <= upto).agg(F.count(F.lit(1))).scalar().cast("double")
     vocab = _vocab_before(spark, state, upto + 1)
-    return postings.join(vocab, "word").select(
-        "word", "doc", "tf", "df", smoothed_idf(F.col("df").cast("double"), n).alias("idf")
-    ).withColumn("tfidf", F.col("tf") * F.col("idf")).select(*INDEX_COLUMNS)
+    return weigh(postings, vocab, n)
 
 
 def _index_new_files(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, out: str) -> DataFrame:
