@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.stages import materialized
+
 
 def balance(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition a freshly scanned ``df`` by ``key`` when the scan
@@ -87,3 +89,17 @@ def block_count(rows: Column, block_rows: int) -> Column:
 
 def hash_block(key: Column, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(key), blocks)
+
+
+def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``rows`` with their place in ``order``, counted from 1, as ``name``.
+
+    A window over the whole table would sort it in one task. Here it is sorted
+    in ranges, and every range starts counting where the one before ends."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    ranged = materialized(ranged, "ranges").withColumn("_range", F.shiftright("_at", 33))
+    ranges = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    ranges = ranges.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
+    placed = ranged.join(F.broadcast(ranges.select("_range", "_start")), "_range")
+    return placed.select(*rows.columns, (F.col("_start") + F.col("_at")).alias(name))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
 from shelfwise.operators.corpus import prepare_corpus
-from shelfwise.operators.listings import list_movements, missing_books
+from shelfwise.operators.listings import combined_ranking, list_movements, missing_books
 from shelfwise.operators.keywords import keyword_summary
 from shelfwise.operators.nearest import recommend_all
 from shelfwise.operators.similarity import unit_postings
@@ -138,6 +138,11 @@ def top_list_movements(spark: SparkSession, table_dir: str) -> DataFrame:
     return list_movements(pages, materialized(C.extract_list_items(pages), "list_items"))
 
 
+def overall_top_books(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(place, href, wins, losses, lists): all stored top lists in one."""
+    return combined_ranking(top_list_movements(spark, table_dir).select(F.struct("period", "day").alias("list"), "href", "rank"))
+
+
 def listed_books_not_in_folder(spark: SparkSession, table_dir: str) -> DataFrame:
     """(item_id, pages, attempts, last_status): books on the listing pages
     that the folder has under none of their names, to download next."""

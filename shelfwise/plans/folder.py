@@ -13,6 +13,7 @@ from shelfwise.operators.nearest import recommend_all
 from shelfwise.operators.ranking import recommend, recommend_one
 from shelfwise.operators.graph import component_groups
 from shelfwise.operators.quality import validate_listing
+from shelfwise.operators.reuse import boilerplate_lines, remove_lines, shared_passages
 from shelfwise.operators.similarity import cosine_of_documents, cosine_similarity, similar_pairs, unit_postings
 from shelfwise.operators.upkeep import current_index, refresh_index
 from shelfwise.plans.common import (
@@ -247,3 +248,21 @@ def duplicate_book_groups(spark: SparkSession, table_dir: str, threshold: float
     """Clusters of near copies: connected components of the near-duplicate
     pairs, each named by its smallest document."""
     return component_groups(near_duplicate_pairs(spark, table_dir, threshold))
+
+
+def remove_shared_boilerplate(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """(doc, text, removed_lines): the folder's documents without licence
+    notices and other lines that at least half of them share. Writes these
+    lines with their numbers of documents to ``{out}/lines`` and the cleaned
+    corpus to ``{out}/corpus``, replacing earlier output."""
+    path = output_path(spark, "own_text", out)
+    corpus = prepared_folder(spark, table_dir)
+    write_table(boilerplate_lines(corpus), f"{path}/lines")
+    write_table(remove_lines(corpus, spark.read.parquet(f"{path}/lines")), f"{path}/corpus")
+    return spark.read.parquet(f"{path}/corpus")
+
+
+def passages_shared_by_books(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The longest passage of ten or more words that every two books share,
+    boilerplate aside."""
+    return shared_passages(remove_shared_boilerplate(spark, table_dir))

@@ -268,3 +268,16 @@ WHERE doc1 < doc2 AND similarity >= 0.8
 """
 
 TOKEN_COUNTS_SQL = f"SELECT doc, len(tokens) AS n FROM ({_TOKENS_SQL})"
+
+REMOVE_SHARED_BOILERPLATE_SQL = f"""
+WITH l AS (SELECT doc, generate_subscripts(s, 1) AS i, unnest(s) AS line
+           FROM (SELECT doc, string_split(text, chr(10)) AS s FROM ({PREPARE_CORPUS_SQL}))),
+k AS (SELECT *, regexp_replace(regexp_replace(line, '{PY_SPACE}+', ' ', 'g'), '^ | $', '', 'g') AS key FROM l),
+b AS (SELECT key FROM k WHERE len(string_split(key, ' ')) >= 5 GROUP BY key
+      HAVING count(DISTINCT doc) >= 3 AND 2 * count(DISTINCT doc) >= (SELECT count(DISTINCT doc) FROM l)),
+m AS (SELECT *, key IN (SELECT key FROM b) AS shared FROM k)
+SELECT doc, regexp_replace(coalesce(string_agg(line, chr(10) ORDER BY i) FILTER (NOT shared), ''),
+                           '^{PY_SPACE}+|{PY_SPACE}+$', '', 'g') AS text,
+       count(*) FILTER (shared) AS removed_lines
+FROM m GROUP BY doc
+"""

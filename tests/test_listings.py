@@ -1,13 +1,14 @@
 """Movements on top lists and missing books, against plain Python."""
 
 import datetime
+import random
 import re
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.listings import list_movements, missing_books, url_parameter
+from shelfwise.operators.listings import combined_ranking, list_movements, missing_books, url_parameter
 from shelfwise.plans import catalog as P
 
 WHEN = datetime.datetime(2026, 3, 1)
@@ -67,6 +68,9 @@ def test_jobs_on_stored_pages(spark, data_dir, scale):
     got = sorted(map(tuple, P.top_list_movements(spark, d).collect()), key=repr)
     assert got == movements([tuple(p) for p in pages], [tuple(i) for i in items])
 
+    lists = [((r[0], r[1]), r[2], r[3]) for r in got]
+    assert sorted(map(tuple, P.overall_top_books(spark, d).collect())) == duels(lists)
+
     entries = [(r.page_id, r.item_id, r.url, r.doc) for r in P.manifest_from_ids(spark, d).collect()]
     hrefs = {(r.page_id, r["rank"]): r.href for r in P.select_ranks(spark, d).collect()}
     for r in P.manifest_from_hrefs(spark, d).collect():
@@ -101,3 +105,32 @@ def test_a_book_under_one_of_its_names_is_not_missing(spark):
         spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, content_type string, body binary, error string"),
     )
     assert sorted(map(tuple, got.collect())) == missing(entries, {"b.txt", "x"}, rows) == [("07", 1, 0, None), ("8", 1, 3, 503)]
+
+
+def duels(lists):
+    """Every two links compared on every list."""
+    ranks = {}
+    for name, href, rank in lists:
+        ranks.setdefault(name, {})[href] = rank
+    hrefs = sorted({h for r in ranks.values() for h in r})
+    last = float("inf")
+    wins, losses = dict.fromkeys(hrefs, 0), dict.fromkeys(hrefs, 0)
+    for a in hrefs:
+        for b in hrefs:
+            places = [(r.get(a, last), r.get(b, last)) for r in ranks.values()]
+            votes = sum((x < y) - (x > y) for x, y in places)
+            wins[a] += votes > 0
+            losses[a] += votes < 0
+    on = {h: sum(h in r for r in ranks.values()) for h in hrefs}
+    order = sorted(hrefs, key=lambda h: (losses[h] - wins[h], -on[h], h))
+    return [(i, h, wins[h], losses[h], on[h]) for i, h in enumerate(order, 1)]
+
+
+def test_one_ranking_of_many_lists(spark):
+    draw = random.Random(6)
+    for most in (3, 12, 40):
+        # Invented lists of different lengths over partly different books.
+        lists = [(n, f"b{h}", r) for n in range(9) for r, h in enumerate(draw.sample(range(45), draw.randrange(1, most)), 1)]
+        df = spark.createDataFrame(lists, "list long, href string, rank int")
+        assert sorted(map(tuple, combined_ranking(df).collect())) == duels(lists)
+    assert combined_ranking(df.limit(0)).count() == 0
