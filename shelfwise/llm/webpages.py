@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -20,6 +20,11 @@ from shelfwise.plans.common import materialized, table
 
 HOSTS_HELD = 2_000
 DEEPEST = 200
+# An element whose text takes this many values on a host is a slot.
+SLOT_VALUES = 4
+# Text that this share of a host's pages have in the same place is template.
+TEMPLATE_SHARE = 0.1
+MOST_KINDS = 64
 
 _ATTRIBUTES = r"""((?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^'">])*+)"""
 TOKEN = re.compile(
@@ -42,14 +47,17 @@ TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote ul ol dl
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = set("html body main article section div ul ol dl table blockquote td th aside nav header footer form".split())
 FRAME = {"html", "body", "main", "article"}
+ARTICLES = {"main", "article"}
 # Elements whose text is never parted.
-WHOLE = TEXT_BLOCKS | {"main", "article"}
+WHOLE = TEXT_BLOCKS | ARTICLES
 SIDE_TAGS = set("head nav footer aside form fieldset select button menu dialog".split())
 SIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
     "menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# A class like has-sidebar, post-with-social or ad-free tells about an element, not what it is.
+ABOUT = set("has have with without no not is free open closed enabled disabled status hide show".split())
 
 
 @dataclass
@@ -59,10 +67,11 @@ class Node:
     tag: str
     names: tuple[str, ...] = ()
     parts: list = field(default_factory=list)
+    holds_article: bool = False
 
     @property
     def key(self) -> str:
-        return ".".join([self.tag, *self.names[:1]])
+        return ".".join([self.tag, *[re.sub(r"\d+", "#", n) for n in self.names[:1]]])
 
     @property
     def children(self) -> list[Node]:
@@ -74,8 +83,9 @@ class Node:
             return False
         if self.tag in SIDE_TAGS or self.tag == "header" and not in_article:
             return True
-        words = {w for name in self.names for w in re.split(r"[^a-z]+", name)}
-        return bool(words & (SIDE_NAMES - {"header"} if in_article else SIDE_NAMES))
+        named = SIDE_NAMES - {"header"} if in_article else SIDE_NAMES
+        words = (set(re.split(r"[^a-z]+", c)) for name in self.names for c in name.split())
+        return any(w & named and not w & ABOUT for w in words) and not self.holds_article
 
 
 def parse(page: str | None) -> Node:
@@ -118,27 +128,49 @@ def parse(page: str | None) -> Node:
         elif tag == "br":
             stack[-1].parts.append(" ")
     stack[-1].parts.append(page[last:])
+    _mark_holders(root)
     return root
 
 
+def _mark_holders(root: Node) -> None:
+    """Mark elements that hold a main headline or the main element and most of
+    the page's text: whatever their class says, they are no side matter."""
+    order, sizes, heads = [root], {}, {}
+    for node in order:
+        order.extend(node.children)
+    for node in reversed(order):
+        own = 0 if node.tag in SIDE_TAGS else sum(len(p) for p in node.parts if isinstance(p, str) and not p.isspace())
+        sizes[id(node)] = own + sum(sizes[id(c)] for c in node.children)
+        heads[id(node)] = node.tag in ("h1", "main") or any(heads[id(c)] for c in node.children)
+    for node in order:
+        node.holds_article = heads[id(node)] and 2 * sizes[id(node)] > sizes[id(root)]
+
+
 def _plain(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
 class Wrapper(NamedTuple):
-    """What all pages of a host have at one kind of element.
+    """What the pages of a host have at one kind of element.
 
-    ``text`` is a digest of the element's own text, empty without text, and
-    None for a slot: text that differs between pages. ``varies`` tells
-    whether there is a slot here or further in.
+    ``pages`` counts the pages that have it; an element that fewer pages have
+    than its parent is optional. ``texts`` counts the values of its own text
+    by digest and is None for a slot: text that differs from page to page.
+    ``parts`` are the kinds of elements in it, each standing for a group that
+    may repeat.
     """
 
-    text: str | None = ""
+    pages: int = 0
+    texts: dict[str, int] | None = {}
     parts: dict[str, Wrapper] = {}
-    varies: bool = False
 
+    @property
+    def is_slot(self) -> bool:
+        return self.texts is None or len(self.texts) > 1 and 3 * len(self.texts) > self.pages
 
-SLOT = Wrapper(None, {}, True)
+    @property
+    def varies(self) -> bool:
+        return self.is_slot or any(p.varies for p in self.parts.values())
 
 
 def _digest(blocks: list[str]) -> str:
@@ -146,75 +178,102 @@ def _digest(blocks: list[str]) -> str:
     return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest() if text else ""
 
 
-def as_wrapper(nodes: list[Node]) -> Wrapper:
-    """A wrapper that fits one page's elements of one kind. Menus, adverts
-    and the like are left out. Articles and text blocks are taken whole."""
-    if nodes[0].tag in WHOLE:
-        blocks: list[str] = []
-        for node in nodes:
+def _own_text(nodes: list[Node]) -> str:
+    """Digest of the text in these elements that belongs to no element within.
+    Articles and text blocks are taken whole."""
+    blocks: list[str] = []
+    for node in nodes:
+        if node.tag in WHOLE:
             _collect(node, False, blocks)
-        return Wrapper(_digest(blocks))
+        else:
+            blocks.append(_plain("".join(p for p in node.parts if isinstance(p, str))))
+    return _digest(blocks)
+
+
+def _kinds(nodes: list[Node]) -> dict[str, list[Node]]:
+    """The elements within by kind, without menus, adverts and the like."""
     kinds: dict[str, list[Node]] = {}
-    for child in (c for node in nodes for c in node.children if not c.is_side(False)):
-        kinds.setdefault(child.key, []).append(child)
-    own = [_plain("".join(p for p in node.parts if isinstance(p, str))) for node in nodes]
-    return Wrapper(_digest(own), {key: as_wrapper(same) for key, same in kinds.items()})
+    for node in nodes:
+        for child in node.children if node.tag not in WHOLE else []:
+            if not child.is_side(False):
+                kinds.setdefault(child.key, []).append(child)
+    return kinds
+
+
+def as_wrapper(nodes: list[Node]) -> Wrapper:
+    """A wrapper that fits one page's elements of one kind."""
+    text = _own_text(nodes)
+    return Wrapper(1, {text: 1} if text else {}, {key: as_wrapper(same) for key, same in _kinds(nodes).items()})
 
 
 def generalize(a: Wrapper, b: Wrapper) -> Wrapper:
     """The wrapper that fits all pages that ``a`` and ``b`` fit.
 
-    Texts that differ, or that only one side has, become a slot. An element
-    with slots in two kinds of children holds the main text as a whole, so it
-    becomes one slot. This keeps wrappers small, and their order and grouping
-    do not change the result.
+    Elements that only one side has become optional, and text with many values
+    becomes a slot. An element with very many kinds of parts becomes one slot,
+    which keeps wrappers small. The order and grouping of pages do not change
+    the result.
     """
-    if a.text != b.text:
-        return SLOT
+    texts = None if a.texts is None or b.texts is None else dict(Counter(a.texts) + Counter(b.texts))
+    if texts is not None and len(texts) >= SLOT_VALUES:
+        texts = None
     none = Wrapper()
-    parts = {key: generalize(a.parts.get(key, none), b.parts.get(key, none)) for key in a.parts | b.parts}
-    varying = sum(p.varies for p in parts.values())
-    return SLOT if varying > 1 else Wrapper(a.text, parts, a.text is None or varying > 0)
-
-
-def main_path(wrapper: Wrapper) -> list[str]:
-    """Keys from the page down to the element that holds the main text: go in
-    as long as one kind of element holds all that differs between pages, and
-    stop at an article. Pages that do not differ are judged by all their text."""
-    path, node = [], wrapper if wrapper.varies else generalize(wrapper, Wrapper())
-    while node.text is not None and node.varies:
-        key, node = next((k, p) for k, p in node.parts.items() if p.varies)
-        if key.split(".")[0] in TEXT_BLOCKS:
-            break
-        path.append(key)
-    return path
+    parts = {k: generalize(a.parts[k], b.parts[k]) if k in a.parts and k in b.parts else a.parts.get(k, b.parts.get(k, none)) for k in a.parts | b.parts}
+    full = len(parts) > MOST_KINDS or "*" in parts
+    return Wrapper(a.pages + b.pages, texts, {"*": Wrapper(0, None)} if full else parts)
 
 
 def infer_wrapper(pages: Iterable[str | None]) -> Wrapper | None:
     """One wrapper for all pages; those without text teach nothing."""
-    wrappers = (as_wrapper([parse(page)]) for page in pages)
-    told = [w for w in wrappers if generalize(w, Wrapper()).varies]
-    return reduce(generalize, told) if told else None
-
-
-def main_text(page: str | None, path: list[str] | None) -> str:
-    """The blocks of the main text, joined by line ends. A page that lacks
-    the host's main element is judged alone."""
-    root = parse(page)
-    found = _follow(root, path or [])
-    if not found:
-        found = _follow(root, main_path(as_wrapper([root])))
-    blocks: list[str] = []
-    for node in found:
-        _collect(node, "article" in {k.split(".")[0] for k in path or []}, blocks)
+    wrappers = [as_wrapper([parse(page)]) for page in pages if page and not page.isspace()]
+    return reduce(generalize, wrappers) if wrappers else None
+
+
+def main_text(page: str | None, wrapper: Wrapper | None) -> str:
+    """The blocks of the main text, joined by line ends.
+
+    Where text differs from page to page, it is the page's own, along with the
+    text blocks beside it. Other text is the page's own unless many pages of
+    the host have it in the same place. Beside an article only headlines are
+    looked for. If the host's pages do not differ, all their text is taken.
+    """
+    root, blocks = parse(page), []
+    if wrapper is None or not wrapper.varies:
+        _collect(root, False, blocks)
+    else:
+        _take(root, wrapper, wrapper.pages, _has_article(root), blocks)
     return "\n".join(blocks)
 
 
-def _follow(root: Node, path: list[str]) -> list[Node]:
-    at = [root]
-    for key in path:
-        at = [c for node in at for c in node.children if c.key == key and not c.is_side(False)]
-    return at
+def _has_article(node: Node) -> bool:
+    return node.tag in ARTICLES or any(_has_article(c) for c in node.children if not c.is_side(False))
+
+
+def _take(node: Node, wrapper: Wrapper, pages: int, beside_article: bool, blocks: list[str]) -> None:
+    if "*" in wrapper.parts:
+        _collect(node, False, blocks)
+        return
+    live = wrapper.is_slot or any(p.is_slot for k, p in wrapper.parts.items() if k.split(".")[0] in TEXT_BLOCKS)
+
+    def is_own(part: Wrapper, same: list[Node]) -> bool:
+        return live or part.texts is None or part.texts.get(_own_text(same), 0) <= max(1, TEMPLATE_SHARE * pages)
+
+    kinds = _kinds([node])
+    own = {key: is_own(wrapper.parts[key], same) for key, same in kinds.items() if same[0].tag in TEXT_BLOCKS}
+    keeps_text, run = not beside_article and is_own(wrapper, [node]), []
+    for part in [*node.parts, None]:
+        if isinstance(part, str):
+            run.append(part)
+            continue
+        if keeps_text and (text := _plain("".join(run))):
+            blocks.append(text)
+        run = []
+        if part is None or part.is_side(False):
+            continue
+        if part.tag in ARTICLES or own.get(part.key) and (part.tag == "h1" or not beside_article):
+            _collect(part, False, blocks)
+        elif part.tag not in TEXT_BLOCKS:
+            _take(part, wrapper.parts[part.key], pages, beside_article, blocks)
 
 
 def _collect(node: Node, in_article: bool, blocks: list[str]) -> None:
@@ -234,9 +293,10 @@ def _packed(wrapper: Wrapper) -> str:
     return json.dumps(wrapper)
 
 
+@lru_cache(HOSTS_HELD)
 def _unpacked(packed: str) -> Wrapper:
-    def made(text: str | None, parts: dict, varies: bool) -> Wrapper:
-        return Wrapper(text, {key: made(*part) for key, part in parts.items()}, varies)
+    def made(pages: int, texts: dict | None, parts: dict) -> Wrapper:
+        return Wrapper(pages, texts, {key: made(*part) for key, part in parts.items()})
 
     return made(*json.loads(packed))
 
@@ -262,12 +322,12 @@ def partial_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    All pages of a host are aligned into a wrapper: the elements that they
-    share, with slots for text that differs. It tells which element holds all
-    that differs from page to page. That element's blocks, without menus,
-    headers, footers, adverts, notices, forms and comments, are the text of
-    every page of the host. Inside a block, white space becomes one space and
-    character references are decoded.
+    All pages of a host are aligned into a wrapper: groups of elements that
+    may repeat or be absent, with slots for text that differs from page to
+    page. What a page has in the slots, and what hardly any other page has, is
+    its text, without menus, headers, footers, adverts, notices, forms and
+    comments. Inside a block, white space becomes one space and character
+    references are decoded.
 
     Each task folds its pages into one wrapper per host; only these are
     shuffled and merged.
@@ -280,18 +340,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = reduce(generalize, map(_unpacked, rows["wrapper"]))
-        return pd.DataFrame({"host": [key[0]], "path": [main_path(wrapper)]})
+        return pd.DataFrame({"host": [key[0]], "wrapper": [_packed(wrapper)]})
 
     partial = hosted.select("host", "html").mapInPandas(partial_wrappers, "host string, wrapper string")
-    paths = materialized(partial.groupBy("host").applyInPandas(merge, "host string, path array<string>"), "wrappers")
+    wrappers = materialized(partial.groupBy("host").applyInPandas(merge, "host string, wrapper string"), "wrappers")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(p, None if path is None else list(path)) for p, path in zip(batch["html"], batch["path"])]
+            texts = [main_text(p, _unpacked(w) if w else None) for p, w in zip(batch["html"], batch["wrapper"])]
             out = batch[["page_id", "url"]].assign(text=texts)
             yield out.assign(n_chars=[len(t) for t in texts])
 
-    joined = hosted.join(paths, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "path")
+    joined = hosted.join(wrappers, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "wrapper")
     return joined.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -1,5 +1,7 @@
 """Page extraction and vector links on small tables that the tests build."""
 
+from functools import reduce
+
 import numpy as np
 
 from shelfwise.llm import vectors, webpages
@@ -44,7 +46,47 @@ def test_what_only_one_page_of_a_large_host_has_is_kept(spark):
     rows[237] = (237, "http://a.example/", html.format("text 237", "the rest of it"))
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
     got = {r.page_id: r.text for r in webpages.extract_main_text(pages).collect()}
-    assert got == {i: f"text {i}\n" + ("the rest of it" if i == 237 else "see more") for i in range(400)}
+    assert got == {i: f"text {i}" + ("\nthe rest of it" if i == 237 else "") for i in range(400)}
+
+
+def test_layouts_without_an_article_element(spark):
+    # Invented hosts of 40 pages: class names that mention side matter, template
+    # text in plain elements, and one page with another bar or a breadcrumb.
+    bar, legal = "<div class=topbar><ul><li>Start<li>Shop</ul></div>", "<div class=legal><p>All rights reserved</p></div>"
+    story = "<h1>Title {0}</h1><p>lead {0}</p><div class=more><p>body text {0}</p><blockquote>said {0}</blockquote></div>"
+    shells = [
+        "<div class='content has-sidebar'>{}</div>",
+        "<div class='post-with-social'>{}</div>",
+        "<div class='article-body ad-free'>{}</div>",
+        "<div id=page><div class='post comments-open'>{}</div><div class=comments><p>nice</p></div></div>",
+        "<section class='main banner'>{}</section>",
+        "<div id=post-{0}>{}</div>",
+        "<main><div class=story>{}</div></main>",
+        "<table><tr><td>{}</td></tr></table>",
+    ]
+    rows = []
+    for host, shell in enumerate(shells):
+        for i in range(40):
+            own = bar.replace("Shop", "Sale") if i == 7 else bar
+            page = f"<body>{own}{shell.replace('{0}', str(i)).replace('{}', story.format(i))}{legal}</body>"
+            rows.append((100 * host + i, f"http://h{host}.example/{i}", page))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r.page_id: r.text for r in webpages.extract_main_text(pages).collect()}
+    for page_id, _, _ in rows:
+        i = page_id % 100
+        text = f"Title {i}\nlead {i}\nbody text {i}\nsaid {i}"
+        assert got[page_id] == (f"Start\nSale\n{text}" if i == 7 and page_id // 100 not in (6,) else text), page_id
+
+
+def test_wrappers_do_not_depend_on_the_order_of_pages():
+    page = "<body><div class=a{0}><p>{1}</p></div><div class=b><p>{2}</p>{3}</div></body>"
+    pages = [page.format("bcd"[i % 3], i, i % 3, "<ul><li>x</ul>" * (i % 2)) for i in range(12)]
+    wrappers = [webpages.infer_wrapper([p]) for p in pages]
+    one = webpages.infer_wrapper(pages)
+    halves = webpages.generalize(*[reduce(webpages.generalize, wrappers[k::2]) for k in (1, 0)])
+    assert one == halves and webpages._unpacked(webpages._packed(one)) == one
+    crowd = webpages.infer_wrapper([f"<div class={a}{b}><p>text {a}{b}</p></div>" for a in "abcdefghij" for b in "abcdefghij"])
+    assert list(crowd.parts) == ["*"]
 
 
 def test_vector_links_equal_brute_force(spark):
