@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,12 +13,16 @@ from pyspark.sql import functions as F
 from shelfwise.plans.common import table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 ORDER = 3
 BYTES_AT_ONCE = 1 << 18
 START = b"\n" * ORDER
 
 
+def has_letter(text: str) -> bool:
+    """Digits of any form, such as a half or a circled one, are no letters."""
+    return any(map(str.isalpha, text))
+
+
 def _windows(text: str) -> Iterator[np.ndarray]:
     """A text's bytes after a fixed start, in pieces that overlap by one
     context, so that every byte is seen once with its context."""
@@ -120,7 +123,7 @@ class PpmModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code, and its share of the
         probability if all languages are equally likely."""
-        if not text or not self.langs or not LETTER.search(text):
+        if not text or not self.langs or not has_letter(text):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
@@ -180,7 +183,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def has_letters(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([bool(t) and has_letter(t) for t in texts], dtype=bool)
 
     return docs.where(has_letters("text"))
 

@@ -33,10 +33,14 @@ NATIONAL_PHONE = r"(?<!\d)(?<!\d[.-])(?:{})(?![.-]?\d)".format(
 PHONE = f"{MARKED_PHONE}|{NATIONAL_PHONE}"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d)|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
+# Country, check digits, and groups of four of which only the first may lack a digit.
+IBAN = (
+    r"(?<![A-Za-z0-9])[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+)
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 CARD = r"(?<![\d-])(?:\d{13,19}|(?:\d{4}-){3}\d{4}|(?:\d{4} ){3}\d{4}|\d{4}-\d{6}-\d{4,5}|\d{4} \d{6} \d{4,5})(?![\d-])"
 # The first group is an assigned secret.
-ANY = "|".join([EMAIL, f"({TOKEN}|{PASSWORD})", PHONE, SOCIAL, DATE, ADDRESS, CARD])
+ANY = "|".join([EMAIL, f"({TOKEN}|{PASSWORD})", IBAN, PHONE, SOCIAL, DATE, ADDRESS, CARD])
 
 ROUNDS = 8
 # Days from 1894-01-01 to 2099-12-31, as a product of two nearly equal factors.
@@ -52,7 +56,8 @@ def _number(digest: Column, start: Column | int, length: int) -> Column:
 
 
 def _shifted(half: Column, stream: Column) -> Column:
-    """Move each letter or digit on within its own kind by a keyed step."""
+    """Move each letter or digit on within its own kind by a keyed step. A
+    character outside ASCII moves within the sixteen of its code block."""
 
     def one(c: Column, i: Column) -> Column:
         step, code = _number(stream, (i % 32) * 2 + 1, 2), F.ascii(c)
@@ -64,7 +69,8 @@ def _shifted(half: Column, stream: Column) -> Column:
         out = c
         for kind, base, size in turned:
             out = F.when((F.length(c) == 1) & kind, F.char((code - base + step) % size + base)).otherwise(out)
-        return out
+        moved = F.lpad(F.hex((code - code % 16 + (code + step) % 16).cast("long")), 8, "0")
+        return F.when(F.octet_length(c) > 1, F.decode(F.unhex(moved), "UTF-32")).otherwise(out)
 
     return F.array_join(F.transform(F.split(half, ""), one), "")
 
@@ -125,6 +131,33 @@ def _card(value: Column, key: str) -> Column:
     return _poured(value, F.get(F.filter(checked, _luhn), F.lit(0)))
 
 
+def _remainder(text: Column) -> Column:
+    """A string of digits and capital letters (10 to 35) modulo 97."""
+
+    def one(rest: Column, c: Column) -> Column:
+        letter = F.ascii(c) - 55
+        return F.when(letter >= 10, rest * 100 + letter).otherwise(rest * 10 + F.ascii(c) - 48) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), one)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The account is permuted and the check digits are made anew; NULL when
+    those of ``value`` are wrong."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.substring(plain, 1, 2), F.substring(plain, 5, 40)
+    valid = _remainder(F.concat(account, F.substring(plain, 1, 4))) == 1
+
+    def whole(moved: Column) -> Column:
+        check = F.lpad((98 - _remainder(F.concat(moved, country, F.lit("00")))).cast("string"), 2, "0")
+        return F.concat(country, check, moved)
+
+    made = F.get(F.transform(F.array(permute_characters(account, key)), whole), F.lit(0))
+    spaced = F.transform(F.split(value, " "), lambda g: F.length(g))
+    starts = F.transform(F.sequence(F.lit(1), F.size(spaced)), lambda i: F.aggregate(F.slice(spaced, F.lit(1), i - 1), F.lit(1), lambda a, n: a + n))
+    return F.when(valid, F.array_join(F.zip_with(starts, spaced, lambda a, n: F.substring(made, a, n)), " "))
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays, and so does the 0 before an area code."""
     code = F.regexp_extract(value, r"^(?:\+?\d{1,3}[ .-]?(?=\()|\+\d{1,3}[ .-]|1[ .-]|\(?0)?", 0)
@@ -158,10 +191,11 @@ def pseudonym(value: Column, key: str, secret: Column | None = None) -> Column:
     return F.coalesce(
         F.when(F.lit(False) if secret is None else secret, permute_characters(value, key))
         .when(value.contains("@"), F.concat(permute_characters(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
+        .when(value.rlike(whole(IBAN)), _iban(value, key))
         .when(value.rlike(whole(r"(?:\d{1,3}\.){3}\d{1,3}")), F.when(valid_octets, _address(value, key)))
         .when(value.rlike(whole(r"\d{4}-\d\d-\d\d")), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(whole(r"\d\d\.\d\d\.\d{4}")), _date(value, "dd.MM.yyyy", key))
-        .when(value.rlike(whole(r"\d\d/\d\d/\d{4}")), _date(value, "MM/dd/yyyy", key))
+        .when(value.rlike(whole(r"\d\d/\d\d/\d{4}")), F.coalesce(_date(value, "MM/dd/yyyy", key), _date(value, "dd/MM/yyyy", key)))
         .when(value.rlike(whole(r"\d{3}-\d\d-\d{4}")), _poured(value, permute_characters(_digits(value), key)))
         .when(value.rlike(whole(PHONE)), _phone(value, key))
         .when(value.rlike(whole(r"\d[\d -]{11,21}\d")), F.when(_luhn(_digits(value)), _card(value, key)))
@@ -173,16 +207,17 @@ def pseudonym(value: Column, key: str, secret: Column | None = None) -> Column:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """(doc_id, n_found, text): every text with its personal data replaced.
 
-    E-mail names, phone and social security numbers, payment cards, IPv4
-    addresses, dates and assigned secrets are replaced by values of the same
-    form under a permutation that ``key`` selects: a value has the same
-    pseudonym in every document, so records stay linked, and two values never
-    share one. Numbers that fail their check are not personal data and stay.
-    Dates outside 1894 to 2099 stay as well. A phone number has a country
-    code, an area code in brackets, the groups of 555-123-4567, or a leading 0
-    and 10 to 14 digits in groups. Anything assigned to a password is a
-    secret; what is assigned to a token, secret or API key is one from 16
-    characters on, with a digit.
+    E-mail names, phone and social security numbers, payment cards, IBANs,
+    IPv4 addresses, dates and assigned secrets are replaced by values of the
+    same form under a permutation that ``key`` selects: a value has the same
+    pseudonym in every document, so records stay linked, and two values of one
+    form never share one. Numbers that fail their check are not personal data
+    and stay. A date such as 31/12/1980 is read day first only when it is no
+    date month first. Dates outside 1894 to 2099 stay as well. A phone number
+    has a country code, an area code in brackets, the groups of 555-123-4567,
+    or a leading 0 and 10 to 14 digits in groups. Anything assigned to a
+    password is a secret; what is assigned to a token, secret or API key is
+    one from 16 characters on, with a digit.
 
     Everything outside the values is unchanged. A NULL text stays NULL with
     n_found 0, and every row gives one row. The key appears in query plans;

@@ -223,6 +223,29 @@ def test_private_values_of_every_form_go_and_lookalikes_stay(spark):
     assert digits[0][1:] == digits[1][2:]
 
 
+def test_ibans_day_first_dates_and_passwords_in_any_script(spark):
+    # Invented accounts with right check digits, and passwords.
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "AT61 1904 3002 3457 3201", "NL91 ABNA 0417 1643 00"]
+    private = [*ibans, "31/12/1980", "секретныйключ", "größeÄ", "密码是密码"]
+    texts = [f"pay {v} NOTE." for v in ibans] + ["born 31/12/1980."] + [f"password: {v}" for v in private[5:]]
+    stay = ["DE88 3704 0044 0532 0130 00", "31/13/1980", "AB12 CDEF", "½ 12"]
+    rows = list(enumerate([*texts, *stay]))
+    got = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    assert got[len(texts) :] == stay
+    for value, before, after in zip(private, texts, got):
+        start = before.index(value)
+        new = after[start : start + len(value)]
+        assert (after[:start], after[start + len(value) :]) == (before[:start], before[start + len(value) :])
+        assert new != value and [c.isspace() for c in new] == [c.isspace() for c in value]
+        if value in ibans:
+            plain = new.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 and plain[:2] == value[:2]
+
+
+def test_other_digits_are_no_letters():
+    assert [language.has_letter(t) for t in ("½ ² ① 7 _", "", "7a", "é", "字")] == [False, False, True, True, True]
+
+
 def test_texts_with_letters_stay_without_any_known_language(odd):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     for docs in (odd, unlabelled):
