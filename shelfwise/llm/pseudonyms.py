@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,6 +241,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pseudonymize_documents(spark: SparkSession, table_dir: str, key: str = "replace this key") -> DataFrame:
-    """All documents with their personal data under linkable pseudonyms."""
-    return pseudonymize(table(spark, table_dir, "documents"), key)
+def pseudonymize_documents(spark: SparkSession, table_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with their personal data under linkable pseudonyms.
+    Without a ``key`` one is drawn for this run and not kept, so nobody can
+    undo the pseudonyms, and those of different runs are not linked."""
+    return pseudonymize(table(spark, table_dir, "documents"), key or token_hex(16))
