@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.stopwords import INDEX_STOP
 from shelfwise.functions.text import normalize_for_index, split_index_tokens
-from shelfwise.operators.corpus import explode_tokens, index_token_arrays, n_docs
+from shelfwise.operators.corpus import explode_tokens, index_token_arrays
 from shelfwise.operators.partitioning import join_by_size
 
 INDEX_COLUMNS = ["word", "doc", "tf", "df", "idf", "tfidf"]
