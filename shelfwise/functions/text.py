@@ -81,6 +81,17 @@ def rstrip_space(text: Column | str) -> Column:
     return F.regexp_replace(col_(text), RSTRIP_PATTERN, "")
 
 
+def header_field(text: Column | str, label: str) -> Column:
+    """What follows ``label`` on the first line that begins with it, with
+    indented lines directly below; white-space runs become one space. NULL when
+    no line has the label or nothing follows it."""
+    start = F.regexp_replace(col_(text), r"(?U)\A[\s\x1c-\x1f\x{FEFF}]++", "")
+    rest = F.regexp_extract(start, rf"(?:\A|\n)\Q{label}\E([\s\S]*+)", 1)
+    field = F.regexp_replace(rest, r"(?U)\n(?![\s\x1c-\x1f&&[^\n]]++[^\n])[\s\S]*+", "")
+    value = strip_space(F.regexp_replace(field, SPACE_RUN, " "))
+    return F.when(value != "", value)
+
+
 def normalize_for_index(text: Column | str) -> Column:
     """Each character other than an ASCII letter, digit or ASCII white space
     becomes one space; then lower case. Replacing first means no non-ASCII

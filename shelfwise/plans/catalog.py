@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
 from shelfwise.operators.corpus import prepare_corpus
-from shelfwise.operators.listings import combined_ranking, list_movements, missing_books
+from shelfwise.operators.listings import book_cards, combined_ranking, list_movements, missing_books
 from shelfwise.operators.keywords import keyword_summary
 from shelfwise.operators.nearest import recommend_all
+from shelfwise.operators.ranking import rank_changes
 from shelfwise.operators.similarity import unit_postings
 from shelfwise.operators.weighting import tfidf_index
 from shelfwise.plans.common import (
@@ -25,6 +26,8 @@ from shelfwise.plans.common import (
     staged,
     table,
 )
+from shelfwise.plans.folder import recommend_from_corpus, recommend_from_folder_all
+from shelfwise.sources.folder import corpus_from_listing
 from shelfwise.sources.tables import write_index, write_table
 
 
@@ -143,14 +146,36 @@ def overall_top_books(spark: SparkSession, table_dir: str) -> DataFrame:
     return combined_ranking(top_list_movements(spark, table_dir).select(F.struct("period", "day").alias("list"), "href", "rank"))
 
 
+def _with_item_id(items: DataFrame) -> DataFrame:
+    """``items`` whose ``href`` is a book's page, with the book's id."""
+    return items.withColumn("item_id", F.regexp_extract("href", r"^/ebooks/([0-9]+)\z", 1)).where("item_id <> ''")
+
+
+def _listed_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(page_id, item_id, url, doc): every name and address that either
+    collector gives a listed book."""
+    by_id = _id_manifest(spark, table_dir).select("page_id", "item_id", "url", "doc")
+    by_href = _with_item_id(_href_manifest(spark, table_dir)).select("page_id", "item_id", "url", "doc")
+    return materialized(by_id.unionByName(by_href), "listed_books")
+
+
 def listed_books_not_in_folder(spark: SparkSession, table_dir: str) -> DataFrame:
     """(item_id, pages, attempts, last_status): books on the listing pages
     that the folder has under none of their names, to download next."""
-    by_id = _id_manifest(spark, table_dir).select("page_id", "item_id", "url", "doc")
-    item = F.regexp_extract("href", r"^/ebooks/([0-9]+)\z", 1)
-    by_href = _href_manifest(spark, table_dir).select("page_id", item.alias("item_id"), "url", "doc").where("item_id <> ''")
-    entries = materialized(by_id.unionByName(by_href), "listed_books")
-    return missing_books(entries, folder_corpus(spark, table_dir), _responses(spark, table_dir))
+    return missing_books(_listed_names(spark, table_dir), folder_corpus(spark, table_dir), _responses(spark, table_dir))
+
+
+def build_library_catalogue(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """One row per book of the folder to browse by: title, author, best place
+    on the top lists, demand from readers and keyword summary. Written as a
+    table, replacing earlier output."""
+    corpus = folder_corpus(spark, table_dir)
+    ranked = _with_item_id(select_ranks(spark, table_dir))
+    asked = table(spark, table_dir, "book_requests").where(F.col("command").isin("recommend", "summarize"))
+    cards = book_cards(corpus, _listed_names(spark, table_dir), ranked, asked)
+    path = output_path(spark, "catalogue", out)
+    write_table(cards.join(keyword_summary(corpus), "doc"), path)
+    return spark.read.parquet(path)
 
 
 def update_folder_from_fetches(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
@@ -161,3 +186,18 @@ def update_folder_from_fetches(spark: SparkSession, table_dir: str, out: str | N
     path = output_path(spark, "folder", out)
     write_table(merged, path)
     return spark.read.parquet(path)
+
+
+def update_library_and_recommendations(spark: SparkSession, table_dir: str, out: str | None = None, k: int = 10) -> DataFrame:
+    """(doc1, doc2, earlier_rank, rank): every recommendation that newly
+    fetched books changed.
+
+    Merges the successful downloads into the folder and computes its index,
+    matrix and recommendations anew. They are written to ``files``, ``index``,
+    ``similarities`` and ``recommendations`` in ``out``, replacing earlier
+    output."""
+    path = output_path(spark, "library", out)
+    earlier = materialized(recommend_from_folder_all(spark, table_dir, k), "earlier_recommendations")
+    listing = update_folder_from_fetches(spark, table_dir, f"{path}/files")
+    write_table(recommend_from_corpus(prepare_corpus(corpus_from_listing(listing, BOOK_FOLDER)), path, k), f"{path}/recommendations")
+    return rank_changes(earlier, spark.read.parquet(f"{path}/recommendations"))

@@ -8,7 +8,9 @@ is enough here: book ids are ASCII decimal strings.
 from shelfwise.plans.folder_sql import (
     FOLDER,
     LENIENT_DECODE,
+    PREPARE_CORPUS_SQL,
     PY_SPACE,
+    RECOMMEND_FROM_FOLDER_ALL_SQL,
     UTF8_HEX,
     cosine_sql,
     index_sqls,
@@ -114,3 +116,16 @@ WITH new AS (
 SELECT path, content FROM text_files WHERE path NOT IN (SELECT path FROM new)
 UNION ALL SELECT path, content FROM new
 """
+
+_UPDATED_CORPUS = PREPARE_CORPUS_SQL.replace("FROM text_files", f"FROM ({UPDATE_FOLDER_FROM_FETCHES_SQL})")
+_UPDATED_RECOMMENDATIONS = f"""
+SELECT doc1, CAST(row_number() OVER (PARTITION BY doc1 ORDER BY round(similarity, 9) DESC, doc2) AS INTEGER) AS rank, doc2
+FROM ({cosine_sql(index_sqls(_UPDATED_CORPUS)["index"])}) WHERE doc1 <> doc2
+QUALIFY rank <= 10
+"""
+UPDATE_LIBRARY_AND_RECOMMENDATIONS_SQL = f"""
+WITH e AS ({RECOMMEND_FROM_FOLDER_ALL_SQL}), n AS ({_UPDATED_RECOMMENDATIONS})
+SELECT doc1, doc2, e.rank AS earlier_rank, n.rank AS rank
+FROM e FULL JOIN n USING (doc1, doc2)
+WHERE e.rank IS DISTINCT FROM n.rank
+"""

@@ -10,12 +10,14 @@ from shelfwise.operators import corpus as C
 from shelfwise.operators import keywords as K
 from shelfwise.operators import weighting as W
 from shelfwise.operators.nearest import recommend_all
-from shelfwise.operators.ranking import recommend, recommend_one
+from shelfwise.operators.ranking import explain, recommend, recommend_one
 from shelfwise.operators.graph import component_groups
 from shelfwise.operators.quality import validate_listing
 from shelfwise.operators.reuse import boilerplate_lines, remove_lines, shared_passages
+from shelfwise.operators.sentences import key_sentences
 from shelfwise.operators.similarity import cosine_of_documents, cosine_similarity, similar_pairs, unit_postings
 from shelfwise.operators.upkeep import current_index, refresh_index
+from shelfwise.operators.variety import recommend_varied
 from shelfwise.plans.common import (
     BOOK_FOLDER,
     materialized,
@@ -166,6 +168,21 @@ def recommend_from_folder_all(spark: SparkSession, table_dir: str, k: int = 10)
     return recommend_all(materialized(unit_postings(folder_index(spark, table_dir)), "unit_postings"), k)
 
 
+def recommend_varied_books(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """``k`` documents for every folder document that are close to it, but
+    copies neither of it nor of one another."""
+    sims = materialized(folder_similarities(spark, table_dir, keep_empty=False), "similarities")
+    return recommend_varied(sims, k, copy=NEAR_COPY)
+
+
+def explain_recommendations(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """The five words that speak most for each of the ``k`` recommendations
+    of every folder document. The empty token explains nothing, so the index
+    without it is used."""
+    unit = materialized(unit_postings(folder_index(spark, table_dir, keep_empty=False)), "unit_postings")
+    return explain(materialized(recommend_all(unit, k), "recommendations"), unit)
+
+
 def keyword_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
     return K.keyword_tokens(folder_corpus(spark, table_dir))
 
@@ -229,6 +246,14 @@ def recommend_from_files(spark: SparkSession, folder: str, out: str, k: int = 10
     corpus = C.prepare_corpus(read_folder(spark, folder))
     if corpus.isEmpty():
         raise FileNotFoundError(f"no text in {folder}")
+    return recommend_from_corpus(corpus, out, k)
+
+
+def recommend_from_corpus(corpus: DataFrame, out: str, k: int = 10) -> DataFrame:
+    """Write the index and the similarity matrix of a prepared ``corpus`` to
+    ``{out}/index`` and ``{out}/similarities``, replacing earlier output, and
+    return the top ``k`` of every document from the stored matrix."""
+    spark = corpus.sparkSession
     write_index(W.tfidf_index(corpus, stage=staged("term_frequency")), f"{out}/index")
     index = read_index(spark, f"{out}/index")
     write_similarities(cosine_similarity(unit_postings(index)), f"{out}/similarities")
@@ -266,3 +291,11 @@ def passages_shared_by_books(spark: SparkSession, table_dir: str) -> DataFrame:
     """The longest passage of ten or more words that every two books share,
     boilerplate aside."""
     return shared_passages(remove_shared_boilerplate(spark, table_dir))
+
+
+def summarize_by_key_sentences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five sentences of every book that are most typical of its
+    vocabulary, boilerplate aside."""
+    own = remove_shared_boilerplate(spark, table_dir).select("doc", "text").where("text <> ''")
+    index = W.tfidf_index(own, keep_empty=False, stage=staged("term_frequency"))
+    return key_sentences(own, materialized(index, "own_text_index"))

@@ -281,3 +281,21 @@ SELECT doc, regexp_replace(coalesce(string_agg(line, chr(10) ORDER BY i) FILTER
        count(*) FILTER (shared) AS removed_lines
 FROM m GROUP BY doc
 """
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH idx AS ({INDEX_WITHOUT_EMPTY_TOKEN_SQL}),
+products AS (SELECT a.doc AS doc1, b.doc AS doc2, word, a.tfidf * b.tfidf AS p
+             FROM idx a JOIN idx b USING (word) WHERE a.doc <> b.doc),
+norms AS (SELECT doc, sqrt(sum(tfidf * tfidf)) AS norm FROM idx GROUP BY doc),
+sims AS (SELECT doc1, doc2, sum(p) AS dot FROM products GROUP BY doc1, doc2),
+recs AS (
+  SELECT doc1, doc2, dot, dot / (a.norm * b.norm) AS similarity,
+         CAST(row_number() OVER (PARTITION BY doc1 ORDER BY round(dot / (a.norm * b.norm), 9) DESC, doc2) AS INTEGER) AS rank
+  FROM sims JOIN norms a ON a.doc = doc1 JOIN norms b ON b.doc = doc2
+  QUALIFY rank <= 10)
+SELECT doc1, rank,
+       CAST(row_number() OVER (PARTITION BY doc1, rank ORDER BY round(p / dot, 9) DESC, word) AS INTEGER) AS place,
+       doc2, similarity, word, p / dot AS share
+FROM recs JOIN products USING (doc1, doc2)
+QUALIFY place <= 5
+"""
