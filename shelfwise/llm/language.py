@@ -23,12 +23,16 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def _windows(text: str) -> Iterator[np.ndarray]:
-    """A text's bytes after a fixed start, in pieces that overlap by one
-    context, so that every byte is seen once with its context."""
+def _grams(text: str) -> Iterator[np.ndarray]:
+    """For every byte of a text, itself and the three before it as one number.
+    A text begins after a fixed start and comes in pieces of bounded size."""
     data = np.frombuffer(START + text.encode("utf-8", "replace"), dtype=np.uint8)
     for start in range(0, len(data) - ORDER, BYTES_AT_ONCE):
-        yield data[start : start + BYTES_AT_ONCE + ORDER]
+        piece = data[start : start + BYTES_AT_ONCE + ORDER]
+        gram = np.zeros(len(piece) - ORDER, dtype=np.int64)
+        for i in range(ORDER + 1):
+            gram = gram * 256 + piece[i : len(gram) + i]
+        yield gram
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -37,10 +41,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                for piece in _windows(text):
-                    gram = np.zeros(len(piece) - ORDER, dtype=np.int64)
-                    for i in range(ORDER + 1):
-                        gram = gram * 256 + piece[i : len(gram) + i]
+                for gram in _grams(text):
                     grams, n = np.unique(gram, return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
@@ -48,77 +49,73 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` stand in the sorted array ``known``, and which do."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
+
+@dataclass
+class ContextLevel:
+    """All contexts of one length: the next bytes seen after them, with their
+    cost in bits in each language, and each context's cost of an escape."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
 @dataclass
 class PpmModel:
     """Code lengths in bits under each language's frozen context tree.
 
-    Every known context of up to three bytes is a node; ``node`` gives the
-    longest known context for any three preceding bytes, and ``bits`` the cost
-    of the next byte there in each language. Bytes never seen in training
-    share one class.
+    ``levels`` holds the contexts of no, one, two and three bytes. Only what
+    training has seen is stored, so the size follows the training texts.
     """
 
     langs: list[str]
-    byte_class: np.ndarray
-    node: np.ndarray
-    bits: np.ndarray
+    levels: list[ContextLevel]
 
     @classmethod
-    def compile(cls, counts: pd.DataFrame, most_contexts: int) -> PpmModel:
-        if counts.empty:
-            return cls([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
-        langs = sorted(counts["lang"].unique())
-        which = np.searchsorted(langs, counts["lang"])
-        n, gram = counts["n"].to_numpy(np.float64), counts["gram"].to_numpy(np.int64)
-        letters = np.stack([(gram >> 8 * (ORDER - i)) & 255 for i in range(ORDER + 1)])
-        seen = np.unique(letters)
-        byte_class = np.zeros(256, dtype=np.int64)
-        byte_class[seen] = np.arange(1, len(seen) + 1)
-        classes, size = byte_class[letters], len(seen) + 1
-        node = np.zeros((size,) * ORDER, dtype=np.int32)
-        bits = [np.full((1, size, len(langs)), 8.0)]
-        made = 0
+    def compile(cls, counts: pd.DataFrame) -> PpmModel:
+        """The model of (lang, gram, n). A byte costs its share where the
+        context has seen it, else an escape and its cost in the shorter
+        context. The escape counts as often as the context has different next
+        bytes (method C)."""
+        model = cls(sorted(counts["lang"].unique()), [])
+        if not model.langs:
+            return model
+        which = np.searchsorted(model.langs, counts["lang"])
         for order in range(ORDER + 1):
-            context = np.zeros(len(n), dtype=np.int64)
-            for i in range(ORDER - order, ORDER):
-                context = context * size + classes[i]
-            known, place = np.unique(context, return_inverse=True)
-            frequent = np.argsort(-np.bincount(place, n, len(known)), kind="stable")[:most_contexts]
-            row = np.full(len(known), -1)
-            row[frequent] = np.arange(len(frequent))
-            kept = row[place] >= 0
-            table_ = np.zeros((len(frequent), size, len(langs)))
-            np.add.at(table_, (row[place[kept]], classes[ORDER][kept], which[kept]), n[kept])
-            path = [known[frequent] // size**i % size for i in range(order)][::-1]
-            if order:
-                shorter = node[(0,) * (ORDER - order + 1) + tuple(path[1:])] if order > 1 else np.zeros(len(frequent), int)
-                shorter = np.concatenate(bits)[shorter]
-            else:
-                shorter = bits.pop()
-            bits.append(cls._cost(table_, shorter))
-            node[(slice(None),) * (ORDER - order) + tuple(path)] = np.arange(made, made + len(frequent))
-            made += len(frequent)
-        return cls(langs, byte_class, node.ravel(), np.concatenate(bits).reshape(-1, len(langs)).astype(np.float32))
-
-    @staticmethod
-    def _cost(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Bits per next byte: its share where the context has seen it, else
-        an escape and the cost in the shorter context. The escape counts as
-        often as the context has different next bytes (method C)."""
-        total = counts.sum(axis=1, keepdims=True)
-        kinds = (counts > 0).sum(axis=1, keepdims=True)
-        known = np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / known), 0)
-        return np.where(counts > 0, -np.log2(np.maximum(counts, 1) / known), escape + shorter)
+            grams, place = np.unique(counts["gram"].to_numpy(np.int64) % 256 ** (order + 1), return_inverse=True)
+            seen = np.zeros((len(grams), len(model.langs)))
+            np.add.at(seen, (place, which), counts["n"])
+            contexts, first, at = np.unique(grams >> 8, return_index=True, return_inverse=True)
+            kinds = np.add.reduceat((seen > 0).astype(float), first)
+            total = np.maximum(np.add.reduceat(seen, first) + kinds, 1)
+            escapes = -np.log2(np.where(kinds > 0, kinds, total) / total)
+            bits = np.where(seen > 0, -np.log2(np.maximum(seen, 1) / total[at]), escapes[at] + model.costs(grams, order - 1))
+            model.levels.append(ContextLevel(grams, bits.astype(np.float32), contexts, escapes.astype(np.float32)))
+        return model
+
+    def costs(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Bits for the last byte of each gram in each language, after a
+        context of ``order`` bytes."""
+        if order < 0:
+            return np.full((len(grams), len(self.langs)), 8, dtype=np.float32)
+        level, keys = self.levels[order], grams % 256 ** (order + 1)
+        at, found = _find(level.grams, keys)
+        bits = level.bits[at]
+        new = np.flatnonzero(~found)
+        if len(new):
+            context, known = _find(level.contexts, keys[new] >> 8)
+            bits[new] = self.costs(grams[new], order - 1) + np.where(known[:, None], level.escapes[context], 0)
+        return bits
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language needs for the whole text."""
-        total, size = np.zeros(len(self.langs)), int(self.byte_class.max()) + 1
-        for piece in _windows(text):
-            c = self.byte_class[piece]
-            at = self.node[(c[:-3] * size + c[1:-2]) * size + c[2:-1]]
-            total += self.bits[at * size + c[3:]].sum(axis=0, dtype=np.float64)
-        return total
+        return sum((self.costs(g).sum(axis=0, dtype=np.float64) for g in _grams(text)), np.zeros(len(self.langs)))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code, and its share of the
@@ -130,12 +127,11 @@ class PpmModel:
         return self.langs[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
-def train(labelled: DataFrame, sample: int = 500, most_contexts: int = 12_000) -> PpmModel:
+def train(labelled: DataFrame, sample: int = 500) -> PpmModel:
     """Fit one context tree per language on about ``sample`` documents each.
 
     The sample is drawn by a hash of doc_id, so it is the same in every run.
-    ``most_contexts`` bounds the contexts kept per length, most frequent
-    first, and with them the size of the model that is sent to executors.
+    It bounds the model that is sent to executors: every context is kept.
     Rows without text or language teach nothing.
     """
     usable = labelled.where("text is not null and lang is not null")
@@ -144,7 +140,7 @@ def train(labelled: DataFrame, sample: int = 500, most_contexts: int = 12_000) -
     drawn = F.lit(False)
     for lang, share in shares:
         drawn = drawn | ((F.col("lang") == lang) & (chance < share))
-    return PpmModel.compile(gram_counts(usable.where(drawn)).toPandas(), most_contexts)
+    return PpmModel.compile(gram_counts(usable.where(drawn)).toPandas())
 
 
 def predictor(spark: SparkSession, model: PpmModel):

@@ -1,10 +1,12 @@
 """Document operators on small tables that the tests build, against brute force."""
 
 import hashlib
+import math
 import os
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -260,3 +262,30 @@ def test_language_accuracy_on_held_out_documents(spark, data_dir, odd, empty):
     assert {i for i, r in odd_found.items() if r.lang_pred == "und"} == {0, 1, 2, 7}
     assert all(0 <= r.score <= 1 for r in odd_found.values())
     assert language.identify(odd, language.train(empty)).where("lang_pred != 'und'").count() == 0
+
+
+def test_code_lengths_equal_a_plain_context_tree():
+    # Invented texts; the last ones hold bytes and contexts that training never saw.
+    learned = {"x": "the cat sat on the mat, the end", "y": "le chat était là, le thé aussi", "z": "aaaa"}
+    seen = {lang: defaultdict(lambda: defaultdict(int)) for lang in learned}
+    rows = []
+    for lang, text in learned.items():
+        data = language.START + text.encode()
+        for i in range(3, len(data)):
+            rows.append((lang, int.from_bytes(data[i - 3 : i + 1]), 1))
+            for order in range(4):
+                seen[lang][data[i - order : i]][data[i]] += 1
+
+    def cost(lang, context, byte):
+        after = seen[lang].get(context, {})
+        total = sum(after.values()) + len(after)
+        if byte in after:
+            return -math.log2(after[byte] / total)
+        escape = -math.log2(len(after) / total) if after else 0
+        return escape + (cost(lang, context[1:], byte) if context else 8)
+
+    model = language.PpmModel.compile(pd.DataFrame(rows, columns=["lang", "gram", "n"]))
+    for text in (*learned.values(), "the thé", "ß 字 q", "z"):
+        data = language.START + text.encode()
+        want = [sum(cost(lang, data[i - 3 : i], data[i]) for i in range(3, len(data))) for lang in model.langs]
+        assert np.allclose(model.code_lengths(text), want, rtol=1e-5)
