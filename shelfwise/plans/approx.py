@@ -32,9 +32,9 @@ def _unit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def approx_similar_pairs(spark: SparkSession, table_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Pairs with cosine at least ``threshold`` by prefix filtering: only a
-    fraction of the postings enter the join, and every pair found is scored
-    exactly (in fact no qualifying pair is missed)."""
+    """Pairs with cosine at least ``threshold``. Only documents that share one
+    of their rarest words with another are scored, exactly (in fact no
+    qualifying pair is missed)."""
     return similar_pairs(_unit(spark, table_dir), threshold)
 
 
