@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import index_terms, strip_space
-from shelfwise.operators.similarity import pair_sums, term_pairs
+from shelfwise.operators.blocks import closest, multiplied
 from shelfwise.operators.weighting import smoothed_idf
 from shelfwise.sources.stages import materialized
 
@@ -36,7 +36,8 @@ def closest_texts(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame
         norms = weighed.groupBy("doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
         return weighed.join(norms, "doc").select("word", "doc", (F.col("w") / F.col("norm")).alias("w"), "n")
 
-    scores = pair_sums(term_pairs(unit(asked, "query"), unit(counted, "doc")), "score")
+    queries, texts = (materialized(unit(*side), "unit_postings") for side in ((asked, "query"), (counted, "doc")))
+    scores = multiplied(queries, closest(k, itself=True), "score", texts)
     best = Window.partitionBy("doc1").orderBy(F.round("score", 9).desc(), "doc2")
     ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select(F.col("doc1").alias("query"), "rank", F.col("doc2").alias("doc"), "score")
