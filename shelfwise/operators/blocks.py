@@ -4,8 +4,9 @@ Two documents may share hundreds of words, so joining postings by word and
 summing per pair moves far more rows than there are pairs. Here documents are
 dealt into blocks in the order of their names, and each pair of blocks meets
 in one task, which multiplies them as matrices. Only what the caller picks
-from the products leaves the task. A posting is shuffled once per block, and
-a task never holds more than two blocks and their products.
+from the products leaves the task. Blocks are stored once and read by every
+task that needs them, so what is shuffled and written grows with the postings,
+not with the pairs of blocks. A task multiplies two blocks at a time.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.partitioning import numbered
+from shelfwise.sources.stages import materialized
 
 BLOCK_DOCS = 2048
 BLOCK_POSTINGS = 1_000_000
-TASKS = 200
 DENSE = 0.01  # share of all pairs from which a word's products are cheaper as a matrix
 STEP = 1 << 22  # products or cells handled at once
 BATCH = 1 << 16  # rows returned at once
@@ -53,7 +54,7 @@ class Block(NamedTuple):
         return part._replace(docs=self.docs.take(pa.array(kept)), doc=place[part.doc])
 
 
-def _pack(table: pa.Table) -> pa.Table:
+def pack(table: pa.Table) -> pa.Table:
     """One row with all postings of a block; weights of a repeated posting
     are added up."""
     def coded(name: str) -> tuple[pa.Array, np.ndarray]:
@@ -73,13 +74,13 @@ def _pack(table: pa.Table) -> pa.Table:
     return pa.table([table["block"].slice(0, 1), *lists, *(pa.array([x.tobytes()]) for x in parts)], names)
 
 
-def _unpack(batch: pa.RecordBatch, row: int) -> Block:
+def _unpack(batch: pa.RecordBatch, row: int, side: str) -> Block:
     kinds = {"word": "i4", "doc": "i4", "w": "f8", "early": "?"}
-    arrays = {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in kinds.items()}
-    return Block(batch["docs"][row].values, batch["words"][row].values, **arrays)
+    arrays = {name: np.frombuffer(batch[side + name][row].as_buffer(), kind) for name, kind in kinds.items()}
+    return Block(batch[side + "docs"][row].values, batch[side + "words"][row].values, **arrays)
 
 
-def _products(one: Block, other: Block) -> np.ndarray:
+def products(one: Block, other: Block) -> np.ndarray:
     """Sums of weight products over shared words, a row for each document of
     ``one`` and a column for each of ``other``."""
     sums = np.zeros((len(one.docs), len(other.docs)))
@@ -122,11 +123,11 @@ def _products(one: Block, other: Block) -> np.ndarray:
     return sums
 
 
-def _sharing(one: Block, other: Block, sums: np.ndarray) -> np.ndarray:
+def sharing(one: Block, other: Block, sums: np.ndarray) -> np.ndarray:
     """Which pairs share a word, be their sum 0 or not."""
     if len(one.w) and len(other.w) and one.w.min() * other.w.min() > 0:
         return sums != 0
-    return _products(*(b._replace(w=np.ones(len(b.w))) for b in (one, other))) > 0
+    return products(*(b._replace(w=np.ones(len(b.w))) for b in (one, other))) > 0
 
 
 # (doc1's place, doc2's place, value) of chosen pairs, in parts.
@@ -148,8 +149,8 @@ def _from_products(choose: Callable[[np.ndarray, np.ndarray], Chosen], diagonal:
     a word; for both directions after one multiplication."""
 
     def job(one: Block, other: Block, mirror: bool) -> Pairs:
-        sums = _products(one, other)
-        share = _sharing(one, other, sums)
+        sums = products(one, other)
+        share = sharing(one, other, sums)
         if not diagonal:
             share[_themselves(one, other)] = False
         for part in choose(sums, share):
@@ -196,20 +197,21 @@ def at_least(threshold: float) -> Job:
 
     def job(one: Block, other: Block, mirror: bool) -> Pairs:
         early = (b.where(b.early) for b in (one, other))
-        likely = _products(*(b._replace(w=np.ones(len(b.w))) for b in early)) > 0
+        likely = products(*(b._replace(w=np.ones(len(b.w))) for b in early)) > 0
         likely[_themselves(one, other)] = False
         rows, columns = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
         if len(rows):
             one, other = one.of(rows), other.of(columns)
-            sums = _products(one, other)
+            sums = products(one, other)
             a, b = np.nonzero(likely[np.ix_(rows, columns)] & (sums >= threshold))
             yield one, other, a, b, sums[a, b]
 
     return job
 
 
-def _packed(postings: DataFrame, block_docs: int) -> tuple[DataFrame, int]:
-    """Blocks of ``postings`` and their number."""
+def packed(postings: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """Blocks of ``postings``, one per row and file. ``postings`` are read
+    three times and should be stored."""
     ids = numbered(postings.where("doc IS NOT NULL AND word IS NOT NULL").select("doc").distinct(), [F.col("doc")], "id")
     docs, rows = ids.count(), postings.count()
     size = min(block_docs, max(256, docs // 8), max(1, BLOCK_POSTINGS * docs // max(1, rows)))
@@ -217,11 +219,29 @@ def _packed(postings: DataFrame, block_docs: int) -> tuple[DataFrame, int]:
     dealt = postings.where("word IS NOT NULL").join(ids, "doc").select(
         F.floor((F.col("id") - 1) / size).alias("block"), "doc", "word", F.col("w").cast("double").alias("w"), early.alias("early")
     )
-    return dealt.groupBy("block").applyInArrow(_pack, PACKED), -(-docs // size)
+    return materialized(dealt.groupBy("block").applyInArrow(pack, PACKED), "blocks", maxRecordsPerFile=1)
 
 
-def _each(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(blocks, 1) - 1).cast("long")))
+def met(one: DataFrame, other: DataFrame, job: Callable[..., Iterator[pa.RecordBatch]], schema: str, once: bool = False) -> DataFrame:
+    """What ``job`` returns for every block of ``one`` with every block of
+    ``other``, or with ``once`` for every two blocks in one order only.
+
+    ``job`` gets both blocks, and the Arrow batch and row that they come from.
+    Both frames should be stored: each task reads its blocks from there."""
+    left = one.select([F.col(c).alias(f"one_{c}") for c in one.columns])
+    right = other.select([F.col(c).alias(f"other_{c}") for c in other.columns])
+    both = left.hint("shuffle_replicate_nl").crossJoin(right)
+    if once:
+        # Which of two blocks comes first alternates, so that all tasks get as many.
+        i, j = F.col("one_block"), F.col("other_block")
+        both = both.where((i == j) | ((i < j) == ((i + j) % 2 == 0)))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from job(_unpack(batch, row, "one_"), _unpack(batch, row, "other_"), batch, row)
+
+    return both.mapInArrow(work, schema)
 
 
 def multiplied(left: DataFrame, job: Job, name: str, right: DataFrame | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -231,28 +251,18 @@ def multiplied(left: DataFrame, job: Job, name: str, right: DataFrame | None = N
 
     Both are postings (word, doc, w), with a boolean column ``early`` for
     :func:`at_least`. They are read three times and should be stored."""
-    blocks, n = _packed(left, block_docs)
-    block = F.col("block")
-    if right is None:
-        met = blocks.withColumn("with", _each(n))
-        met = met.withColumns({"i": F.least(block, "with"), "j": F.greatest(block, "with")}).withColumn("second", block > F.col("i"))
-        pairs = n * (n + 1) // 2
-    else:
-        others, m = _packed(right, block_docs)
-        met = blocks.withColumn("i", block).withColumn("j", _each(m)).withColumn("second", F.lit(False))
-        met = met.unionByName(others.withColumn("i", _each(n)).withColumn("j", block).withColumn("second", F.lit(True)))
-        pairs = n * m
     alone = right is None
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {b["second"][row].as_py(): _unpack(b, row) for b in batches for row in range(b.num_rows)}
-        if alone or len(found) == 2:
-            one = found[False]
-            for first, second, a, b, values in job(one, found.get(True, one), alone and len(found) == 2):
-                for at in range(0, len(a), BATCH):
-                    part = slice(at, at + BATCH)
-                    docs = first.docs.take(pa.array(a[part])), second.docs.take(pa.array(b[part]))
-                    yield pa.record_batch([*docs, pa.array(values[part])], ["doc1", "doc2", name])
-
-    met = met.drop("block", "with").repartition(max(1, min(TASKS, 4 * pairs)), "i", "j")
-    return met.groupBy("i", "j").applyInArrow(multiply, f"doc1 string, doc2 string, {name} double")
+    blocks = packed(left, block_docs)
+
+    def multiply(one: Block, other: Block, batch: pa.RecordBatch, row: int) -> Iterator[pa.RecordBatch]:
+        i, j = batch["one_block"][row].as_py(), batch["other_block"][row].as_py()
+        if alone and i > j:
+            one, other = other, one
+        for first, second, a, b, values in job(one, other, alone and i != j):
+            for at in range(0, len(a), BATCH):
+                part = slice(at, at + BATCH)
+                docs = first.docs.take(pa.array(a[part])), second.docs.take(pa.array(b[part]))
+                yield pa.record_batch([*docs, pa.array(values[part])], ["doc1", "doc2", name])
+
+    others = blocks if alone else packed(right, block_docs)
+    return met(blocks, others, multiply, f"doc1 string, doc2 string, {name} double", once=alone)

@@ -54,3 +54,8 @@ def test_only_the_closest_leave_a_block(postings, weights):
             want[a].append((-s, b))
     got = {(r.doc1, r["rank"]): r.doc2 for r in recommend_all(clean, 3).collect()}
     assert got == {(a, i): b for a, found in want.items() for i, (_, b) in enumerate(sorted(found)[:3], 1)}
+
+
+def test_blocks_are_read_where_they_are_needed_and_not_shuffled(postings):
+    plan = multiplied(postings, every_pair(), "dot", block_docs=13)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
