@@ -7,6 +7,7 @@ import pytest
 
 from shelfwise.operators.blocks import closest, every_pair, multiplied
 from shelfwise.operators.nearest import recommend_all
+from shelfwise.operators.ranking import explain
 
 # Invented postings: words in all documents, words in few, a zero weight, a
 # weight that is no number, and two documents that share nothing with others.
@@ -59,3 +60,17 @@ def test_only_the_closest_leave_a_block(postings, weights):
 def test_blocks_are_read_where_they_are_needed_and_not_shuffled(postings):
     plan = multiplied(postings, every_pair(), "dot", block_docs=13)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
+def test_only_the_strongest_words_leave_a_block(spark, postings, weights):
+    clean = postings.where("word NOT IN ('odd', 'zero')")
+    links = spark.createDataFrame([(a, 1, b, 0.5) for a, b in [("d00", "d89"), ("d89", "d00"), ("d01", "d02")]], "doc1 string, rank int, doc2 string, similarity double")
+    found = explain(links, clean, 3)
+    assert "CartesianProduct" in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.doc1, r.doc2, r.place): (r.word, round(r.share, 9)) for r in found.collect()}
+    want = {}
+    for a, b in [("d00", "d89"), ("d89", "d00"), ("d01", "d02")]:
+        shared = {w: x * weights[w, b] for (w, d), x in weights.items() if d == a and w != "odd" and (w, b) in weights}
+        top = sorted((-round(x / sum(shared.values()), 9), w) for w, x in shared.items())[:3]
+        want |= {(a, b, place): (w, -s) for place, (s, w) in enumerate(top, 1)}
+    assert got == want
