@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.operators.blocks import closest, every_pair, multiplied
+from shelfwise.operators.blocks import closest, every_pair, met, multiplied, packed
+from shelfwise.operators.clustering import _centroids, _nearest
 from shelfwise.operators.nearest import recommend_all
 from shelfwise.operators.ranking import explain
 
@@ -74,3 +75,28 @@ def test_only_the_strongest_words_leave_a_block(spark, postings, weights):
         top = sorted((-round(x / sum(shared.values()), 9), w) for w, x in shared.items())[:3]
         want |= {(a, b, place): (w, -s) for place, (s, w) in enumerate(top, 1)}
     assert got == want
+
+
+def test_a_cluster_iteration_returns_sums_and_not_postings(spark, postings, weights):
+    clean = postings.where("word <> 'odd'")
+    centres = {("w0", 0): 0.6, ("w3", 0): 0.8, ("w0", 1): 0.8, ("w5", 1): 0.6}
+    sums = spark.createDataFrame([(c, w, x) for (w, c), x in centres.items()], "cluster long, word string, w double")
+    rows = met(packed(clean, 31), _centroids(sums), _nearest, "doc string, word string, cluster long, value double").collect()
+    vectors = defaultdict(dict)
+    for (word, doc), w in weights.items():
+        vectors[doc][word] = w
+    near = {}
+    for doc, v in vectors.items():
+        scores = [(-sum(x * v[w] for (w, c), x in centres.items() if c == k and w in v), k) for k in (0, 1) if any(w in v for w, c in centres if c == k)]
+        if scores:
+            near[doc] = min(scores)[1]
+    assert {r.doc: r.cluster for r in rows if r.doc is not None} == near
+    got, want = defaultdict(float), defaultdict(float)
+    for r in rows:
+        if r.word is not None:
+            got[r.cluster, r.word] += r.value
+    for doc, cluster in near.items():
+        for word, w in vectors[doc].items():
+            if word != "odd":
+                want[cluster, word] += w
+    assert got == want
