@@ -27,7 +27,7 @@ def _centroids(sums: DataFrame) -> DataFrame:
     sums = materialized(sums.groupBy("cluster", "word").agg(F.sum("w").alias("w")), "cluster_sums")
     norms = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm")).where("norm > 0")
     unit = sums.join(F.broadcast(norms), "cluster").select(
-        F.lit(0).cast("long").alias("block"), F.format_string("%09d", "cluster").alias("doc"), "word", (F.col("w") / F.col("norm")).alias("w"), F.lit(True).alias("early")
+        F.lit(0).cast("long").alias("block"), F.format_string("%09d", "cluster").alias("doc"), "word", (F.col("w") / F.col("norm")).alias("w")
     )
     block = materialized(unit.groupBy("block").applyInArrow(pack, PACKED), "centroids")
     release(sums)

@@ -1,14 +1,17 @@
 """Products of documents in blocks, against plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.operators import blocks, similarity
 from shelfwise.operators.blocks import closest, every_pair, met, multiplied, packed
 from shelfwise.operators.clustering import _centroids, _nearest
 from shelfwise.operators.nearest import recommend_all
 from shelfwise.operators.ranking import explain
+from shelfwise.sources.stages import materialized
 
 # Invented postings: words in all documents, words in few, a zero weight, a
 # weight that is no number, and two documents that share nothing with others.
@@ -100,3 +103,30 @@ def test_a_cluster_iteration_returns_sums_and_not_postings(spark, postings, weig
             if word != "odd":
                 want[cluster, word] += w
     assert got == want
+
+
+def test_blocks_divide_by_norms_and_mark_early_words_themselves(spark, weights):
+    clean = {p: w for p, w in weights.items() if p[0] != "odd"}
+    held = Counter(word for word, _ in clean)
+    rows = spark.createDataFrame([(w, d, x, held[w]) for (w, d), x in clean.items()], "word string, doc string, w double, n long").persist()
+    products = sums(clean)
+    norm = {d: products[d, d] ** 0.5 for _, d in clean}
+    want = {(a, b): s / norm[a] / norm[b] for (a, b), s in products.items() if norm[a] and norm[b]}
+    got = {(r.doc1, r.doc2): r.cosine for r in multiplied(rows, every_pair(), "cosine", block_docs=31, cosine=True).collect()}
+    assert got.keys() == want.keys() and "y" not in {a for a, _ in got}
+    assert all(np.isclose(got[p], want[p]) for p in want)
+    near = similarity.similar_pairs(rows, 0.61, block_rows=31)
+    assert {(r.doc1, r.doc2) for r in near.collect()} == {(a, b) for (a, b), s in want.items() if a < b and s >= 0.61} != set()
+
+
+def test_near_copies_shuffle_their_postings_to_blocks_alone(postings, monkeypatch):
+    stored = []
+
+    def seen(df, name="stage", **options):
+        stored.append(name)
+        return materialized(df, name, **options)
+
+    for module in (blocks, similarity):
+        monkeypatch.setattr(module, "materialized", seen)
+    similarity.similar_pairs(postings.withColumn("n", F.lit(1)), 0.9)
+    assert stored == ["blocks"]
