@@ -196,7 +196,14 @@ def similar_to_documents(
 ) -> DataFrame:
     """(doc1, doc2, similarity) with ``doc1`` in ``queries``, ``doc2`` any
     other document and cosine at least ``threshold``. The weighed index is
-    stored once."""
-    postings = materialized(raw_postings(index), "postings")
-    own = materialized(postings.join(queries.select("doc").distinct(), "doc", "left_semi"), "query_postings")
-    return multiplied(own, at_least(threshold), "similarity", postings, block_rows, cosine=True, threshold=threshold)
+    stored once. Two documents that are both in ``queries`` are compared once
+    for both directions."""
+    wanted = queries.select("doc").distinct().withColumn("wanted", F.lit(True))
+    postings = materialized(raw_postings(index).join(wanted, "doc", "left"), "postings")
+    own, rest = (postings.where(which).drop("wanted") for which in ("wanted IS NOT NULL", "wanted IS NULL"))
+    pair, mirrored = F.struct("doc1", "doc2"), F.struct(F.col("doc2").alias("doc1"), F.col("doc1").alias("doc2"))
+    among = similar_pairs(own, threshold, block_rows).select(F.explode(F.array(pair, mirrored)).alias("p"), "similarity")
+    among = among.select("p.doc1", "p.doc2", "similarity")
+    if rest.isEmpty():
+        return among
+    return among.unionByName(multiplied(own, at_least(threshold), "similarity", rest, block_rows, cosine=True, threshold=threshold))

@@ -130,3 +130,24 @@ def test_near_copies_shuffle_their_postings_to_blocks_alone(postings, monkeypatc
         monkeypatch.setattr(module, "materialized", seen)
     similarity.similar_pairs(postings.withColumn("n", F.lit(1)), 0.9)
     assert stored == ["blocks"]
+
+
+@pytest.mark.parametrize("queried", [DOCS, 20])
+def test_two_queried_documents_are_compared_once(spark, weights, monkeypatch, queried):
+    calls = []
+
+    def counted(left, job, name, right=None, *args, **kwargs):
+        calls.append((left.select("doc").distinct().count(), 0 if right is None else right.select("doc").distinct().count()))
+        return multiplied(left, job, name, right, *args, **kwargs)
+
+    clean = {(w, d): x for (w, d), x in weights.items() if d.startswith("d") and w != "odd"}
+    held = Counter(w for w, _ in clean)
+    index = spark.createDataFrame([(w, d, x, held[w]) for (w, d), x in clean.items()], "word string, doc string, tfidf double, df long")
+    wanted = {f"d{d:02}" for d in range(queried)}
+    monkeypatch.setattr(similarity, "multiplied", counted)
+    found = similarity.similar_to_documents(index, spark.createDataFrame([(d,) for d in wanted], "doc string"), 0.5)
+    got = Counter((r.doc1, r.doc2) for r in found.collect())
+    assert calls == [(queried, 0)] + [(queried, DOCS - queried)] * (queried < DOCS)
+    dots = sums(clean)
+    near = {(a, b) for (a, b), s in dots.items() if a != b and a in wanted and s / np.sqrt(dots[a, a] * dots[b, b]) >= 0.5}
+    assert near and got == Counter(near)
